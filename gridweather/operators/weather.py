@@ -43,6 +43,14 @@ SILVER_COLUMNS = [
     *ATTR_COLUMNS, "data_quality_score", "station_group", "_ingested_at", "_processed_at",
 ]
 
+MONTHLY_COLUMNS = [
+    "station", "station_name", "latitude", "longitude", "year", "month", "month_date",
+    "avg_temp_max_c", "avg_temp_min_c", "avg_temp_c", "max_temp_c", "min_temp_c",
+    "total_precipitation_mm", "days_with_precipitation", "max_daily_precipitation_mm",
+    "total_snowfall_cm", "days_with_snowfall", "days_reported", "days_with_temp_max",
+    "days_with_temp_min", "days_with_precip", "_created_at",
+]
+
 
 def _ts(value: dt.datetime):
     return F.lit(value).cast("timestamp")

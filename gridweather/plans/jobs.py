@@ -8,6 +8,8 @@ snapshot day (:data:`gridweather.config.SNAPSHOT_AS_OF`).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from gridweather.functions.dates import parse_period as parse_period_column
 from gridweather.operators import analyses, demand, models, regional, weather
 from gridweather.plans.flows import Flow
 from gridweather.sources import pages
+from gridweather.sources.tables import new_run_dir
 
 
 def _flow(spark: SparkSession, base_dir: str, profile=config.COMBINED) -> Flow:
@@ -284,3 +287,82 @@ def demand_page_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
 def demand_pages_bronze_load(spark: SparkSession, base_dir: str) -> DataFrame:
     f = _flow(spark, base_dir)
     return demand.bronze_demand(pages.unpack_pages(f.api_pages()), f.run_ts)
+
+
+# --- full refreshes -----------------------------------------------------------------
+
+def combined_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh all bronze, silver and gold tables; one row per built table."""
+    from gridweather.plans import refresh
+    return refresh.combined_refresh(spark, base_dir)
+
+
+def weather_only_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh the four weather-only tables; one row per built table."""
+    from gridweather.plans import refresh
+    return refresh.weather_only_refresh(spark, base_dir)
+
+
+# --- streaming and incremental maintenance ----------------------------------------------
+
+def _stream_source(base_dir: str, name: str) -> str:
+    # a glob matching exactly the input, whether it is one file or a folder
+    return os.path.join(base_dir, f"{name}.parque[t]")
+
+
+def _run_stream(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def weather_bronze_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the observations into a fresh bronze table; return the table."""
+    from gridweather.streaming import jobs as streams
+    run = new_run_dir(spark, "weather_bronze_stream")
+    target = os.path.join(run, "bronze")
+    _run_stream(streams.weather_bronze_stream(
+        spark, _stream_source(base_dir, "observations"), target, os.path.join(run, "checkpoint")))
+    return spark.read.parquet(target)
+
+
+def weather_silver_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the observations through cleaning into a fresh silver table."""
+    from gridweather.streaming import jobs as streams
+    run = new_run_dir(spark, "weather_silver_stream")
+    target = os.path.join(run, "silver")
+    _run_stream(streams.weather_silver_stream(
+        spark, _stream_source(base_dir, "observations"), target, os.path.join(run, "checkpoint")))
+    return spark.read.parquet(target)
+
+
+def demand_bronze_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the landed demand records into a fresh bronze table."""
+    from gridweather.streaming import jobs as streams
+    run = new_run_dir(spark, "demand_bronze_stream")
+    target = os.path.join(run, "bronze")
+    _run_stream(streams.demand_bronze_stream(
+        spark, _stream_source(base_dir, "demand_records"), target, os.path.join(run, "checkpoint")))
+    return spark.read.parquet(target)
+
+
+def monthly_weather_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Maintain the monthly station summary from the observation stream."""
+    from gridweather.operators.weather import MONTHLY_COLUMNS
+    from gridweather.streaming import jobs as streams
+    run = new_run_dir(spark, "monthly_weather_stream")
+    _run_stream(streams.monthly_weather_stream(
+        spark, _stream_source(base_dir, "observations"), run, os.path.join(run, "checkpoint")))
+    return spark.read.parquet(os.path.join(run, "monthly_weather")).select(*MONTHLY_COLUMNS)
+
+
+def regional_daily_weather_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Maintain the regional daily table from the observation stream."""
+    from gridweather.streaming import jobs as streams
+    f = _flow(spark, base_dir)
+    run = new_run_dir(spark, "regional_daily_weather_stream")
+    _run_stream(streams.regional_daily_weather_stream(
+        spark, _stream_source(base_dir, "observations"), f.boxes(), run,
+        os.path.join(run, "checkpoint")))
+    return spark.read.parquet(os.path.join(run, "regional_daily")).select(
+        *regional.REGIONAL_COLUMNS)

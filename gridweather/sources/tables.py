@@ -21,14 +21,16 @@ LAYERS = ("bronze", "silver", "gold")
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs that need scratch space or a warehouse derive it from this
-    folder, which every executor can reach.
+    Jobs that need scratch space (stream checkpoints, lineage cuts) derive
+    it from this folder, which every executor can reach.  When it is not
+    set, a folder inside the catalog's warehouse directory is used.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # the catalog's warehouse is the other location every executor shares
+        path = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_gridweather_scratch")
     return str(path)
 
 

@@ -1,10 +1,10 @@
 """Incremental maintenance of the regional and monthly gold tables.
 
 Storage layout: silver observations are kept in a Parquet table partitioned
-by calendar month and batch id; the regional daily table is partitioned by
-calendar month and the monthly station table by year.  Month partitions keep
-the file count proportional to the calendar, not to the number of days or
-stations, while still letting a late row touch only its own month.
+by year and batch id; the regional daily and monthly station tables are
+partitioned by year.  Year partitions keep the number of files each batch
+writes proportional to the years it touches (about 125 for a full history),
+not to the number of days, while a late row still reaches only its own year.
 
 A batch of new observations is merged in three steps:
 
@@ -12,8 +12,8 @@ A batch of new observations is merged in three steps:
    so replaying a stream batch replaces the same files);
 2. the keys it touches -- region-days or station-months -- are recomputed
    from *all* silver rows of those keys.  The touched keys are semi-joined
-   to silver on the month partition column, which lets dynamic partition
-   pruning skip every untouched month;
+   to silver on the year partition column, which lets dynamic partition
+   pruning skip every untouched year;
 3. the recomputed rows replace the touched partitions of the gold table by
    dynamic partition overwrite.  Rows of the same partitions whose keys were
    not touched are carried over unchanged, ``_created_at`` included.
@@ -38,7 +38,7 @@ from gridweather.operators import regional, weather
 from gridweather.sources.tables import shared_dir
 
 _BATCH = "_batch_id"
-_MONTH = "_month"
+_YEAR = "_year"
 
 
 def _ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -61,28 +61,28 @@ def new_batch_id() -> int:
 def append_silver(spark: SparkSession, silver_path: str, batch: DataFrame, batch_id: int) -> None:
     """Append cleaned rows to the silver table, idempotently per batch id.
 
-    Silver is partitioned by ``(_month, _batch_id)`` and written with dynamic
+    Silver is partitioned by ``(_year, _batch_id)`` and written with dynamic
     partition overwrite: writing the same batch id again replaces exactly
     the files of that batch, so a replayed stream batch lands once, while
     a new batch id always adds its rows.
     """
-    rows = batch.withColumns({_MONTH: F.trunc("date", "month"),
+    rows = batch.withColumns({_YEAR: F.year("date"),
                               _BATCH: F.lit(batch_id).cast("long")})
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(_MONTH, _BATCH).parquet(silver_path))
+     .partitionBy(_YEAR, _BATCH).parquet(silver_path))
 
 
 def read_silver(spark: SparkSession, silver_path: str,
-                months: DataFrame | None = None) -> DataFrame:
-    """Silver rows, optionally only those of the ``_month`` values in ``months``.
+                years: DataFrame | None = None) -> DataFrame:
+    """Silver rows, optionally only those of the ``_year`` values in ``years``.
 
-    The month restriction is a semi-join on the partition column, planned
+    The year restriction is a semi-join on the partition column, planned
     with dynamic partition pruning.
     """
     silver = spark.read.parquet(silver_path)
-    if months is not None:
-        silver = silver.join(months, _MONTH, "left_semi")
-    return silver.drop(_BATCH, _MONTH)
+    if years is not None:
+        silver = silver.join(years, _YEAR, "left_semi")
+    return silver.drop(_BATCH, _YEAR)
 
 
 def _merge_partitions(spark: SparkSession, gold_path: str, recomputed: DataFrame,
@@ -111,12 +111,12 @@ def merge_regional_daily(spark: SparkSession, silver_path: str, gold_path: str,
                          batch_silver: DataFrame, boxes: RegionBoxes, run_ts: dt.datetime) -> None:
     """Recompute the region-days a batch touches and merge them into gold."""
     touched = regional.regional_rows(batch_silver, boxes).select("date", "energy_region").distinct()
-    months = touched.select(F.trunc("date", "month").alias(_MONTH)).distinct()
-    silver = read_silver(spark, silver_path, months)
+    years = touched.select(F.year("date").alias(_YEAR)).distinct()
+    silver = read_silver(spark, silver_path, years)
     rows = regional.regional_rows(silver, boxes).join(touched, ["date", "energy_region"], "left_semi")
     recomputed = regional.combine_partials(regional.station_day_partials(rows), run_ts)
-    recomputed = recomputed.withColumn(_MONTH, F.trunc("date", "month"))
-    _merge_partitions(spark, gold_path, recomputed, ["date", "energy_region"], [_MONTH])
+    recomputed = recomputed.withColumn(_YEAR, F.year("date"))
+    _merge_partitions(spark, gold_path, recomputed, ["date", "energy_region"], [_YEAR])
 
 
 def merge_monthly_weather(spark: SparkSession, silver_path: str, gold_path: str,
@@ -125,9 +125,8 @@ def merge_monthly_weather(spark: SparkSession, silver_path: str, gold_path: str,
     touched = batch_silver.select(
         "station", F.year("date").alias("year"), F.month("date").alias("month")
     ).distinct()
-    months = touched.select(
-        F.make_date("year", "month", F.lit(1)).alias(_MONTH)).distinct()
-    silver = read_silver(spark, silver_path, months)
+    years = touched.select(F.col("year").alias(_YEAR)).distinct()
+    silver = read_silver(spark, silver_path, years)
     silver = silver.withColumns({"_y": F.year("date"), "_m": F.month("date")}).join(
         touched.withColumnsRenamed({"year": "_y", "month": "_m"}),
         ["station", "_y", "_m"], "left_semi").drop("_y", "_m")

@@ -48,9 +48,10 @@ def _sink(df: DataFrame, target: str, checkpoint: str, available_now: bool) -> S
 
 def weather_bronze_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                           source_label: str = config.WEATHER_SOURCE_LABEL,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Land raw observations into bronze as they arrive."""
-    rows = read_stream(spark, source, OBSERVATIONS_SCHEMA)
+    rows = read_stream(spark, source, OBSERVATIONS_SCHEMA, max_files_per_trigger)
     out = rows.withColumns({"_ingested_at": F.current_timestamp(), "_source": F.lit(source_label)})
     return _sink(out, target, checkpoint, available_now)
 
@@ -63,17 +64,19 @@ def _clean_stream(rows: DataFrame, as_of: dt.date) -> DataFrame:
 
 def weather_silver_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                           as_of: dt.date = config.SNAPSHOT_AS_OF,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Clean observations into silver as they arrive; late rows included."""
-    rows = read_stream(spark, source, OBSERVATIONS_SCHEMA)
+    rows = read_stream(spark, source, OBSERVATIONS_SCHEMA, max_files_per_trigger)
     return _sink(_clean_stream(rows, as_of), target, checkpoint, available_now)
 
 
 def demand_bronze_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                          source_label: str = config.DEMAND_SOURCE_LABEL,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append landed demand records to bronze as they arrive (type D only)."""
-    rows = read_stream(spark, source, DEMAND_RECORDS_SCHEMA).drop("fetched_at")
+    rows = read_stream(spark, source, DEMAND_RECORDS_SCHEMA, max_files_per_trigger).drop("fetched_at")
     out = demand.conform_records(rows).withColumns(
         {"_ingested_at": F.current_timestamp(), "_source": F.lit(source_label)})
     return _sink(out, target, checkpoint, available_now)
@@ -85,7 +88,8 @@ def _now() -> dt.datetime:
 
 def monthly_weather_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
                            as_of: dt.date = config.SNAPSHOT_AS_OF,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the monthly station summary current; late rows update old months.
 
     Silver is stored under ``root/silver`` and gold under
@@ -101,7 +105,7 @@ def monthly_weather_stream(spark: SparkSession, source: str, root: str, checkpoi
         incremental.append_silver(spark, silver_path, clean, batch_id)
         incremental.merge_monthly_weather(spark, silver_path, gold_path, clean, now)
 
-    rows = read_stream(spark, source, OBSERVATIONS_SCHEMA)
+    rows = read_stream(spark, source, OBSERVATIONS_SCHEMA, max_files_per_trigger)
     writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
@@ -110,7 +114,8 @@ def monthly_weather_stream(spark: SparkSession, source: str, root: str, checkpoi
 
 def regional_daily_weather_stream(spark: SparkSession, source: str, boxes: RegionBoxes, root: str,
                                   checkpoint: str, as_of: dt.date = config.SNAPSHOT_AS_OF,
-                                  available_now: bool = True) -> StreamingQuery:
+                                  available_now: bool = True,
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the regional daily table current with exact station counts.
 
     Silver is stored under ``root/silver`` and gold under
@@ -126,7 +131,7 @@ def regional_daily_weather_stream(spark: SparkSession, source: str, boxes: Regio
         incremental.append_silver(spark, silver_path, clean, batch_id)
         incremental.merge_regional_daily(spark, silver_path, gold_path, clean, boxes, now)
 
-    rows = read_stream(spark, source, OBSERVATIONS_SCHEMA)
+    rows = read_stream(spark, source, OBSERVATIONS_SCHEMA, max_files_per_trigger)
     writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")

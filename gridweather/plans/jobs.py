@@ -284,6 +284,11 @@ def demand_page_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     return pages.page_completeness(_flow(spark, base_dir).api_pages())
 
 
+def demand_page_skips(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored API pages left out of the unpack, counted per reason."""
+    return pages.skipped_page_counts(_flow(spark, base_dir).api_pages())
+
+
 def demand_pages_bronze_load(spark: SparkSession, base_dir: str) -> DataFrame:
     f = _flow(spark, base_dir)
     return demand.bronze_demand(pages.unpack_pages(f.api_pages()), f.run_ts)

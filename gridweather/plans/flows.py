@@ -28,6 +28,7 @@ class Flow:
     as_of: dt.date = config.SNAPSHOT_AS_OF
     run_ts: dt.datetime = field(default=None)
     profile: config.Profile = config.COMBINED
+    _boxes: RegionBoxes | None = field(default=None, init=False, repr=False)
 
     def __post_init__(self):
         if self.run_ts is None:
@@ -45,7 +46,10 @@ class Flow:
         return inputs.read_input(self.spark, self.base_dir, "api_pages")
 
     def boxes(self) -> RegionBoxes:
-        return RegionBoxes.from_df(inputs.read_input(self.spark, self.base_dir, "region_boxes"))
+        if self._boxes is None:
+            self._boxes = RegionBoxes.from_df(
+                inputs.read_input(self.spark, self.base_dir, "region_boxes"))
+        return self._boxes
 
     # weather --------------------------------------------------------------
     def bronze_weather(self) -> DataFrame:

@@ -37,14 +37,24 @@ RECORD_FIELDS = [
 ]
 
 
+# A bare JSON number under one of the record keys.  Quoting it before parsing
+# keeps the number's own text ("480000.50" stays "480000.50"); the JSON
+# reader would otherwise re-render it from a double.
+_NUMBER_FIELD = (
+    r'("(?:period|respondent|respondent-name|type|type-name|value|value-units)"\s*:\s*)'
+    r"(-?[0-9][0-9.eE+-]*)"
+)
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Pages with the parsed envelope and a skip reason (null for candidates).
 
     Reasons: ``status`` (not HTTP 200), ``unreadable`` (missing or invalid
     JSON body), ``no_data`` (valid JSON without a ``response.data`` list).
     """
+    text = F.regexp_replace(F.col("body"), _NUMBER_FIELD, '$1"$2"')
     env = F.from_json(
-        F.col("body"), ENVELOPE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+        text, ENVELOPE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
     )
     parsed = pages.withColumn("_env", env)
     reason = (

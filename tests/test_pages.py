@@ -39,6 +39,12 @@ def test_unpack_uses_latest_candidate_per_page_key(spark):
     assert out[0]["respondent_name"] == "PJM region" and out[0]["value_units"] == "megawatthours"
 
 
+def test_numbers_keep_their_json_text(spark):
+    raw = '{"response": {"total": 3, "data": [{"value": 480000.50}, {"value": 1e5}, {"value": -12}]}}'
+    out = pages.unpack_pages(pages_df(spark, [page(1, raw)])).orderBy("record_index").collect()
+    assert [r["value"] for r in out] == ["480000.50", "1e5", "-12"]
+
+
 def test_skipped_pages_by_reason(spark):
     counts = {r["skip_reason"]: r["pages"] for r in pages.skipped_page_counts(sample(spark)).collect()}
     assert counts == {"superseded": 1, "status": 1, "unreadable": 1, "no_data": 1}

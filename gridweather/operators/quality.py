@@ -11,8 +11,9 @@ import datetime as dt
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridweather import config
 
@@ -103,3 +104,37 @@ def expectation_report(df: DataFrame, rules: list[Rule]) -> DataFrame:
         for i, r in enumerate(rules)
     ]
     return counts.select(F.inline(F.array(*per_rule)))
+
+
+REPORT_SCHEMA = T.StructType([
+    T.StructField("rule", T.StringType()),
+    T.StructField("action", T.StringType()),
+    T.StructField("passed", T.LongType()),
+    T.StructField("failed", T.LongType()),
+])
+
+
+class ObservedRules:
+    """Rule counts gathered while another job reads the rows.
+
+    ``attach`` returns ``df`` with an observation of every rule; once an
+    action over the returned DataFrame (typically the silver write) has
+    finished, ``report`` gives the same rows as :func:`expectation_report`
+    without a separate scan of the input.
+    """
+
+    def __init__(self, rules: list[Rule], name: str):
+        self.rules = rules
+        self.observation = Observation(name)
+
+    def attach(self, df: DataFrame) -> DataFrame:
+        metrics = [F.count(F.lit(1)).alias("_n")]
+        metrics += [F.count_if(r.passes()).alias(f"_p{i}") for i, r in enumerate(self.rules)]
+        return df.observe(self.observation, *metrics)
+
+    def report(self, spark: SparkSession) -> DataFrame:
+        values = self.observation.get
+        n = values["_n"]
+        rows = [(r.name, r.action, values[f"_p{i}"], n - values[f"_p{i}"])
+                for i, r in enumerate(self.rules)]
+        return spark.createDataFrame(rows, REPORT_SCHEMA)

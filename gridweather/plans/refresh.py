@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from gridweather import config
-from gridweather.operators import demand, regional, weather
+from gridweather.operators import demand, quality, regional, weather
 from gridweather.plans.flows import Flow
 from gridweather.sources.tables import Warehouse
 
@@ -83,12 +83,15 @@ class _Publisher:
 
 def _weather_tables(pub: _Publisher, flow: Flow, rules_spec: TableSpec) -> DataFrame:
     bronze = pub.publish(BRONZE_WEATHER, flow.bronze_weather())
-    pub.publish(rules_spec, weather.weather_rule_report(bronze, flow.profile, flow.as_of),
-                report=False)
+    # rule counts are observed during the silver write: no extra bronze scan
+    rules = quality.ObservedRules(quality.weather_rules(flow.profile, flow.as_of),
+                                  f"{rules_spec.table}_{flow.profile.name}")
+    silver = pub.publish(
+        SILVER_WEATHER,
+        weather.silver_observations(rules.attach(bronze), flow.run_ts, flow.profile, flow.as_of))
+    pub.publish(rules_spec, rules.report(pub.wh.spark), report=False)
     pub.publish(WEATHER_REJECTS, weather.weather_rejects(bronze, flow.profile, flow.as_of),
                 report=False)
-    silver = pub.publish(
-        SILVER_WEATHER, weather.silver_observations(bronze, flow.run_ts, flow.profile, flow.as_of))
     pub.publish(MONTHLY_WEATHER, weather.monthly_weather(silver, flow.run_ts))
     pub.publish(RECENT_WEATHER, weather.recent_weather(silver, flow.as_of, flow.run_ts))
     return silver
@@ -110,9 +113,11 @@ def combined_refresh(spark: SparkSession, base_dir: str,
     silver_w = _weather_tables(pub, flow, WEATHER_RULES)
 
     bronze_d = pub.publish(BRONZE_DEMAND, flow.bronze_demand())
-    pub.publish(DEMAND_RULES, demand.demand_rule_report(bronze_d, flow.as_of), report=False)
+    demand_rules = quality.ObservedRules(quality.demand_rules(flow.as_of), f"demand_rules_{prefix}")
+    silver_d = pub.publish(
+        SILVER_DEMAND, demand.silver_demand(demand_rules.attach(bronze_d), flow.run_ts, flow.as_of))
+    pub.publish(DEMAND_RULES, demand_rules.report(spark), report=False)
     pub.publish(DEMAND_REJECTS, demand.demand_rejects(bronze_d, flow.as_of), report=False)
-    silver_d = pub.publish(SILVER_DEMAND, demand.silver_demand(bronze_d, flow.run_ts, flow.as_of))
     pub.publish(MONTHLY_DEMAND, demand.monthly_demand(silver_d, flow.run_ts))
 
     regional_daily = pub.publish(

@@ -71,3 +71,15 @@ def test_weather_only_refresh_builds_four_tables(spark, sf_small):
     assert [r["table_name"] for r in out] == [
         "weather_bronze_load", "weather_silver_clean", "monthly_weather_summary",
         "recent_weather_dashboard"]
+
+
+def test_observed_rule_reports_equal_the_scanned_reports(spark, sf_small):
+    from gridweather.plans import jobs
+    refresh.combined_refresh(spark, sf_small, prefix="t_observed")
+    stored = spark.table("t_observed_silver.observations_rule_report").collect()
+    assert sorted(stored) == sorted(jobs.weather_rule_report(spark, sf_small).collect())
+    stored = spark.table("t_observed_silver.demand_rule_report").collect()
+    assert sorted(stored) == sorted(jobs.demand_rule_report(spark, sf_small).collect())
+    refresh.weather_only_refresh(spark, sf_small, prefix="t_observed_w")
+    stored = spark.table("t_observed_w_silver.observations_rule_report").collect()
+    assert sorted(stored) == sorted(jobs.weather_only_rule_report(spark, sf_small).collect())

@@ -161,3 +161,22 @@ def monthly_weather_incremental(spark: SparkSession, existing: DataFrame, new: D
         append_silver(spark, silver_path, clean, new_batch_id())
         merge_monthly_weather(spark, silver_path, gold_path, clean, run_ts)
     return spark.read.parquet(gold_path)
+
+
+def merge_demand_load(spark: SparkSession, table_path: str, records: DataFrame) -> DataFrame:
+    """Merge one load of landed demand records into the keyed bronze table.
+
+    The table holds one row per (date, region_code): the latest fetch, ties
+    to the largest demand.  Keeping the maximum is idempotent and order
+    free, so replaying a load after a stop, splitting records into loads
+    differently or merging them out of order gives the same table.  The
+    merged result is checkpointed before it replaces the table.
+    """
+    from gridweather.operators import demand
+
+    existing = _read_or_none(spark, table_path)
+    merged = demand.bronze_upsert(records, existing)
+    _ensure_checkpoint_dir(spark)
+    merged = merged.checkpoint()
+    merged.write.mode("overwrite").parquet(table_path)
+    return spark.read.parquet(table_path)

@@ -137,3 +137,18 @@ def weather_only_refresh(spark: SparkSession, base_dir: str,
     pub = _Publisher(wh)
     _weather_tables(pub, flow, WEATHER_ONLY_RULES)
     return pub.result()
+
+
+FORECAST_FEATURES = TableSpec("forecast_features", "gold", "forecast_features",
+                              "Demand-forecasting training table per region and day")
+
+
+def publish_forecast_features(spark: SparkSession, prefix: str = "gridweather",
+                              since: dt.date = config.ANALYSIS_SINCE) -> DataFrame:
+    """Write the forecasting feature table from the stored weather-demand table."""
+    from gridweather.operators import analyses
+
+    wh = Warehouse(spark, root=spark.conf.get("spark.sql.warehouse.dir"), prefix=prefix)
+    features = analyses.forecast_features(wh.read(WEATHER_ENERGY.layer, WEATHER_ENERGY.table), since)
+    return wh.materialize(features, FORECAST_FEATURES.layer, FORECAST_FEATURES.table,
+                          FORECAST_FEATURES.comment)

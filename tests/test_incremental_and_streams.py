@@ -126,3 +126,28 @@ def test_regional_stream_equals_batch_after_restart(spark):
     got = spark.read.parquet(os.path.join(root, "regional_daily")).select(
         *regional.REGIONAL_COLUMNS).drop("_created_at")
     assert not diff_rows(got.collect(), batch_regional(spark, rows).drop("_created_at").collect())
+
+
+def test_demand_loads_merge_to_latest_fetch_in_any_order(spark):
+    from gridweather.operators import demand
+    from tests.builders import rec, records_df
+
+    t = [dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc) for d in (1, 2, 3)]
+    rows = [
+        rec(period="2023-05-01", value="100", fetched_at=t[0]),
+        rec(period="2023-05-01", value="120", fetched_at=t[1]),   # revision
+        rec(period="20230501", value="90", fetched_at=t[1]),      # same key, same time, smaller
+        rec(period="2023-05-02", value="n/a", fetched_at=t[2]),
+        rec(period="2023-05-02", value="300", fetched_at=t[2]),   # null loses the tie
+        rec(period="2023-05-03", value="50", fetched_at=t[0], respondent=" pjm"),
+        rec(period="20230230", value="70", fetched_at=t[0]),      # no date: left out
+    ]
+    expected = demand.bronze_upsert(records_df(spark, rows)).collect()
+    assert sorted((r["date"].day, r["region_code"], r["demand_mwh"]) for r in expected) == [
+        (1, "PJM", 120.0), (2, "PJM", 300.0), (3, " pjm", 50.0)]
+    for loads in ([rows[:2], rows[2:5], rows[5:]], [rows[5:], rows[:3], rows[3:5]],
+                  [rows, rows[1:4]]):
+        path = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "bronze")
+        for load in loads + [loads[0]]:  # the first load is replayed at the end
+            got = incremental.merge_demand_load(spark, path, records_df(spark, load))
+        assert not diff_rows(got.collect(), expected)

@@ -83,3 +83,12 @@ def test_observed_rule_reports_equal_the_scanned_reports(spark, sf_small):
     refresh.weather_only_refresh(spark, sf_small, prefix="t_observed_w")
     stored = spark.table("t_observed_w_silver.observations_rule_report").collect()
     assert sorted(stored) == sorted(jobs.weather_only_rule_report(spark, sf_small).collect())
+
+
+def test_feature_table_is_published_from_the_stored_join(spark, sf_small):
+    from gridweather.plans import jobs
+    from tests.compare import diff_rows
+    refresh.combined_refresh(spark, sf_small, prefix="t_features")
+    stored = refresh.publish_forecast_features(spark, prefix="t_features")
+    assert not diff_rows(stored.collect(), jobs.forecast_features(spark, sf_small).collect())
+    assert Warehouse(spark, "", "t_features").properties("gold", "forecast_features")["quality"] == "gold"

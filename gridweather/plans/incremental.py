@@ -68,23 +68,36 @@ def append_silver(spark: SparkSession, silver_path: str, batch: DataFrame, batch
     """
     rows = batch.withColumns({_YEAR: F.year("date"),
                               _BATCH: F.lit(batch_id).cast("long")})
+    # files sorted by day keep Parquet row-group statistics on ``date``
+    # tight, so the range filter of a merge skips most of a year
+    rows = rows.sortWithinPartitions(_YEAR, _BATCH, "date")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(_YEAR, _BATCH).parquet(silver_path))
 
 
 def read_silver(spark: SparkSession, silver_path: str,
-                years: DataFrame | None = None) -> DataFrame:
+                years: DataFrame | None = None,
+                day_range: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Silver rows, optionally only those of the ``_year`` values in ``years``.
 
     The year restriction is a semi-join on the partition column, planned
-    with dynamic partition pruning.
+    with dynamic partition pruning; ``day_range`` adds literal date bounds
+    that reach the Parquet reader as row-group filters.
     """
     silver = spark.read.parquet(silver_path)
+    if day_range is not None:
+        silver = silver.filter(F.col("date").between(F.lit(day_range[0]), F.lit(day_range[1])))
     if years is not None:
         silver = silver.join(years, _YEAR, "left_semi")
     return silver.drop(_BATCH, _YEAR)
 
 
+def _day_range(days: DataFrame, first: str, last: str) -> tuple[dt.date, dt.date] | None:
+    """Least and greatest touched day: two scalars, read on the driver."""
+    lo, hi = days.agg(F.min(first), F.max(last)).first()
+    return None if lo is None else (lo, hi)
+
+
 def _merge_partitions(spark: SparkSession, gold_path: str, recomputed: DataFrame,
                       key: list[str], partition_by: list[str]) -> None:
     """Replace the touched partitions of ``gold_path`` with ``recomputed`` rows.
@@ -111,8 +124,11 @@ def merge_regional_daily(spark: SparkSession, silver_path: str, gold_path: str,
                          batch_silver: DataFrame, boxes: RegionBoxes, run_ts: dt.datetime) -> None:
     """Recompute the region-days a batch touches and merge them into gold."""
     touched = regional.regional_rows(batch_silver, boxes).select("date", "energy_region").distinct()
+    span = _day_range(touched, "date", "date")
+    if span is None:
+        return
     years = touched.select(F.year("date").alias(_YEAR)).distinct()
-    silver = read_silver(spark, silver_path, years)
+    silver = read_silver(spark, silver_path, years, span)
     rows = regional.regional_rows(silver, boxes).join(touched, ["date", "energy_region"], "left_semi")
     recomputed = regional.combine_partials(regional.station_day_partials(rows), run_ts)
     recomputed = recomputed.withColumn(_YEAR, F.year("date"))
@@ -125,8 +141,12 @@ def merge_monthly_weather(spark: SparkSession, silver_path: str, gold_path: str,
     touched = batch_silver.select(
         "station", F.year("date").alias("year"), F.month("date").alias("month")
     ).distinct()
+    firsts = touched.select(F.make_date("year", "month", F.lit(1)).alias("_first"))
+    span = _day_range(firsts.withColumn("_last", F.last_day("_first")), "_first", "_last")
+    if span is None:
+        return
     years = touched.select(F.col("year").alias(_YEAR)).distinct()
-    silver = read_silver(spark, silver_path, years)
+    silver = read_silver(spark, silver_path, years, span)
     silver = silver.withColumns({"_y": F.year("date"), "_m": F.month("date")}).join(
         touched.withColumnsRenamed({"year": "_y", "month": "_m"}),
         ["station", "_y", "_m"], "left_semi").drop("_y", "_m")

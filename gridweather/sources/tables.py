@@ -69,13 +69,18 @@ class Warehouse:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.table(self.table(layer, name))
 
-    def write(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite") -> DataFrame:
+    def write(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite",
+              cluster_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as ``layer.name`` and return the table as stored.
 
         ``overwrite`` replaces data and schema only after the new data is
         completely written; ``error`` creates the table and fails if it
-        exists.
+        exists.  ``cluster_by`` range-partitions and sorts the rows by those
+        columns first, so each file covers a narrow range and readers that
+        filter on them skip files and row groups from Parquet statistics.
         """
+        if cluster_by:
+            df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
         target = self.table(layer, name)
         if mode in ("error", "errorifexists"):
             df.write.format("parquet").mode("errorifexists").saveAsTable(target)
@@ -97,9 +102,10 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ('quality' = '{layer}')")
 
     def materialize(self, df: DataFrame, layer: str, name: str,
-                    comment: str | None = None) -> DataFrame:
+                    comment: str | None = None,
+                    cluster_by: list[str] | None = None) -> DataFrame:
         """Create or refresh a derived table with its comment and quality property."""
-        stored = self.write(df, layer, name)
+        stored = self.write(df, layer, name, cluster_by=cluster_by)
         self.describe(layer, name, comment)
         return stored
 

@@ -28,15 +28,15 @@ class TableSpec:
     layer: str
     table: str
     comment: str
-    cluster_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
 
 
 BRONZE_WEATHER = TableSpec("weather_bronze_load", "bronze", "observations",
                            "Raw daily station observations as delivered, with ingest audit columns")
 BRONZE_DEMAND = TableSpec("demand_bronze_load", "bronze", "demand",
                           "Daily demand API records of type D, parsed and typed")
-# silver weather is clustered by day: every gold table and analysis reads it
-# with a date bound (since 2020, the last 31 days), which then skips files
+# silver weather is written sorted by day: every gold table and analysis reads
+# it with a date bound (since 2020, the last 31 days), which then skips row groups
 SILVER_WEATHER = TableSpec("weather_silver_clean", "silver", "observations",
                            "Cleaned daily station observations in metric units", ("date",))
 SILVER_DEMAND = TableSpec("demand_silver_clean", "silver", "demand",
@@ -76,7 +76,7 @@ class _Publisher:
 
     def publish(self, spec: TableSpec, df: DataFrame, report: bool = True) -> DataFrame:
         stored = self.wh.materialize(df, spec.layer, spec.table, spec.comment,
-                                     list(spec.cluster_by) or None)
+                                     list(spec.sort_by) or None)
         if report:
             self.built.append((spec.job, spec.layer, stored.count()))
         return stored

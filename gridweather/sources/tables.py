@@ -70,17 +70,19 @@ class Warehouse:
         return self.spark.table(self.table(layer, name))
 
     def write(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite",
-              cluster_by: list[str] | None = None) -> DataFrame:
+              sort_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as ``layer.name`` and return the table as stored.
 
         ``overwrite`` replaces data and schema only after the new data is
         completely written; ``error`` creates the table and fails if it
-        exists.  ``cluster_by`` range-partitions and sorts the rows by those
-        columns first, so each file covers a narrow range and readers that
-        filter on them skip files and row groups from Parquet statistics.
+        exists.  ``sort_by`` sorts the rows of each write task by those
+        columns, so every Parquet row group covers a narrow range and
+        readers that filter on them skip row groups from the footer
+        statistics.  No shuffle is added (a range repartition would also
+        run a sampling pass over the input, and with it any observation).
         """
-        if cluster_by:
-            df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+        if sort_by:
+            df = df.sortWithinPartitions(*sort_by)
         target = self.table(layer, name)
         if mode in ("error", "errorifexists"):
             df.write.format("parquet").mode("errorifexists").saveAsTable(target)
@@ -103,9 +105,9 @@ class Warehouse:
 
     def materialize(self, df: DataFrame, layer: str, name: str,
                     comment: str | None = None,
-                    cluster_by: list[str] | None = None) -> DataFrame:
+                    sort_by: list[str] | None = None) -> DataFrame:
         """Create or refresh a derived table with its comment and quality property."""
-        stored = self.write(df, layer, name, cluster_by=cluster_by)
+        stored = self.write(df, layer, name, sort_by=sort_by)
         self.describe(layer, name, comment)
         return stored
 

@@ -1,9 +1,10 @@
 """Unit conversion and exact rounding.
 
-Weather measures arrive as integers in tenths.  Rounded outputs must round
-half away from zero on the exact value, so means and sums are computed on
-``decimal`` columns (sums stay long-backed for precision <= 18, which keeps
-the per-row work in whole-stage codegen) and divided once per group.
+Weather measures arrive as integers in tenths.  Rounded outputs round half
+away from zero on the exact value: weather aggregates sum integer tenths as
+longs (cheap, inside whole-stage codegen) and divide once per group in
+decimal arithmetic; demand values and already-rounded doubles are summed as
+decimals.  No floating-point sum is ever rounded.
 """
 
 from __future__ import annotations
@@ -11,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal type for values in tenths (temperatures, rain, snow).
-TENTHS = "decimal(12,1)"
 # Decimal type for demand values and already-rounded doubles.
 FINE = "decimal(22,6)"
 COUNT_DEC = "decimal(20,0)"
@@ -23,11 +22,6 @@ def tenths_to_unit(raw: Column) -> Column:
     return raw / F.lit(10.0)
 
 
-def as_tenths(value: Column) -> Column:
-    """A double holding a value with one decimal, as an exact decimal."""
-    return value.cast(TENTHS)
-
-
 def as_fine(value: Column) -> Column:
     """A double holding a short decimal value, as an exact decimal."""
     return value.cast(FINE)
@@ -41,11 +35,6 @@ def half_up(value: Column, places: int) -> Column:
     return F.round(value, places).cast("double")
 
 
-def ratio(numerator: Column, denominator: Column) -> Column:
-    """Exact decimal quotient, null when the denominator is zero or null."""
-    return F.try_divide(numerator, denominator)
-
-
 def exact_mean(value: Column, places: int | None = None) -> Column:
     """Aggregate: mean of the non-null decimal ``value``.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridweather import config
 from gridweather.functions.bands import band
 from gridweather.functions.dates import calendar_features
-from gridweather.functions.measures import FINE, as_fine, exact_mean, half_up
+from gridweather.functions.measures import as_fine, exact_mean, half_up
 from gridweather.functions.stats import pearson
 
 

@@ -6,7 +6,6 @@ five records but stops after two; region DOWN always fails.
 """
 
 import json
-from urllib.parse import parse_qs
 
 _calls: dict = {}
 
@@ -23,8 +22,7 @@ def get(url, params, timeout):
     if region == "DOWN":
         return 500, None
     if region == "FLAKY":
-        # alternate failures and answers per offset, without shared state:
-        # the n-th call for an offset fails when n is even
+        # odd-numbered calls for an offset fail, so each page succeeds on retry
         key = (region, offset)
         _calls[key] = _calls.get(key, 0) + 1
         if _calls[key] % 2 == 1:

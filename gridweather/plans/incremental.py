@@ -92,6 +92,12 @@ def read_silver(spark: SparkSession, silver_path: str,
     return silver.drop(_BATCH, _YEAR)
 
 
+def batch_rows(spark: SparkSession, silver_path: str, batch_id: int) -> DataFrame:
+    """The silver rows written by one batch (pruned to its batch partitions)."""
+    return (spark.read.parquet(silver_path).filter(F.col(_BATCH) == F.lit(batch_id))
+            .drop(_BATCH, _YEAR))
+
+
 def _day_range(days: DataFrame, first: str, last: str) -> tuple[dt.date, dt.date] | None:
     """Least and greatest touched day: two scalars, read on the driver."""
     lo, hi = days.agg(F.min(first), F.max(last)).first()
@@ -114,8 +120,9 @@ def _merge_partitions(spark: SparkSession, gold_path: str, recomputed: DataFrame
             .join(recomputed.select(*key), key, "left_anti")
         )
         merged = recomputed.unionByName(carried.select(*recomputed.columns))
-    _ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint()
+        # the merge reads the partitions it replaces: cut the lineage first
+        _ensure_checkpoint_dir(spark)
+        merged = merged.checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(gold_path))
 
@@ -166,8 +173,10 @@ def regional_daily_incremental(spark: SparkSession, existing: DataFrame, new: Da
     run_ts = run_ts or config.snapshot_run_ts()
     for batch in (existing, new):
         clean = weather.silver_observations(weather.bronze_observations(batch, run_ts), run_ts)
-        append_silver(spark, silver_path, clean, new_batch_id())
-        merge_regional_daily(spark, silver_path, gold_path, clean, boxes, run_ts)
+        batch_id = new_batch_id()
+        append_silver(spark, silver_path, clean, batch_id)
+        merge_regional_daily(spark, silver_path, gold_path,
+                             batch_rows(spark, silver_path, batch_id), boxes, run_ts)
     return spark.read.parquet(gold_path).select(*regional.REGIONAL_COLUMNS)
 
 
@@ -178,8 +187,10 @@ def monthly_weather_incremental(spark: SparkSession, existing: DataFrame, new: D
     run_ts = run_ts or config.snapshot_run_ts()
     for batch in (existing, new):
         clean = weather.silver_observations(weather.bronze_observations(batch, run_ts), run_ts)
-        append_silver(spark, silver_path, clean, new_batch_id())
-        merge_monthly_weather(spark, silver_path, gold_path, clean, run_ts)
+        batch_id = new_batch_id()
+        append_silver(spark, silver_path, clean, batch_id)
+        merge_monthly_weather(spark, silver_path, gold_path,
+                              batch_rows(spark, silver_path, batch_id), run_ts)
     return spark.read.parquet(gold_path)
 
 

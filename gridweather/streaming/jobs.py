@@ -103,7 +103,9 @@ def monthly_weather_stream(spark: SparkSession, source: str, root: str, checkpoi
         clean = weather.silver_observations(weather.bronze_observations(batch, now), now,
                                             config.COMBINED, as_of)
         incremental.append_silver(spark, silver_path, clean, batch_id)
-        incremental.merge_monthly_weather(spark, silver_path, gold_path, clean, now)
+        incremental.merge_monthly_weather(
+            spark, silver_path, gold_path,
+            incremental.batch_rows(spark, silver_path, batch_id), now)
 
     rows = read_stream(spark, source, OBSERVATIONS_SCHEMA, max_files_per_trigger)
     writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -129,7 +131,9 @@ def regional_daily_weather_stream(spark: SparkSession, source: str, boxes: Regio
         clean = weather.silver_observations(weather.bronze_observations(batch, now), now,
                                             config.COMBINED, as_of)
         incremental.append_silver(spark, silver_path, clean, batch_id)
-        incremental.merge_regional_daily(spark, silver_path, gold_path, clean, boxes, now)
+        incremental.merge_regional_daily(
+            spark, silver_path, gold_path,
+            incremental.batch_rows(spark, silver_path, batch_id), boxes, now)
 
     rows = read_stream(spark, source, OBSERVATIONS_SCHEMA, max_files_per_trigger)
     writer = rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)

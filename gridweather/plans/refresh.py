@@ -11,6 +11,7 @@ part-way converges to the same tables.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,8 @@ REGIONAL_DAILY = TableSpec("regional_daily_weather", "gold", "regional_daily_wea
 WEATHER_ENERGY = TableSpec("weather_energy_daily", "gold", "weather_energy_daily",
                            "Well-covered regional weather joined with daily demand")
 
+log = logging.getLogger(__name__)
+
 RESULT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("layer", T.StringType()),
@@ -117,6 +120,8 @@ def combined_refresh(spark: SparkSession, base_dir: str,
     silver_w = _weather_tables(pub, flow, WEATHER_RULES)
 
     bronze_d = pub.publish(BRONZE_DEMAND, flow.bronze_demand())
+    # load check: row count and a 10-row preview of what was landed
+    log.info("bronze demand rows: %d; preview: %s", pub.built[-1][2], bronze_d.limit(10).collect())
     demand_rules = quality.ObservedRules(quality.demand_rules(flow.as_of), f"demand_rules_{prefix}")
     silver_d = pub.publish(
         SILVER_DEMAND, demand.silver_demand(demand_rules.attach(bronze_d), flow.run_ts, flow.as_of))

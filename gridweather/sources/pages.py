@@ -145,3 +145,29 @@ def page_completeness(pages: DataFrame) -> DataFrame:
         "failed_attempts",
         (expected.isNotNull() & (received == expected)).alias("complete"),
     )
+
+
+def read_raw_records(pages: DataFrame) -> DataFrame:
+    """Every record of the used pages with every field kept, schema inferred.
+
+    No type filter and no fixed schema: the record schema is inferred across
+    all records by a ``schema_of_variant_agg`` aggregation (one short type
+    string reaches the driver), then each record is cast to it.  Fields whose
+    values disagree in type stay ``variant``.
+    """
+    used_ids = page_status(pages).filter(F.col("used")).select("page_id")
+    bodies = pages.join(used_ids, "page_id", "left_semi")
+    records = bodies.select(
+        "page_id",
+        F.posexplode(
+            F.from_json(F.col("body"), "response struct<data: array<string>>")["response"]["data"]
+        ).alias("record_index", "_rec"),
+    ).withColumn("_v", F.try_parse_json("_rec"))
+    inferred = records.select(F.schema_of_variant_agg("_v")).first()[0]
+    if inferred is None:
+        return records.select("page_id", "record_index")
+    struct_type = inferred.replace("OBJECT<", "STRUCT<")
+    return records.select(
+        "page_id", F.col("record_index").cast("int").alias("record_index"),
+        F.variant_get("_v", "$", struct_type).alias("_r"),
+    ).select("page_id", "record_index", "_r.*")

@@ -58,3 +58,14 @@ def test_page_completeness(spark):
     erco = out["ERCO"]
     assert (erco["expected_total"], erco["received"], erco["complete"]) == (None, 0, False)
     assert out["MISO"]["failed_attempts"] == 1
+
+
+def test_raw_records_keep_every_field_with_inferred_types(spark):
+    raw = json.dumps({"response": {"total": 2, "data": [
+        record(value="480000", extra=1), record(type="DF", timezone="Local")]}})
+    out = pages.read_raw_records(pages_df(spark, [page(1, raw)])).orderBy("record_index")
+    assert {"period", "respondent", "respondent-name", "type", "value", "extra",
+            "timezone"} <= set(out.columns)
+    rows = out.collect()
+    assert [r["type"] for r in rows] == ["D", "DF"]   # no type filter
+    assert rows[0]["extra"] == 1 and rows[1]["timezone"] == "Local"

@@ -102,7 +102,7 @@ def test_duplicate_demand_rows_multiply_the_join(spark):
 
 def test_small_mean_hdd_rounds_to_zero_and_ratio_is_null(spark):
     day = dt.date(2023, 1, 2)
-    # midpoints 17.6 and 18.4 on 10 stations: mean HDD 0.04 rounds to 0.0
+    # one midpoint of 17.6 and nine of 19.0: mean HDD 0.04 rounds to 0.0
     rows = [obs(station=f"S{i}", date=day, tmax=188 if i == 0 else 190, tmin=164 if i == 0 else 190)
             for i in range(10)]
     reg = _regional(spark, rows)

@@ -161,3 +161,42 @@ def publish_forecast_features(spark: SparkSession, prefix: str = "gridweather",
     features = analyses.forecast_features(wh.read(WEATHER_ENERGY.layer, WEATHER_ENERGY.table), since)
     return wh.materialize(features, FORECAST_FEATURES.layer, FORECAST_FEATURES.table,
                           FORECAST_FEATURES.comment)
+
+
+BRONZE_DEMAND_FROM_PAGES = TableSpec(
+    "demand_pages_bronze_load", "bronze", "demand",
+    "Daily demand API records of type D, unpacked from stored pages, parsed and typed")
+PAGE_COMPLETENESS = TableSpec("demand_page_completeness", "bronze", "demand_page_completeness",
+                              "Records received against the announced total, per API request")
+PAGE_SKIPS = TableSpec("demand_page_skips", "bronze", "demand_page_skips",
+                       "Stored API pages left out of the load, per reason")
+
+
+def demand_pages_refresh(spark: SparkSession, base_dir: str,
+                         as_of: dt.date = config.SNAPSHOT_AS_OF,
+                         run_ts: dt.datetime | None = None,
+                         prefix: str = "gridweather") -> DataFrame:
+    """Load bronze demand from stored API pages, with short-read reporting.
+
+    Publishes the bronze demand table (records of the used pages, type D),
+    the per-request completeness table and the skipped-page counts, and logs
+    every request whose records fall short of the announced total.  Returns
+    one row per built table.
+    """
+    from gridweather.sources import pages
+
+    flow = Flow(spark, base_dir, as_of=as_of, run_ts=run_ts)
+    wh = Warehouse(spark, root=spark.conf.get("spark.sql.warehouse.dir"), prefix=prefix)
+    wh.ensure_layers()
+    pub = _Publisher(wh)
+    stored = flow.api_pages()
+    completeness = pub.publish(PAGE_COMPLETENESS, pages.page_completeness(stored))
+    pub.publish(PAGE_SKIPS, pages.skipped_page_counts(stored))
+    short = completeness.filter(~completeness["complete"])
+    for r in short.limit(1000).collect():
+        log.warning("short read: %s %s %s..%s received %s of %s", r["request_region"],
+                    r["request_type"], r["request_start"], r["request_end"], r["received"],
+                    r["expected_total"])
+    pub.publish(BRONZE_DEMAND_FROM_PAGES,
+                demand.bronze_demand(pages.unpack_pages(stored), flow.run_ts))
+    return pub.result()

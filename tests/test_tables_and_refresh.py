@@ -91,3 +91,13 @@ def test_feature_table_is_published_from_the_stored_join(spark, sf_small):
     stored = refresh.publish_forecast_features(spark, prefix="t_features")
     assert not diff_rows(stored.collect(), jobs.forecast_features(spark, sf_small).collect())
     assert Warehouse(spark, "", "t_features").properties("gold", "forecast_features")["quality"] == "gold"
+
+
+def test_bronze_demand_from_pages_with_completeness(spark, sf_small):
+    from gridweather.plans import jobs
+    from tests.compare import diff_rows
+    out = {r["table_name"]: r["row_count"]
+           for r in refresh.demand_pages_refresh(spark, sf_small, prefix="t_pages").collect()}
+    assert out["demand_pages_bronze_load"] == jobs.demand_pages_bronze_load(spark, sf_small).count()
+    stored = spark.table("t_pages_bronze.demand_page_completeness").collect()
+    assert not diff_rows(stored, jobs.demand_page_completeness(spark, sf_small).collect())

@@ -161,6 +161,37 @@ def merge_monthly_weather(spark: SparkSession, silver_path: str, gold_path: str,
     _merge_partitions(spark, gold_path, recomputed, ["station", "year", "month"], ["year"])
 
 
+def merge_regional_batch(spark: SparkSession, root: str, observations: DataFrame,
+                         boxes: RegionBoxes, batch_id: int,
+                         run_ts: dt.datetime | None = None) -> None:
+    """Clean a batch of raw observations and merge it into the regional table.
+
+    Retrying with the same ``batch_id`` after a failure at any point
+    rewrites that batch's silver files and recomputes the same keys, so the
+    result is as if the batch had been merged once.
+    """
+    silver_path, gold_path = os.path.join(root, "silver"), os.path.join(root, "regional_daily")
+    run_ts = run_ts or config.snapshot_run_ts()
+    clean = weather.silver_observations(weather.bronze_observations(observations, run_ts), run_ts)
+    append_silver(spark, silver_path, clean, batch_id)
+    merge_regional_daily(spark, silver_path, gold_path,
+                         batch_rows(spark, silver_path, batch_id), boxes, run_ts)
+
+
+def merge_monthly_batch(spark: SparkSession, root: str, observations: DataFrame, batch_id: int,
+                        run_ts: dt.datetime | None = None) -> None:
+    """Clean a batch of raw observations and merge it into the monthly table.
+
+    Idempotent per ``batch_id``, like :func:`merge_regional_batch`.
+    """
+    silver_path, gold_path = os.path.join(root, "silver"), os.path.join(root, "monthly_weather")
+    run_ts = run_ts or config.snapshot_run_ts()
+    clean = weather.silver_observations(weather.bronze_observations(observations, run_ts), run_ts)
+    append_silver(spark, silver_path, clean, batch_id)
+    merge_monthly_weather(spark, silver_path, gold_path,
+                          batch_rows(spark, silver_path, batch_id), run_ts)
+
+
 def regional_daily_incremental(spark: SparkSession, existing: DataFrame, new: DataFrame,
                                boxes: RegionBoxes, root: str,
                                run_ts: dt.datetime | None = None) -> DataFrame:
@@ -169,31 +200,18 @@ def regional_daily_incremental(spark: SparkSession, existing: DataFrame, new: Da
     Both inputs are raw observations.  Returns the gold table after the
     merge.  ``root`` is a folder on shared storage for silver and gold.
     """
-    silver_path, gold_path = os.path.join(root, "silver"), os.path.join(root, "regional_daily")
-    run_ts = run_ts or config.snapshot_run_ts()
     for batch in (existing, new):
-        clean = weather.silver_observations(weather.bronze_observations(batch, run_ts), run_ts)
-        batch_id = new_batch_id()
-        append_silver(spark, silver_path, clean, batch_id)
-        merge_regional_daily(spark, silver_path, gold_path,
-                             batch_rows(spark, silver_path, batch_id), boxes, run_ts)
-    return spark.read.parquet(gold_path).select(*regional.REGIONAL_COLUMNS)
+        merge_regional_batch(spark, root, batch, boxes, new_batch_id(), run_ts)
+    return spark.read.parquet(os.path.join(root, "regional_daily")).select(
+        *regional.REGIONAL_COLUMNS)
 
 
 def monthly_weather_incremental(spark: SparkSession, existing: DataFrame, new: DataFrame,
                                 root: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Build the monthly station table from ``existing``, then merge ``new``."""
-    silver_path, gold_path = os.path.join(root, "silver"), os.path.join(root, "monthly_weather")
-    run_ts = run_ts or config.snapshot_run_ts()
     for batch in (existing, new):
-        clean = weather.silver_observations(weather.bronze_observations(batch, run_ts), run_ts)
-        batch_id = new_batch_id()
-        append_silver(spark, silver_path, clean, batch_id)
-        merge_monthly_weather(spark, silver_path, gold_path,
-                              batch_rows(spark, silver_path, batch_id), run_ts)
-    return spark.read.parquet(gold_path)
-
-
+        merge_monthly_batch(spark, root, batch, new_batch_id(), run_ts)
+    return spark.read.parquet(os.path.join(root, "monthly_weather"))
 def merge_demand_load(spark: SparkSession, table_path: str, records: DataFrame) -> DataFrame:
     """Merge one load of landed demand records into the keyed bronze table.
 

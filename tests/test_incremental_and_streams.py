@@ -151,3 +151,15 @@ def test_demand_loads_merge_to_latest_fetch_in_any_order(spark):
         for load in loads + [loads[0]]:  # the first load is replayed at the end
             got = incremental.merge_demand_load(spark, path, records_df(spark, load))
         assert not diff_rows(got.collect(), expected)
+
+
+def test_retrying_a_batch_with_its_id_counts_it_once(spark):
+    rows = sample_rows()
+    boxes = RegionBoxes.from_df(boxes_df(spark))
+    root = tempfile.mkdtemp(prefix="inc-")
+    incremental.merge_regional_batch(spark, root, obs_df(spark, rows[:20]), boxes, 1)
+    incremental.merge_regional_batch(spark, root, obs_df(spark, rows[20:]), boxes, 2)
+    incremental.merge_regional_batch(spark, root, obs_df(spark, rows[20:]), boxes, 2)  # retry
+    got = spark.read.parquet(os.path.join(root, "regional_daily")).select(
+        *regional.REGIONAL_COLUMNS).drop("_created_at")
+    assert not diff_rows(got.collect(), batch_regional(spark, rows).drop("_created_at").collect())

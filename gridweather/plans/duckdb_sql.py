@@ -519,6 +519,69 @@ FROM r GROUP BY station HAVING count(DISTINCT energy_region) >= 2"""
 
 
 
+PAGE_STATUS_CTE = """page_parsed AS (
+  SELECT *, CASE
+      WHEN http_status <> 200 THEN 'status'
+      WHEN body IS NULL OR NOT json_valid(body) THEN 'unreadable'
+      WHEN json_type(body, '$.response.data') IS DISTINCT FROM 'ARRAY' THEN 'no_data'
+    END AS reason0
+  FROM api_pages),
+page_ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY request_region, request_type, request_start, request_end, page_offset
+      ORDER BY (reason0 IS NULL) DESC, fetched_at DESC, page_id) AS rn
+  FROM page_parsed),
+page_status AS (
+  SELECT *, reason0 IS NULL AND rn = 1 AS used,
+    CASE WHEN reason0 IS NULL AND rn > 1 THEN 'superseded' ELSE reason0 END AS skip_reason
+  FROM page_ranked)"""
+
+UNPACKED_CTE = PAGE_STATUS_CTE + """,
+page_arrays AS (
+  SELECT page_id, CAST(json_extract(body, '$.response.data') AS JSON[]) AS arr
+  FROM page_status WHERE used),
+unpacked AS (
+  SELECT page_id, CAST(generate_subscripts(arr, 1) - 1 AS INTEGER) AS record_index,
+    unnest(arr) AS rec
+  FROM page_arrays),
+records AS (
+  SELECT page_id, record_index,
+    json_extract_string(rec, '$.period') AS period,
+    json_extract_string(rec, '$.respondent') AS respondent,
+    json_extract_string(rec, '$."respondent-name"') AS respondent_name,
+    json_extract_string(rec, '$.type') AS type,
+    json_extract_string(rec, '$."type-name"') AS type_name,
+    json_extract_string(rec, '$.value') AS value,
+    json_extract_string(rec, '$."value-units"') AS value_units
+  FROM unpacked)"""
+
+DEMAND_PAGES_UNPACK_SQL = f"WITH {UNPACKED_CTE} SELECT * FROM records"
+
+DEMAND_PAGE_SKIPS_SQL = f"""WITH {PAGE_STATUS_CTE}
+SELECT skip_reason, count(*) AS pages FROM page_status WHERE NOT used GROUP BY skip_reason"""
+
+DEMAND_PAGE_COMPLETENESS_SQL = f"""WITH {PAGE_STATUS_CTE},
+req AS (
+  SELECT request_region, request_type, request_start, request_end,
+    max(CASE WHEN used THEN TRY_CAST(trim(json_extract_string(body, '$.response.total'))
+      AS DECIMAL(38, 6)) END) AS total,
+    sum(CASE WHEN used THEN json_array_length(body, '$.response.data') END) AS received,
+    count(*) FILTER (WHERE used) AS pages_used,
+    count(*) FILTER (WHERE skip_reason IN ('status', 'unreadable', 'no_data')) AS failed_attempts
+  FROM page_status GROUP BY ALL)
+SELECT request_region, request_type, request_start, request_end,
+  CAST(total AS BIGINT) AS expected_total, CAST(coalesce(received, 0) AS BIGINT) AS received,
+  pages_used, failed_attempts,
+  coalesce(CAST(total AS BIGINT) = coalesce(received, 0), false) AS complete
+FROM req"""
+
+DEMAND_PAGES_BRONZE_LOAD_SQL = f"""WITH {UNPACKED_CTE}
+SELECT {PARSE_PERIOD_EXPR} AS date, respondent AS region_code,
+  respondent_name AS region_name, type AS data_type, type_name AS data_type_name,
+  {VALUE_EXPR} AS demand_mwh, value_units AS units,
+  {RUN_TS} AS _ingested_at, 'eia_api' AS _source
+FROM records WHERE type = 'D'"""
+
 # Jobs whose result has an exact SQL statement, by job name.
 EQUIVALENT_SQL = {
     name[: -len("_SQL")].lower(): value

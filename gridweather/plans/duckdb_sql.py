@@ -582,6 +582,25 @@ SELECT {PARSE_PERIOD_EXPR} AS date, respondent AS region_code,
   {RUN_TS} AS _ingested_at, 'eia_api' AS _source
 FROM records WHERE type = 'D'"""
 
+_WEATHER_COUNTS = f"""
+  SELECT 'weather_bronze_load' AS table_name, 'bronze' AS layer, count(*) AS row_count
+  FROM observations
+  UNION ALL SELECT 'weather_silver_clean', 'silver', count(*) FROM silver
+  UNION ALL SELECT 'monthly_weather_summary', 'gold', count(*) FROM (
+    SELECT DISTINCT station, year(date), month(date) FROM silver)
+  UNION ALL SELECT 'recent_weather_dashboard', 'gold', count(*) FROM silver
+    WHERE date BETWEEN DATE '2025-10-01' AND {AS_OF}"""
+
+WEATHER_ONLY_REFRESH_SQL = f"WITH {SILVER_WEATHER_CTE} {_WEATHER_COUNTS}"
+
+COMBINED_REFRESH_SQL = f"""WITH {WED_CTE} {_WEATHER_COUNTS}
+  UNION ALL SELECT 'demand_bronze_load', 'bronze', count(*) FROM bronze_demand
+  UNION ALL SELECT 'demand_silver_clean', 'silver', count(*) FROM silver_demand
+  UNION ALL SELECT 'monthly_energy_demand', 'gold', count(*) FROM (
+    SELECT DISTINCT region_code, region_name, year(date), month(date) FROM silver_demand)
+  UNION ALL SELECT 'regional_daily_weather', 'gold', count(*) FROM regional
+  UNION ALL SELECT 'weather_energy_daily', 'gold', count(*) FROM wed"""
+
 # Jobs whose result has an exact SQL statement, by job name.
 EQUIVALENT_SQL = {
     name[: -len("_SQL")].lower(): value

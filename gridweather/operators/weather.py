@@ -131,17 +131,24 @@ def _climate_aggs(t: dict) -> dict:
 
 
 def monthly_weather(silver: DataFrame, run_ts: dt.datetime) -> DataFrame:
-    """Per station and calendar month: temperature, rain, snow, completeness."""
+    """Per station and calendar month: temperature, rain, snow, completeness.
+
+    Two aggregation levels.  Level one groups by (station, month, name)
+    with hash aggregation and map-side combine, keeping only combinable
+    partials (counts, integer sums, extremes).  Level two merges them per
+    (station, month); only these few rows per group reach ``max(name)``,
+    which Spark evaluates with a sort-based aggregate.
+    """
     t = _tenths(silver)
-    g = silver.groupBy(
-        "station", F.year("date").alias("year"), F.month("date").alias("month")
-    ).agg(
-        F.max("station_name").alias("station_name"),
+    both = t["tmax"].isNotNull() & t["tmin"].isNotNull()
+    keys = ["station", F.year("date").alias("year"), F.month("date").alias("month")]
+    partial = silver.groupBy(*keys, "station_name").agg(
         F.max("latitude").alias("latitude"),
         F.max("longitude").alias("longitude"),
         F.sum(t["tmax"]).alias("_s_tmax"), F.count(t["tmax"]).alias("_n_tmax"),
         F.sum(t["tmin"]).alias("_s_tmin"), F.count(t["tmin"]).alias("_n_tmin"),
-        *[v.alias(k) for k, v in _climate_aggs(t).items()],
+        F.count_if(both).alias("_n_both"),
+        F.sum(F.when(both, t["tmax"] + t["tmin"])).alias("_s_mid2"),
         F.max("temp_max_c").alias("max_temp_c"),
         F.min("temp_min_c").alias("min_temp_c"),
         F.sum(t["prcp"]).alias("_s_prcp"),
@@ -154,6 +161,18 @@ def monthly_weather(silver: DataFrame, run_ts: dt.datetime) -> DataFrame:
         F.count("temp_min_c").alias("days_with_temp_min"),
         F.count("precipitation_mm").alias("days_with_precip"),
     )
+    sums = ["_s_tmax", "_n_tmax", "_s_tmin", "_n_tmin", "_n_both", "_s_mid2", "_s_prcp",
+            "_s_snow", "days_with_precipitation", "days_with_snowfall", "days_reported",
+            "days_with_temp_max", "days_with_temp_min", "days_with_precip"]
+    g = partial.groupBy("station", "year", "month").agg(
+        F.max("station_name").alias("station_name"),
+        F.max("latitude").alias("latitude"),
+        F.max("longitude").alias("longitude"),
+        F.max("max_temp_c").alias("max_temp_c"),
+        F.min("min_temp_c").alias("min_temp_c"),
+        F.max("max_daily_precipitation_mm").alias("max_daily_precipitation_mm"),
+        *[F.sum(c).alias(c) for c in sums],
+    )
     return g.select(
         "station", "station_name", "latitude", "longitude", "year", "month",
         month_start_ts(F.col("year"), F.col("month")).alias("month_date"),
@@ -265,15 +284,26 @@ def station_quality_profile(bronze: DataFrame, profile: config.Profile = config.
 
 
 def station_catalog(silver: DataFrame, boxes: RegionBoxes) -> DataFrame:
-    """Station dimension: name, position, grid region, active period, reports."""
-    g = silver.groupBy("station").agg(
-        F.max("station_name").alias("station_name"),
+    """Station dimension: name, position, grid region, active period, reports.
+
+    Aggregated in two levels, like :func:`monthly_weather`, so the
+    sort-based ``max(name)`` only sees one row per station and name.
+    """
+    partial = silver.groupBy("station", "station_name").agg(
         F.max("latitude").alias("latitude"),
         F.max("longitude").alias("longitude"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.count(F.lit(1)).alias("days_reported"),
     )
+    g = partial.groupBy("station").agg(
+        F.max("station_name").alias("station_name"),
+        F.max("latitude").alias("latitude"),
+        F.max("longitude").alias("longitude"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("days_reported").alias("days_reported"),
+    )
     return g.select(
         "station", "station_name", "latitude", "longitude",
         boxes.region(F.col("latitude"), F.col("longitude")).alias("energy_region"),

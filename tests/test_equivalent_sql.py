@@ -24,21 +24,27 @@ def test_job_matches_sql(spark, sf_mid, con, name):
     assert not problems, "\n".join(problems)
 
 
+# Sort keys of the ordered results.  Rows that tie on the key (repeated
+# demand records) may come in either order, so only the keys are compared
+# in order; whole rows are compared as multisets above.
 SORTED = {
-    "demand_temperature_correlation": "region",
-    "correlation_ranking": None,
-    "seasonal_patterns": None,
-    "heating_cooling_split": None,
-    "forecast_features": None,
-    "peak_demand_days": None,
-    "peak_demand_conditions": None,
-    "demand_ingest_summary": None,
+    "demand_temperature_correlation": ["region"],
+    "correlation_ranking": ["correlation", "region"],
+    "seasonal_patterns": ["region", "year", "quarter"],
+    "heating_cooling_split": ["pct_heating", "region"],
+    "forecast_features": ["region", "date", "target_demand"],
+    "peak_demand_days": ["demand_mwh", "region", "date"],
+    "peak_demand_conditions": ["demand_mwh", "region", "date"],
+    "demand_ingest_summary": ["region_name"],
 }
 
 
 @pytest.mark.parametrize("name", sorted(SORTED))
 def test_row_order_matches_sql(spark, sf_mid, con, name):
-    rows = getattr(jobs, name)(spark, sf_mid).collect()
-    expected = con.execute(EQUIVALENT_SQL[name]).fetchall()
+    keys = SORTED[name]
+    rows = getattr(jobs, name)(spark, sf_mid).select(*keys).collect()
+    cur = con.execute(EQUIVALENT_SQL[name])
+    cols = [d[0] for d in cur.description]
+    expected = [tuple(r[cols.index(k)] for k in keys) for r in cur.fetchall()]
     problems = diff_rows(rows, expected, rel=1e-6, ordered=True)
     assert not problems, "\n".join(problems)

@@ -96,7 +96,7 @@ def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             # an end after the last word of each text
             lengths.append(np.diff(words.offsets).astype(np.int32) + 1)
             hashes.append(np.insert(words.hashes, words.offsets[1:], END_HASH))
-            endings.append(np.insert(words.endings % ENDINGS, words.offsets[1:], END_CLASS))
+            endings.append(np.insert(words.endings(data) % ENDINGS, words.offsets[1:], END_CLASS))
             ids.append(batch["doc_id"].slice(first, n).to_numpy(zero_copy_only=False))
             held.append(batch["held_out"].slice(first, n).to_numpy(zero_copy_only=False))
             size += len(data)

@@ -10,10 +10,15 @@ the others.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridweather.llm.storage import read_table, stored
+from gridweather.llm.words import hash_words, mix, runs
 
 LEADING_WORDS = 3
 # The words after the leading ones are cut into this many runs; one may vary.
@@ -23,26 +28,52 @@ MIN_WORDS = 4
 # Lines with fewer words than this vary in fields with digits only.
 MIN_OPEN_WORDS = 12
 
-# A word that holds a digit, matched from its start without backtracking.
-FIELD = r"(?<!\S)[^\s\d]*+\d\S*"
-
+KEYED = "doc_id long, place int, keys array<long>"
 
-def templates(line: Column) -> Column:
-    """Hashes of the templates of a line, the strictest first; none for short lines."""
-    said = F.split(F.trim(F.regexp_replace(line, FIELD, "0")), r"\s+")
 
-    def of(words: Column) -> Column:
-        n = F.size(words)
-        lead = F.xxhash64(n, F.slice(words, 1, LEADING_WORDS))
-        length = F.ceil((n - LEADING_WORDS) / RUNS).cast("int")
-        runs = [F.xxhash64(F.slice(words, LEADING_WORDS + 1 + length * i, length)) for i in range(RUNS)]
-        whole = F.xxhash64(lead, *runs)
-        opened = [F.xxhash64(lead, F.lit(i), *runs[:i], *runs[i + 1:]) for i in range(RUNS)]
-        return (F.when(n >= MIN_OPEN_WORDS, F.array(whole, *opened))
-                .when(n >= MIN_WORDS, F.array(F.xxhash64(words))))
+def templates(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Template hashes of lines, given as ranges of word hashes.
 
-    # the one-element array binds the split words, so they are computed once a line
-    return F.transform(F.array(said), of)[0]
+    Returns the hashes of all lines in a row and how many each line has: none below
+    ``MIN_WORDS``, one below ``MIN_OPEN_WORDS``, else one with each run open and one with none.
+    """
+    n = ends - starts
+    place = np.arange(len(hashes)) - np.repeat(starts, n) if len(hashes) else hashes.astype(np.int64)
+    # sums of hashes that depend on the place, so any stretch of a line is one subtraction
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(mix(hashes + mix(place.astype(np.uint64))), out=total[1:])
+    whole = total[ends] - total[starts] + mix(n.astype(np.uint64))
+    keys = np.empty((len(n), RUNS + 1), np.uint64)
+    keys[:, 0] = mix(whole)
+    length = -(-(n - LEADING_WORDS) // RUNS)
+    for i in range(RUNS):
+        first = np.clip(starts + LEADING_WORDS + length * i, starts, ends)
+        last = np.clip(first + length, starts, ends)
+        keys[:, i + 1] = mix(whole - (total[last] - total[first]) + np.uint64(i + 1))
+    count = np.where(n >= MIN_OPEN_WORDS, RUNS + 1, np.where(n >= MIN_WORDS, 1, 0))
+    return keys[np.arange(RUNS + 1) < count[:, None]], count
+
+
+def parse_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (doc_id, text) to the lines that have templates: doc_id, place and keys."""
+    for batch in batches:
+        ids = batch["doc_id"].to_numpy(zero_copy_only=False)
+        for first, offsets, data in runs(batch["text"]):
+            breaks = np.flatnonzero(data == ord("\n"))
+            n_lines = np.diff(np.searchsorted(breaks, offsets)) + 1
+            lines = np.sort(np.concatenate([offsets[:-1], breaks + 1, offsets[-1:]]))
+            words = hash_words(lines, data)
+            digits = np.concatenate([[0], np.cumsum((data >= ord("0")) & (data <= ord("9")))])
+            hashes = np.where(digits[words.ends] > digits[words.starts], np.uint64(0), words.hashes)
+            keys, count = templates(hashes, words.offsets[:-1], words.offsets[1:])
+            has = np.flatnonzero(count)
+            doc = np.repeat(np.arange(len(n_lines)), n_lines)
+            place = np.arange(len(doc)) - np.repeat(np.cumsum(n_lines) - n_lines, n_lines)
+            bounds = np.concatenate([[0], np.cumsum(count[has])]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[first + doc[has]]), pa.array(place[has].astype(np.int32)),
+                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys.view(np.int64)))],
+                ["doc_id", "place", "keys"])
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -51,10 +82,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     The first document is the one with the smallest ``doc_id``.  Repeats within one
     document do not count.
     """
-    line = documents.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    keyed = line.select("doc_id", "place", templates(F.col("line")).alias("keys"))
-    keyed = stored(keyed.where(F.col("keys").isNotNull()), "line-templates")
+    texts = documents.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
+        F.col("doc_id").cast("long"), "text")
+    keyed = stored(texts.mapInArrow(parse_lines, KEYED), "line-templates")
     each = keyed.select("doc_id", "place", F.explode("keys").alias("key"))
     first = each.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
     first = first.where(F.col("first") < F.col("last")).select("key", "first")

@@ -41,13 +41,20 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 @dataclass
 class Words:
-    """Words of consecutive texts: ``hashes``, two last bytes as ``endings``, and for text
-    ``i`` the range ``offsets[i]`` to ``offsets[i + 1]``."""
+    """Words of consecutive texts: ``hashes``, and where they start and end in the bytes.
+    Those of text ``i`` are the range ``offsets[i]`` to ``offsets[i + 1]``."""
 
     hashes: np.ndarray
-    endings: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
     offsets: np.ndarray
 
+    def endings(self, data: np.ndarray) -> np.ndarray:
+        """The last two bytes of each word as a number."""
+        last = _LOWER[data[self.ends - 1]]
+        before = _LOWER[data[np.maximum(self.ends - 2, 0)]]
+        return last * 256 + np.where(self.ends - self.starts > 1, before, 0)
+
 
 def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut texts into runs: (index of the first text, byte offsets, bytes). Nulls are empty."""
@@ -76,5 +83,4 @@ def hash_words(offsets: np.ndarray, data: np.ndarray) -> Words:
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUES[data] * _powers(_RADIX, len(data))[:-1], out=total[1:])
     hashes = mix((total[ends] - total[starts]) * _powers(_INVERSE, len(data))[starts])
-    endings = _LOWER[data[ends - 1]] * 256 + np.where(ends - starts > 1, _LOWER[data[np.maximum(ends - 2, 0)]], 0)
-    return Words(hashes, endings, np.searchsorted(starts, offsets))
+    return Words(hashes, starts, ends, np.searchsorted(starts, offsets))

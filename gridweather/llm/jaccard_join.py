@@ -105,7 +105,7 @@ def candidate_sets(texts: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def regions(sets: DataFrame) -> DataFrame:
-    """Rows (``shingle``, ``tag``, ``own``): the rare shingles under which near sets meet.
+    """Rows (``shingle``, ``tag``, ``own``, ``room``): the rare shingles under which near sets meet.
 
     Of two linked sets, each has at most a quarter of its shingles outside the other.  So
     in any common order, one more than that many of the first shingles hold a common one.
@@ -117,81 +117,101 @@ def regions(sets: DataFrame) -> DataFrame:
     held = held.withColumn("place", F.row_number().over(first)).where(
         (F.col("place") - 1) * 100 <= F.col("n") * (100 - SIMILAR_PERCENT))
     own = F.count(F.when(F.col("sets") == 1, 1)).over(Window.partitionBy("tag"))
-    held = held.withColumn("own", own).where("sets > 1").select("shingle", "tag", "own")
-    met = held.groupBy("shingle").agg(F.count("*").alias("met")).where("met > 1").select("shingle")
-    return held.join(met, "shingle")
+    # linked sets differ by at most (1 - s) / (1 + s) of their sizes, s being the least overlap,
+    # and what each has to itself is part of that: the room of both together cannot be negative
+    room = F.col("n") * (100 - SIMILAR_PERCENT) - F.col("own") * (100 + SIMILAR_PERCENT)
+    return _with_room(held.withColumn("own", own).where("sets > 1").select(
+        "shingle", "tag", "own", room.alias("room"), F.lit(None).cast("long").alias("missing")))
+
+
+def _with_room(region: DataFrame) -> DataFrame:
+    """Leave out sets that differ too much from any other of their region, and sets left alone.
+
+    Two sets also differ where one lacks more of the first pivot's shingles (``missing``).
+    """
+    gap = F.coalesce("missing", F.lit(0)) * (100 + SIMILAR_PERCENT)
+    most = region.groupBy("shingle").agg(F.max(F.col("room") + gap).alias("lacking"),
+                                         F.max(F.col("room") - gap).alias("having"))
+    region = region.join(most, "shingle").where(
+        (F.col("room") - gap + F.col("lacking") >= 0) & (F.col("room") + gap + F.col("having") >= 0))
+    met = region.groupBy("shingle").agg(F.count("*").alias("met")).where("met > 1").select("shingle")
+    return region.drop("lacking", "having").join(met, "shingle")
 
 
 def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Exact overlap of pairs (``tag``, ``pivot``): adds ``distance`` and ``linked``."""
+    """Exact overlap of pairs (``tag``, ``pivot``): adds ``distance``, ``linked`` and ``lacks``, the
+    number of the pivot's shingles that the set does not have."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             distance, linked = np.ones(len(batch)), np.zeros(len(batch), bool)
+            lacks = np.zeros(len(batch), np.int64)
             mine, theirs = batch["mine"], batch["theirs"]
             for i in range(len(batch)):
                 a, b = mine[i].values.to_numpy(), theirs[i].values.to_numpy()
                 both = np.sort(np.concatenate([a, b]))
                 common = int((both[1:] == both[:-1]).sum())
-                union = len(both) - common
+                union, lacks[i] = len(both) - common, len(b) - common
                 distance[i], linked[i] = 1 - common / union, 100 * common >= SIMILAR_PERCENT * union
             yield pa.RecordBatch.from_arrays(
-                [batch["tag"], batch["pivot"], pa.array(distance), pa.array(linked)],
-                ["tag", "pivot", "distance", "linked"])
+                [batch["tag"], batch["pivot"], pa.array(distance), pa.array(linked), pa.array(lacks)],
+                ["tag", "pivot", "distance", "linked", "lacks"])
 
     mine = sets.select("tag", F.col("shingles").alias("mine"))
     theirs = sets.select(F.col("tag").alias("pivot"), F.col("shingles").alias("theirs"))
     return pairs.join(mine, "tag").join(theirs, "pivot").select("tag", "pivot", "mine", "theirs").mapInArrow(
-        measure, "tag long, pivot long, distance double, linked boolean")
+        measure, "tag long, pivot long, distance double, linked boolean, lacks long")
 
 
-def _next_regions(region: DataFrame, measured: DataFrame) -> DataFrame:
+def _next_regions(region: DataFrame, measured: DataFrame, roots: DataFrame) -> DataFrame:
     """What is left of regions after all sets were measured against the pivot.
 
-    ``party`` says which sets of a region are known to belong together.  Sets linked to the
-    pivot, and the parties of such sets, become one.  A set stays if one of another party may
-    be in its reach by the triangle inequality.
+    ``party`` is the component that links found so far, in any region, put a set in.  A region
+    with one party is done.  In others, a set of the pivot's party stays only if a set of
+    another party may be in its reach by the triangle inequality.
     """
-    rows = region.join(measured, ["tag", "pivot"])
-    joined = rows.groupBy("shingle").agg(
-        F.collect_set(F.when(F.col("linked"), F.col("party"))).alias("parties"))
-    rows = rows.join(joined, "shingle").withColumn(
-        "party", F.when(F.col("linked") | (F.col("party") == F.col("pivot_party"))
-                        | F.array_contains("parties", F.col("party")), F.col("pivot"))
-        .otherwise(F.col("party")))
-    # how far out the sets of other parties are
-    other = F.when(F.col("party") != F.col("pivot"), F.col("distance"))
+    rows = region.drop("party").join(measured, ["tag", "pivot"]).join(
+        roots.select(F.col("node").alias("tag"), F.col("root").alias("party")), "tag", "left").join(
+        roots.select(F.col("node").alias("pivot"), F.col("root").alias("home")), "pivot", "left")
+    rows = rows.withColumn("missing", F.coalesce("missing", "lacks")).withColumn("party", F.coalesce("party", "tag")).withColumn(
+        "seeks", F.col("party") != F.coalesce("home", "pivot"))
+    other = F.when(F.col("seeks"), F.col("distance"))
     spread = rows.groupBy("shingle").agg(
-        F.min(other).alias("from"), F.max(other).alias("to"), F.min("party").alias("least"), F.max("party").alias("most"))
+        F.min(other).alias("from"), F.max(other).alias("to"),
+        F.min("party").alias("least"), F.max("party").alias("most")).where("least != most")
     slack = REACH + 1e-9
-    rows = rows.join(spread.where("least != most"), "shingle")
-    inside = (F.col("party") != F.col("pivot")) | (
-        (F.col("distance") >= F.col("from") - slack) & (F.col("distance") <= F.col("to") + slack))
-    return rows.where(inside).select("shingle", "tag", "own", "party", (F.col("party") != F.col("pivot")).alias("seeks"))
+    return _with_room(rows.join(spread, "shingle").where(F.col("seeks") | F.col("distance").between(
+        F.col("from") - slack, F.col("to") + slack)).select("shingle", "tag", "own", "room", "missing", "party", "seeks"))
 
 
 def link_sets(sets: DataFrame) -> DataFrame:
-    """Links (a, b) between tags that connect all sets that the threshold connects."""
+    """Components (``node``, ``root``) of the tags that have links."""
     region = regions(sets).withColumns({"party": F.col("tag"), "seeks": F.lit(True)})
-    links = None
+    roots = sets.select(F.col("tag").alias("node"), F.col("tag").alias("root")).limit(0)
     for _ in range(PIVOT_ROUNDS):
         region = stored(region, "regions")
         if region.isEmpty():
-            return links if links is not None else region.select(F.col("tag").alias("a"), F.col("tag").alias("b"))
+            return roots
         # the set with the fewest shingles of its own is most likely the common original
         pivots = region.where("seeks").groupBy("shingle").agg(
-            F.min_by("tag", F.struct("own", "tag")).alias("pivot"),
-            F.min_by("party", F.struct("own", "tag")).alias("pivot_party"))
+            F.min_by("tag", F.struct("own", "tag")).alias("pivot"))
         region = region.join(pivots, "shingle").where("tag != pivot")
         measured = stored(distances(region.select("tag", "pivot").distinct(), sets), "distances")
-        found = measured.where("linked").select(F.col("tag").alias("a"), F.col("pivot").alias("b"))
-        links = found if links is None else links.union(found)
-        region = _next_regions(region, measured)
+        roots = _join_roots(roots, measured)
+        region = _next_regions(region, measured, roots)
     region = stored(region, "regions")
-    other = region.select("shingle", F.col("tag").alias("pivot"), F.col("party").alias("other_party"))
-    pairs = region.where("seeks").join(other, "shingle").where("party != other_party").select(
+    other = region.select("shingle", F.col("tag").alias("pivot"), F.col("party").alias("other_party"),
+                          F.col("room").alias("other_room"), F.col("missing").alias("other_missing"))
+    pairs = region.where("seeks").join(other, "shingle").where(
+        (F.col("party") != F.col("other_party")) & (F.col("room") + F.col("other_room") >= (
+            100 + SIMILAR_PERCENT) * F.abs(F.col("missing") - F.col("other_missing")))).select(
         F.least("tag", "pivot").alias("tag"), F.greatest("tag", "pivot").alias("pivot")).distinct()
-    found = distances(pairs, sets).where("linked")
-    return links.union(found.select(F.col("tag").alias("a"), F.col("pivot").alias("b")))
+    return _join_roots(roots, distances(stored(pairs, "pairs"), sets))
+
+
+def _join_roots(roots: DataFrame, measured: DataFrame) -> DataFrame:
+    """Components after new links; those so far take part as links to their roots."""
+    found = measured.where("linked").select(F.col("tag").alias("a"), F.col("pivot").alias("b"))
+    return stored(components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(found)), "roots")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -203,7 +223,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     sizes = stored(texts.mapInArrow(shingle_sets(0.0), SETS).drop("shingles"), "set-sizes")
-    roots = stored(components(link_sets(candidate_sets(texts, sizes))), "roots")
+    roots = link_sets(candidate_sets(texts, sizes))
     filled = sizes.where("n > 0")
     groups = filled.groupBy("tag").agg(F.min("doc_id").alias("least")).join(
         roots, F.col("tag") == F.col("node"), "left").withColumn("root", F.coalesce("root", "tag"))

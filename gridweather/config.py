@@ -24,7 +24,7 @@ def snapshot_run_ts(as_of: dt.date = SNAPSHOT_AS_OF) -> dt.datetime:
 
 
 # Audit labels written to ``_source`` by the bronze loads.
-WEATHER_SOURCE_LABEL = "delta_share_rearc"
+WEATHER_SOURCE_LABEL = "station_observations"
 DEMAND_SOURCE_LABEL = "eia_api"
 
 # Weather rules, in tenths of a degree Celsius; bounds are inclusive.
@@ -97,6 +97,3 @@ CONDITION_BANDS = (
     (">", 90, "Extreme Heat"),
 )
 CONDITION_DEFAULT = "Moderate"
-
-# Upper bound on the number of region boxes read into a column expression.
-MAX_REGION_BOXES = 1000

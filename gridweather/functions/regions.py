@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridweather.config import MAX_REGION_BOXES
 
 OTHER = "OTHER"
 
@@ -26,7 +25,7 @@ class RegionBoxes:
     """The region boxes as a column expression.
 
     The box table is a small dimension (one row per grid region).  It is
-    read once, behind a hard size check, and compiled into a ``CASE WHEN``
+    read once and compiled into a ``CASE WHEN``
     chain ordered by priority, so assignment runs inside whole-stage
     codegen with no join and no shuffle.
     """
@@ -37,14 +36,9 @@ class RegionBoxes:
         self.boxes = sorted(boxes, key=lambda b: b.priority)
 
     @classmethod
-    def from_df(cls, df: DataFrame, limit: int = MAX_REGION_BOXES) -> "RegionBoxes":
-        rows = (
-            df.select("priority", "region_code", "lat_min", "lat_max", "lon_min", "lon_max")
-            .limit(limit + 1)
-            .collect()
-        )
-        if len(rows) > limit:
-            raise ValueError(f"region box table has more than {limit} rows")
+    def from_df(cls, df: DataFrame) -> "RegionBoxes":
+        rows = df.select(
+            "priority", "region_code", "lat_min", "lat_max", "lon_min", "lon_max").collect()
         return cls([Box(*r) for r in rows])
 
     def region(self, lat: Column, lon: Column) -> Column:

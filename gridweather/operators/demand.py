@@ -110,15 +110,26 @@ def monthly_demand(silver: DataFrame, run_ts: dt.datetime) -> DataFrame:
     )
 
 
+# Demand values from here on do not fit the exact decimals of a mean.
+LARGEST_EXACT = 1e15
+
+
 def ingest_summary(bronze: DataFrame) -> DataFrame:
-    """Per region name, before cleaning: records, date range, mean demand."""
+    """Per region name, before cleaning: records, date range, mean demand.
+
+    The mean is exact unless a value is too large for exact decimals; then the
+    region's mean is that of doubles.
+    """
+    value = F.col("demand_mwh")
+    fits = F.abs(value) < LARGEST_EXACT
     return (
         bronze.groupBy("region_name")
         .agg(
             F.count(F.lit(1)).alias("record_count"),
             F.min("date").alias("earliest_date"),
             F.max("date").alias("latest_date"),
-            exact_mean(as_fine(F.col("demand_mwh")), 0).alias("avg_demand_mwh"),
+            F.when(F.every(fits), exact_mean(F.when(fits, as_fine(value)), 0))
+            .otherwise(F.round(F.avg(value), 0)).alias("avg_demand_mwh"),
         )
         .orderBy(F.col("region_name").asc_nulls_first())
     )
@@ -142,7 +153,8 @@ def weekday_profile(silver: DataFrame) -> DataFrame:
         .groupBy("region_code", F.dayofweek("date").alias("day_of_week"))
         .agg(
             F.count(F.lit(1)).alias("days"),
-            exact_mean(as_fine(F.col("demand_mwh")), 0).alias("avg_demand_mwh"),
+            F.when(F.every(fits), exact_mean(F.when(fits, as_fine(value)), 0))
+            .otherwise(F.round(F.avg(value), 0)).alias("avg_demand_mwh"),
         )
     )
 

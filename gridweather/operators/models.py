@@ -120,5 +120,6 @@ def degree_day_base_search(silver: DataFrame, demand: DataFrame, boxes: RegionBo
     return ranked.select(
         "region",
         F.when(has_fit, F.col("base")).alias("best_base"),
-        "r2", "intercept", "hdd_coef", "cdd_coef", "rows",
+        "r2", *[F.when(has_fit, F.col(c)).alias(c) for c in ("intercept", "hdd_coef", "cdd_coef")],
+        "rows",
     )

@@ -301,7 +301,7 @@ FROM regional GROUP BY ALL"""
 STATION_REGION_ASSIGNMENT_SQL = f"WITH {POINT_REGION_CTE} SELECT * FROM point_region"
 
 WEATHER_BRONZE_LOAD_SQL = f"""SELECT *, {RUN_TS} AS _ingested_at,
-  'delta_share_rearc' AS _source FROM observations"""
+  'station_observations' AS _source FROM observations"""
 
 WEATHER_SILVER_CLEAN_SQL = f"""WITH {SILVER_WEATHER_CTE}
 SELECT * EXCLUDE (t_max, t_min, t_prcp, t_snow) FROM silver"""

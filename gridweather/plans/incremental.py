@@ -14,12 +14,10 @@ A batch of new observations is merged in three steps:
    from *all* silver rows of those keys.  The touched keys are semi-joined
    to silver on the year partition column, which lets dynamic partition
    pruning skip every untouched year;
-3. the recomputed rows replace the touched partitions of the gold table by
-   dynamic partition overwrite.  Rows of the same partitions whose keys were
-   not touched are carried over unchanged, ``_created_at`` included.
-
-The merged result is checkpointed to the shared checkpoint folder before
-the overwrite, so the write never reads the files it replaces.
+3. the touched years of the gold table are written as a new version, and count
+   once they are complete.  Rows of those years whose keys were not touched are
+   carried over unchanged, ``_created_at`` included.  A merge that is stopped
+   leaves the table as it was, and can be run again.
 """
 
 from __future__ import annotations
@@ -30,29 +28,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from gridweather import config
 from gridweather.functions.regions import RegionBoxes
 from gridweather.operators import regional, weather
-from gridweather.sources.tables import shared_dir
+from gridweather.sources.versions import read_latest, write_version
 
 _BATCH = "_batch_id"
 _YEAR = "_year"
 
 
-def _ensure_checkpoint_dir(spark: SparkSession) -> None:
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(shared_dir(spark), "rdd-checkpoints"))
-
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def new_batch_id() -> int:
     """A fresh batch id for a merge that is not replayed from a stream."""
     return uuid.uuid4().int >> 65
@@ -70,7 +55,7 @@ def append_silver(spark: SparkSession, silver_path: str, batch: DataFrame, batch
                               _BATCH: F.lit(batch_id).cast("long")})
     # files sorted by day keep Parquet row-group statistics on ``date``
     # tight, so the range filter of a merge skips most of a year
-    rows = rows.sortWithinPartitions(_YEAR, _BATCH, "date")
+    rows = rows.hint("rebalance", _YEAR).sortWithinPartitions(_YEAR, _BATCH, "date")
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(_YEAR, _BATCH).parquet(silver_path))
 
@@ -105,26 +90,22 @@ def _day_range(days: DataFrame, first: str, last: str) -> tuple[dt.date, dt.date
 
 
 def _merge_partitions(spark: SparkSession, gold_path: str, recomputed: DataFrame,
-                      key: list[str], partition_by: list[str]) -> None:
+                      key: list[str], partition_by: str) -> None:
     """Replace the touched partitions of ``gold_path`` with ``recomputed`` rows.
 
     Rows already stored in those partitions whose key was not recomputed
     are kept as they are.
     """
-    existing = _read_or_none(spark, gold_path)
+    existing = read_latest(spark, gold_path, partition_by)
     merged = recomputed
     if existing is not None:
-        parts = recomputed.select(*partition_by).distinct()
+        parts = recomputed.select(partition_by).distinct()
         carried = (
             existing.join(parts, partition_by, "left_semi")
             .join(recomputed.select(*key), key, "left_anti")
         )
         merged = recomputed.unionByName(carried.select(*recomputed.columns))
-        # the merge reads the partitions it replaces: cut the lineage first
-        _ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(gold_path))
+    write_version(merged, gold_path, partition_by)
 
 
 def merge_regional_daily(spark: SparkSession, silver_path: str, gold_path: str,
@@ -139,7 +120,7 @@ def merge_regional_daily(spark: SparkSession, silver_path: str, gold_path: str,
     rows = regional.regional_rows(silver, boxes).join(touched, ["date", "energy_region"], "left_semi")
     recomputed = regional.combine_partials(regional.station_day_partials(rows), run_ts)
     recomputed = recomputed.withColumn(_YEAR, F.year("date"))
-    _merge_partitions(spark, gold_path, recomputed, ["date", "energy_region"], [_YEAR])
+    _merge_partitions(spark, gold_path, recomputed, ["date", "energy_region"], _YEAR)
 
 
 def merge_monthly_weather(spark: SparkSession, silver_path: str, gold_path: str,
@@ -158,7 +139,7 @@ def merge_monthly_weather(spark: SparkSession, silver_path: str, gold_path: str,
         touched.withColumnsRenamed({"year": "_y", "month": "_m"}),
         ["station", "_y", "_m"], "left_semi").drop("_y", "_m")
     recomputed = weather.monthly_weather(silver, run_ts)
-    _merge_partitions(spark, gold_path, recomputed, ["station", "year", "month"], ["year"])
+    _merge_partitions(spark, gold_path, recomputed, ["station", "year", "month"], "year")
 
 
 def merge_regional_batch(spark: SparkSession, root: str, observations: DataFrame,
@@ -202,7 +183,7 @@ def regional_daily_incremental(spark: SparkSession, existing: DataFrame, new: Da
     """
     for batch in (existing, new):
         merge_regional_batch(spark, root, batch, boxes, new_batch_id(), run_ts)
-    return spark.read.parquet(os.path.join(root, "regional_daily")).select(
+    return read_latest(spark, os.path.join(root, "regional_daily"), _YEAR).select(
         *regional.REGIONAL_COLUMNS)
 
 
@@ -211,21 +192,19 @@ def monthly_weather_incremental(spark: SparkSession, existing: DataFrame, new: D
     """Build the monthly station table from ``existing``, then merge ``new``."""
     for batch in (existing, new):
         merge_monthly_batch(spark, root, batch, new_batch_id(), run_ts)
-    return spark.read.parquet(os.path.join(root, "monthly_weather"))
+    return read_latest(spark, os.path.join(root, "monthly_weather"), "year")
+
+
 def merge_demand_load(spark: SparkSession, table_path: str, records: DataFrame) -> DataFrame:
     """Merge one load of landed demand records into the keyed bronze table.
 
     The table holds one row per (date, region_code): the latest fetch, ties
     to the largest demand.  Keeping the maximum is idempotent and order
     free, so replaying a load after a stop, splitting records into loads
-    differently or merging them out of order gives the same table.  The
-    merged result is checkpointed before it replaces the table.
+    differently or merging them out of order gives the same table.
     """
     from gridweather.operators import demand
 
-    existing = _read_or_none(spark, table_path)
-    merged = demand.bronze_upsert(records, existing)
-    _ensure_checkpoint_dir(spark)
-    merged = merged.checkpoint()
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    existing = read_latest(spark, table_path)
+    write_version(demand.bronze_upsert(records, existing), table_path)
+    return read_latest(spark, table_path)

@@ -8,6 +8,7 @@ snapshot day (:data:`gridweather.config.SNAPSHOT_AS_OF`).
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,19 @@ from gridweather import config
 from gridweather.functions.dates import parse_period as parse_period_column
 from gridweather.operators import analyses, demand, models, regional, weather
 from gridweather.plans.flows import Flow
+from gridweather.sources.versions import read_latest
 from gridweather.sources import pages
 from gridweather.sources.tables import new_run_dir
 
 
 def _flow(spark: SparkSession, base_dir: str, profile=config.COMBINED) -> Flow:
-    return Flow(spark, base_dir, profile=profile)
+    return Flow(spark, base_dir, as_of=run_day(spark), profile=profile)
+
+
+def run_day(spark: SparkSession) -> dt.date:
+    """Day that dated rules count as today: setting ``gridweather.as_of``, or the snapshot's."""
+    day = spark.conf.get("gridweather.as_of", None)
+    return dt.date.fromisoformat(day) if day else config.SNAPSHOT_AS_OF
 
 
 # --- bronze, silver and rule reports ----------------------------------------
@@ -299,13 +307,13 @@ def demand_pages_bronze_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def combined_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refresh all bronze, silver and gold tables; one row per built table."""
     from gridweather.plans import refresh
-    return refresh.combined_refresh(spark, base_dir)
+    return refresh.combined_refresh(spark, base_dir, run_day(spark))
 
 
 def weather_only_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refresh the four weather-only tables; one row per built table."""
     from gridweather.plans import refresh
-    return refresh.weather_only_refresh(spark, base_dir)
+    return refresh.weather_only_refresh(spark, base_dir, run_day(spark))
 
 
 # --- streaming and incremental maintenance ----------------------------------------------
@@ -358,7 +366,7 @@ def monthly_weather_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "monthly_weather_stream")
     _run_stream(streams.monthly_weather_stream(
         spark, _stream_source(base_dir, "observations"), run, os.path.join(run, "checkpoint")))
-    return spark.read.parquet(os.path.join(run, "monthly_weather")).select(*MONTHLY_COLUMNS)
+    return read_latest(spark, os.path.join(run, "monthly_weather"), "year").select(*MONTHLY_COLUMNS)
 
 
 def regional_daily_weather_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -369,5 +377,5 @@ def regional_daily_weather_stream(spark: SparkSession, base_dir: str) -> DataFra
     _run_stream(streams.regional_daily_weather_stream(
         spark, _stream_source(base_dir, "observations"), f.boxes(), run,
         os.path.join(run, "checkpoint")))
-    return spark.read.parquet(os.path.join(run, "regional_daily")).select(
+    return read_latest(spark, os.path.join(run, "regional_daily"), "_year").select(
         *regional.REGIONAL_COLUMNS)

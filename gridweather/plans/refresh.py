@@ -180,7 +180,7 @@ def demand_pages_refresh(spark: SparkSession, base_dir: str,
 
     Publishes the bronze demand table (records of the used pages, type D),
     the per-request completeness table and the skipped-page counts, and logs
-    every request whose records fall short of the announced total.  Returns
+    how many requests fell short of the announced total.  Returns
     one row per built table.
     """
     from gridweather.sources import pages
@@ -193,10 +193,8 @@ def demand_pages_refresh(spark: SparkSession, base_dir: str,
     completeness = pub.publish(PAGE_COMPLETENESS, pages.page_completeness(stored))
     pub.publish(PAGE_SKIPS, pages.skipped_page_counts(stored))
     short = completeness.filter(~completeness["complete"])
-    for r in short.limit(1000).collect():
-        log.warning("short read: %s %s %s..%s received %s of %s", r["request_region"],
-                    r["request_type"], r["request_start"], r["request_end"], r["received"],
-                    r["expected_total"])
+    log.warning("%d requests fell short; %s lists them", short.count(),
+                wh.table(PAGE_COMPLETENESS.layer, PAGE_COMPLETENESS.table))
     pub.publish(BRONZE_DEMAND_FROM_PAGES,
                 demand.bronze_demand(pages.unpack_pages(stored), flow.run_ts))
     return pub.result()

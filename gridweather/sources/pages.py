@@ -1,8 +1,9 @@
 """Stored demand API pages: unpacking, short-read checks.
 
 A page is one stored HTTP answer.  Bodies are parsed with ``from_json``
-against a declared envelope; records are read as string maps so that JSON
-numbers keep their text and extra keys are simply ignored.  Corrupt bodies
+against a declared envelope that keeps each record as its JSON text.  Records are
+then read as string maps, so that JSON numbers keep their text and extra keys are
+simply ignored, and one odd record does not cost the others of its page.  Corrupt bodies
 are detected through the parser's corrupt-record column, not by sampling.
 """
 
@@ -20,7 +21,7 @@ _CORRUPT = "_corrupt"
 ENVELOPE_SCHEMA = T.StructType([
     T.StructField("response", T.StructType([
         T.StructField("total", T.StringType()),
-        T.StructField("data", T.ArrayType(T.MapType(T.StringType(), T.StringType()))),
+        T.StructField("data", T.ArrayType(T.StringType())),
     ])),
     T.StructField(_CORRUPT, T.StringType()),
 ])
@@ -37,12 +38,12 @@ RECORD_FIELDS = [
 ]
 
 
-# A bare JSON number under one of the record keys.  Quoting it before parsing
+# A valid bare JSON number under one of the record keys; others stay and fail to parse.  Quoting it before parsing
 # keeps the number's own text ("480000.50" stays "480000.50"); the JSON
 # reader would otherwise re-render it from a double.
 _NUMBER_FIELD = (
     r'("(?:period|respondent|respondent-name|type|type-name|value|value-units)"\s*:\s*)'
-    r"(-?[0-9][0-9.eE+-]*)"
+    r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])"
 )
 
 
@@ -97,16 +98,16 @@ def page_status(pages: DataFrame) -> DataFrame:
 def unpack_pages(pages: DataFrame) -> DataFrame:
     """One row per record of the used pages, with the seven record fields.
 
-    The used page ids are semi-joined back to the pages; the id list is a
+    An element that is no JSON object gives a row without fields.  The used page
+    ids are semi-joined back to the pages; the id list is a
     single long per page, so the adaptive planner can broadcast it.
     """
     used_ids = page_status(pages).filter(F.col("used")).select("page_id")
-    used = parse_pages(pages).filter(F.col("skip_reason").isNull()).join(
-        used_ids, "page_id", "left_semi"
-    )
+    used = parse_pages(pages.join(used_ids, "page_id", "left_semi"))
     exploded = used.select(
-        "page_id", F.posexplode(F.col("_env.response.data")).alias("record_index", "_rec")
+        "page_id", F.posexplode(F.col("_env.response.data")).alias("record_index", "_text")
     )
+    exploded = exploded.withColumn("_rec", F.from_json("_text", "map<string,string>"))
     return exploded.select(
         "page_id",
         F.col("record_index").cast("int").alias("record_index"),

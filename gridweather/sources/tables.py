@@ -1,10 +1,11 @@
 """Table sinks: layered schemas, replace-on-success writes, table metadata.
 
-Tables are Parquet tables in the session catalog, one database per layer
+Tables are catalog views over Parquet folders, one database per layer
 (``<prefix>_bronze``, ``<prefix>_silver``, ``<prefix>_gold``) under a shared
-warehouse directory.  A write first lands the full result in a staging
-table and only then swaps it in, so a failed or interrupted run leaves the
-previous table in place and a rerun converges to the same tables.
+warehouse directory.  Every write lands the full result in a folder of its own
+and only then points the view to it.  So a run stopped at any moment leaves the
+previous table readable, and never stands in the way of the next run.  Folders of
+earlier runs stay until whoever keeps the storage removes them.
 """
 
 from __future__ import annotations
@@ -22,14 +23,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs that need scratch space (stream checkpoints, lineage cuts) derive
-    it from this folder, which every executor can reach.  When it is not
-    set, a folder inside the catalog's warehouse directory is used.
+    it from this folder, which every executor can reach.  Only a local session
+    may leave it unset; it then uses its warehouse directory.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        # the catalog's warehouse is the other location every executor shares
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_gridweather_scratch")
     return str(path)
 
@@ -84,24 +86,20 @@ class Warehouse:
         if sort_by:
             df = df.sortWithinPartitions(*sort_by)
         target = self.table(layer, name)
-        if mode in ("error", "errorifexists"):
-            df.write.format("parquet").mode("errorifexists").saveAsTable(target)
-            return self.read(layer, name)
-        if mode != "overwrite":
+        if mode == "error" and self.spark.catalog.tableExists(target):
+            raise ValueError(f"table {target} exists")
+        if mode not in ("error", "overwrite"):
             raise ValueError(f"unsupported write mode {mode!r}")
-        staging = self.table(layer, f"{name}__staging")
-        self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
-        df.write.format("parquet").mode("overwrite").saveAsTable(staging)
-        self.spark.sql(f"DROP TABLE IF EXISTS {target}")
-        self.spark.sql(f"ALTER TABLE {staging} RENAME TO {target}")
+        path = os.path.join(self.root, f"{self.database(layer)}.db", f"{name}-{uuid.uuid4().hex}")
+        df.write.parquet(path)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {target} AS SELECT * FROM parquet.`{path}`")
         return self.read(layer, name)
 
     def describe(self, layer: str, name: str, comment: str | None = None) -> None:
         """Set the table comment and its ``quality`` property (the layer)."""
         target = self.table(layer, name)
-        if comment:
-            self.spark.sql(f"COMMENT ON TABLE {target} IS {_sql_string(comment)}")
-        self.spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ('quality' = '{layer}')")
+        said = f", 'comment' = {_sql_string(comment)}" if comment else ""
+        self.spark.sql(f"ALTER VIEW {target} SET TBLPROPERTIES ('quality' = '{layer}'{said})")
 
     def materialize(self, df: DataFrame, layer: str, name: str,
                     comment: str | None = None,

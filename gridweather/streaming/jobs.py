@@ -50,8 +50,9 @@ def weather_bronze_stream(spark: SparkSession, source: str, target: str, checkpo
                           source_label: str = config.WEATHER_SOURCE_LABEL,
                           available_now: bool = True,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Land raw observations into bronze as they arrive."""
-    rows = read_stream(spark, source, OBSERVATIONS_SCHEMA, max_files_per_trigger)
+    """Land raw observations into bronze as they arrive, with every column the source has."""
+    schema = spark.read.parquet(source).schema
+    rows = read_stream(spark, source, schema, max_files_per_trigger)
     out = rows.withColumns({"_ingested_at": F.current_timestamp(), "_source": F.lit(source_label)})
     return _sink(out, target, checkpoint, available_now)
 

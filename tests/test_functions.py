@@ -65,11 +65,6 @@ def test_region_boxes_first_match_wins(spark, lat, lon, region):
     assert df.select(boxes.region(F.col("lat"), F.col("lon"))).first()[0] == region
 
 
-def test_region_boxes_size_is_checked(spark):
-    with pytest.raises(ValueError):
-        RegionBoxes.from_df(boxes_df(spark), limit=5)
-
-
 @pytest.mark.parametrize("temp,label", [
     (31.9, "Extreme Cold"), (32.0, "Cold"), (50.0, "Moderate"), (75.0, "Moderate"),
     (75.1, "Hot"), (90.0, "Hot"), (90.1, "Extreme Heat"), (None, "Moderate"),

@@ -5,6 +5,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from gridweather import config
+from gridweather.sources.versions import read_latest
 from gridweather.functions.regions import RegionBoxes
 from gridweather.operators import regional, weather
 from gridweather.plans import incremental
@@ -58,7 +59,7 @@ def test_untouched_region_days_keep_their_timestamp(spark):
     incremental.append_silver(spark, os.path.join(root, "silver"), clean, 12345)
     incremental.merge_regional_daily(spark, os.path.join(root, "silver"),
                                      os.path.join(root, "regional_daily"), clean, boxes, RUN)
-    gold = spark.read.parquet(os.path.join(root, "regional_daily"))
+    gold = read_latest(spark, os.path.join(root, "regional_daily"), "_year")
     stamps = {r["date"]: r["_created_at"].replace(tzinfo=None) for r in gold.collect()}
     assert stamps[dt.date(2023, 1, 1)] == RUN.replace(tzinfo=None)
     assert stamps[dt.date(2023, 1, 21)] == first_run.replace(tzinfo=None)
@@ -123,7 +124,7 @@ def test_regional_stream_equals_batch_after_restart(spark):
     _land(spark, late_first[25:], os.path.join(src, "b"), 2)
     streams.regional_daily_weather_stream(spark, os.path.join(src, "*", "*"), boxes, root, cp,
                                           max_files_per_trigger=1).awaitTermination()
-    got = spark.read.parquet(os.path.join(root, "regional_daily")).select(
+    got = read_latest(spark, os.path.join(root, "regional_daily"), "_year").select(
         *regional.REGIONAL_COLUMNS).drop("_created_at")
     assert not diff_rows(got.collect(), batch_regional(spark, rows).drop("_created_at").collect())
 
@@ -160,6 +161,6 @@ def test_retrying_a_batch_with_its_id_counts_it_once(spark):
     incremental.merge_regional_batch(spark, root, obs_df(spark, rows[:20]), boxes, 1)
     incremental.merge_regional_batch(spark, root, obs_df(spark, rows[20:]), boxes, 2)
     incremental.merge_regional_batch(spark, root, obs_df(spark, rows[20:]), boxes, 2)  # retry
-    got = spark.read.parquet(os.path.join(root, "regional_daily")).select(
+    got = read_latest(spark, os.path.join(root, "regional_daily"), "_year").select(
         *regional.REGIONAL_COLUMNS).drop("_created_at")
     assert not diff_rows(got.collect(), batch_regional(spark, rows).drop("_created_at").collect())

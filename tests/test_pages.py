@@ -69,3 +69,11 @@ def test_raw_records_keep_every_field_with_inferred_types(spark):
     rows = out.collect()
     assert [r["type"] for r in rows] == ["D", "DF"]   # no type filter
     assert rows[0]["extra"] == 1 and rows[1]["timezone"] == "Local"
+
+
+def test_odd_elements_cost_only_themselves(spark):
+    odd = json.dumps({"response": {"total": 3, "data": [record(), "x", record(value=1.50)]}})
+    out = pages.unpack_pages(pages_df(spark, [
+        page(1, odd.replace("1.5", "1.50")), page(2, odd.replace("1.5", "01"), region="ERCO")]))
+    got = {r["record_index"]: (r["period"], r["value"]) for r in out.collect()}
+    assert got == {0: ("2023-01-02", "480000"), 1: (None, None), 2: ("2023-01-02", "1.50")}

@@ -3,6 +3,7 @@
 Documents of one source, or copies of one text, teach little when they share a
 sequence.  Each document goes to the fullest sequence that has room and holds
 neither its source nor its duplicate cluster; if there is none, a new one opens.
+A source with more documents than there are sequences counts as several.
 """
 
 from __future__ import annotations

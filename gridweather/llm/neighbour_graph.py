@@ -137,9 +137,9 @@ def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, starts: DataF
     Each round opens every vector in a query's beam that is not open yet and takes in its
     neighbours.  Returns the beam: ``query``, ``other`` and the exact ``distance`` (double).
     """
-    both_ways = graph.select("node", "other").union(
+    both_ways = stored(graph.select("node", "other").union(
         _nearest(graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "distance"), NAMED_BY)
-        .select("node", "other")).distinct()
+        .select("node", "other")).distinct(), "ways")
     others = nodes.select(F.col("node").alias("other"), "vector")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,15 +156,13 @@ def search(graph: DataFrame, nodes: DataFrame, queries: DataFrame, starts: DataF
     best = Window.partitionBy("query").orderBy("distance", "other")
     seen = stored(measured(starts.distinct()).withColumn("opened", F.lit(False)), "beam")
     for _ in range(SEARCH_ROUNDS):
-        beam = seen.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= BEAM)
-        front = beam.where("not opened").select("query", F.col("other").alias("node"))
+        ranked = seen.withColumn("in_beam", F.row_number().over(best) <= BEAM)
+        front = ranked.where("in_beam and not opened").select("query", F.col("other").alias("node"))
         new = front.join(both_ways, "node").select("query", "other").distinct().join(
             seen.select("query", "other"), ["query", "other"], "left_anti")
-        inside = beam.select("query", "other", "distance", F.lit(True).alias("opened"))
         # vectors outside the beam stay known, so they are not measured again
-        outside = seen.join(beam.select("query", "other"), ["query", "other"], "left_anti")
-        seen = stored(inside.unionByName(outside).unionByName(
-            measured(new).withColumn("opened", F.lit(False))), "beam")
+        known = ranked.select("query", "other", "distance", (F.col("opened") | F.col("in_beam")).alias("opened"))
+        seen = stored(known.unionByName(measured(new).withColumn("opened", F.lit(False))), "beam")
     return seen.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= BEAM).select(
         "query", "other", "distance")
 

@@ -251,6 +251,11 @@ def bronze_upsert(records: DataFrame, existing: DataFrame | None = None) -> Data
     return latest_per_key(rows)
 
 
+def latest_clean_demand(records: DataFrame, as_of: dt.date = config.SNAPSHOT_AS_OF) -> DataFrame:
+    """Plausible demand, once per (date, region_code): the value fetched last."""
+    return latest_per_key(quality.apply_expectations(upsert_rows(records), quality.demand_rules(as_of)))
+
+
 def revision_history(records: DataFrame) -> DataFrame:
     """How re-fetched demand values changed per (date, region_code)."""
     rows = upsert_rows(records).filter(F.col("demand_mwh").isNotNull())

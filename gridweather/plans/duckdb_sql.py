@@ -601,6 +601,92 @@ COMBINED_REFRESH_SQL = f"""WITH {WED_CTE} {_WEATHER_COUNTS}
   UNION ALL SELECT 'regional_daily_weather', 'gold', count(*) FROM regional
   UNION ALL SELECT 'weather_energy_daily', 'gold', count(*) FROM wed"""
 
+STATION_CLIMATE_ANOMALIES_SQL = f"""WITH monthly AS ({MONTHLY_WEATHER_SUMMARY_SQL}),
+whole AS (
+  SELECT *, CAST(round(avg_temp_c * 100) AS HUGEINT) AS t,
+    CAST(round(total_precipitation_mm * 100) AS HUGEINT) AS p FROM monthly),
+normals AS (
+  SELECT station, month, sum(t) AS st, count(t) AS nt, sum(p) AS sp, count(p) AS np
+  FROM whole WHERE year BETWEEN 1991 AND 2020 GROUP BY ALL)
+SELECT w.station, w.year, w.month, w.avg_temp_c, {_rq("st", "100 * nt", 1)} AS normal_temp_c,
+  {_rq("(t * nt - st)", "100 * nt", 1)} AS temp_anomaly_c, w.total_precipitation_mm,
+  {_rq("sp", "100 * np", 1)} AS normal_precipitation_mm,
+  {_rq("(p * np - sp)", "100 * np", 1)} AS precipitation_anomaly_mm,
+  coalesce(nt, 0) AS normal_years
+FROM whole w LEFT JOIN normals n ON w.station = n.station AND w.month = n.month"""
+
+WEATHER_ENERGY_MONTHLY_SQL = f"""WITH {REGIONAL_CTE}, {BRONZE_DEMAND_CTE},
+latest AS (
+  SELECT DISTINCT ON (date, region_code) date, region_code, demand_mwh FROM bronze_demand
+  WHERE demand_mwh > 0 AND demand_mwh < 1000000 AND date IS NOT NULL
+  ORDER BY date, region_code, fetched_at DESC NULLS LAST, demand_mwh DESC),
+used AS (
+  SELECT region_code, year(date) AS y, month(date) AS m, count(*) AS demand_days,
+    sum(demand_mwh) AS total, avg(demand_mwh) AS mean, max(demand_mwh) AS peak
+  FROM latest GROUP BY ALL),
+felt AS (
+  SELECT energy_region, year(date) AS y, month(date) AS m, count(*) AS weather_days,
+    avg(avg_temp_c) AS avg_temp_c, min(min_temp_c) AS min_temp_c, max(max_temp_c) AS max_temp_c,
+    sum(avg_precipitation_mm) AS total_precipitation_mm, sum(heating_degree_days) AS total_hdd,
+    sum(cooling_degree_days) AS total_cdd
+  FROM regional WHERE station_count >= 5 GROUP BY ALL)
+SELECT energy_region AS region, CAST(felt.y AS INTEGER) AS year, CAST(felt.m AS INTEGER) AS month,
+  CAST(make_date(felt.y, felt.m, 1) AS TIMESTAMPTZ) AS month_date, weather_days, avg_temp_c,
+  min_temp_c, max_temp_c, total_precipitation_mm, total_hdd, total_cdd, demand_days,
+  total AS total_demand_mwh, mean AS avg_daily_demand_mwh, peak AS peak_demand_mwh,
+  {RUN_TS} AS _created_at
+FROM felt JOIN used ON energy_region = region_code AND felt.y = used.y AND felt.m = used.m"""
+
+# Two-variable least squares by Cramer's rule on the moments of each region.
+WEATHER_NORMALIZED_DEMAND_SQL = f"""WITH {WED_CTE},
+moments AS (
+  SELECT region, count(*) AS n, var_pop(heating_degree_days) AS hh, var_pop(cooling_degree_days) AS cc,
+    covar_pop(heating_degree_days, cooling_degree_days) AS hc,
+    covar_pop(heating_degree_days, demand_mwh) AS hd, covar_pop(cooling_degree_days, demand_mwh) AS cd
+  FROM wed WHERE date >= DATE '2023-01-01' GROUP BY region),
+fits AS (
+  SELECT region, (hd * cc - cd * hc) / (hh * cc - hc * hc) AS h, (cd * hh - hd * hc) / (hh * cc - hc * hc) AS c
+  FROM moments WHERE n >= 3 AND hh > 0 AND cc > 0 AND hh * cc - hc * hc > 1e-9 * hh * cc),
+normals AS (
+  SELECT energy_region, month(date) AS m, avg(heating_degree_days) AS normal_hdd,
+    avg(cooling_degree_days) AS normal_cdd
+  FROM regional WHERE station_count >= 5 GROUP BY ALL),
+months AS (
+  SELECT region, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+    count(*) AS days, avg(demand_mwh) AS avg_demand_mwh, avg(heating_degree_days) AS avg_hdd,
+    avg(cooling_degree_days) AS avg_cdd
+  FROM wed GROUP BY ALL),
+normalized AS (
+  SELECT months.*, normal_hdd, normal_cdd,
+    avg_demand_mwh - h * (avg_hdd - normal_hdd) - c * (avg_cdd - normal_cdd) AS normalized_demand_mwh
+  FROM months JOIN normals ON region = energy_region AND month = m LEFT JOIN fits USING (region))
+SELECT now.*, CASE WHEN ago.normalized_demand_mwh <> 0 THEN
+  100 * (now.normalized_demand_mwh / ago.normalized_demand_mwh - 1) END AS growth_pct
+FROM normalized now LEFT JOIN normalized ago
+  ON now.region = ago.region AND now.month = ago.month AND now.year = ago.year + 1"""
+
+# A day starts a spell when the day before is not in the same category.
+EXTREME_WEATHER_SPELLS_SQL = f"""WITH {REGIONAL_CTE}, {SILVER_DEMAND_CTE},
+felt AS (
+  SELECT energy_region AS region, date,
+    {_rq("CAST(round(avg_temp_c * 10) AS HUGEINT) * 18 + 3200", "100", 1)} AS f
+  FROM regional WHERE station_count >= 5),
+extreme AS (
+  SELECT *, CASE WHEN f < 20 THEN 'Extreme Cold' ELSE 'Extreme Heat' END AS category
+  FROM felt WHERE f < 20 OR f > 95),
+starts AS (
+  SELECT e.*, NOT EXISTS (SELECT 1 FROM extreme b WHERE b.region = e.region
+    AND b.category = e.category AND b.date = e.date - 1) AS first FROM extreme e),
+spells AS (
+  SELECT *, max(CASE WHEN first THEN date END) OVER (PARTITION BY region, category ORDER BY date) AS first_date
+  FROM starts)
+SELECT region, category AS weather_category, first_date, max(s.date) AS last_date,
+  count(DISTINCT s.date) AS days,
+  CASE WHEN category = 'Extreme Cold' THEN min(f) ELSE max(f) END AS extreme_temp_f,
+  avg(demand_mwh) AS avg_demand_mwh, max(demand_mwh) AS peak_demand_mwh
+FROM spells s LEFT JOIN silver_demand d ON s.region = d.region_code AND s.date = d.date
+GROUP BY region, category, first_date"""
+
 # Jobs whose result has an exact SQL statement, by job name.
 EQUIVALENT_SQL = {
     name[: -len("_SQL")].lower(): value

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gridweather import config
 from gridweather.functions.dates import parse_period as parse_period_column
-from gridweather.operators import analyses, demand, models, regional, weather
+from gridweather.operators import analyses, climate, demand, models, regional, weather
 from gridweather.plans.flows import Flow
 from gridweather.sources.versions import read_latest
 from gridweather.sources import pages
@@ -200,6 +200,34 @@ def degree_day_base_search(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.degree_day_base_search(f.silver_weather(), f.silver_demand(), f.boxes())
 
 
+# --- climate and long-term demand -------------------------------------------------
+
+def station_climate_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every station-month against the station's 1991-2020 normal."""
+    return climate.station_anomalies(monthly_weather_summary(spark, base_dir))
+
+
+def weather_energy_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly weather and demand per region; of re-fetched demand days the latest counts."""
+    f = _flow(spark, base_dir)
+    return climate.weather_energy_monthly(
+        f.regional_daily(), demand.latest_clean_demand(f.demand_records(), f.as_of), f.run_ts)
+
+
+def weather_normalized_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly demand with the effect of mild or harsh weather taken out."""
+    f = _flow(spark, base_dir)
+    daily = f.weather_energy_daily()
+    return climate.weather_normalized_demand(
+        daily, f.regional_daily(), models.degree_day_regression(daily))
+
+
+def extreme_weather_spells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cold spells and heat waves per region, with their length, severity and demand."""
+    f = _flow(spark, base_dir)
+    return climate.weather_spells(f.regional_daily(), f.silver_demand())
+
+
 # --- station and regional profiles ------------------------------------------------
 
 def station_degree_days(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ def test_job_matches_sql(spark, sf_mid, con, name):
     df = getattr(jobs, name)(spark, sf_mid)
     cur = con.execute(EQUIVALENT_SQL[name])
     assert df.columns == [d[0] for d in cur.description]
-    problems = diff_rows(df.collect(), cur.fetchall(), rel=1e-6 if "corr" in name else 1e-9)
+    problems = diff_rows(df.collect(), cur.fetchall(), rel=1e-6 if "corr" in name or "normalized" in name else 1e-9)
     assert not problems, "\n".join(problems)
 
 

@@ -24,10 +24,10 @@ from gridweather.sources.tables import new_run_dir
 
 
 def _flow(spark: SparkSession, base_dir: str, profile=config.COMBINED) -> Flow:
-    return Flow(spark, base_dir, as_of=run_day(spark), profile=profile)
+    return Flow(spark, base_dir, as_of=_run_day(spark), profile=profile)
 
 
-def run_day(spark: SparkSession) -> dt.date:
+def _run_day(spark: SparkSession) -> dt.date:
     """Day that dated rules count as today: setting ``gridweather.as_of``, or the snapshot's."""
     day = spark.conf.get("gridweather.as_of", None)
     return dt.date.fromisoformat(day) if day else config.SNAPSHOT_AS_OF
@@ -335,13 +335,13 @@ def demand_pages_bronze_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def combined_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refresh all bronze, silver and gold tables; one row per built table."""
     from gridweather.plans import refresh
-    return refresh.combined_refresh(spark, base_dir, run_day(spark))
+    return refresh.combined_refresh(spark, base_dir, _run_day(spark))
 
 
 def weather_only_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refresh the four weather-only tables; one row per built table."""
     from gridweather.plans import refresh
-    return refresh.weather_only_refresh(spark, base_dir, run_day(spark))
+    return refresh.weather_only_refresh(spark, base_dir, _run_day(spark))
 
 
 # --- streaming and incremental maintenance ----------------------------------------------

@@ -70,27 +70,25 @@ def degree_day_base_search(silver: DataFrame, demand: DataFrame, boxes: RegionBo
                            min_stations: int = config.MIN_STATIONS) -> DataFrame:
     """Per region: the degree-day base temperature whose fit explains demand best.
 
-    All bases are evaluated in one pass over silver: the station-day level
-    keeps one heating and one cooling partial sum per base, the region-day
-    level turns them into unrounded means, and the join to demand happens
-    once.  Only then are the (small) region-day rows expanded per base for
-    the moment aggregation.
+    Degree days depend on a report's midpoint temperature only, so reports are
+    counted per region-day and midpoint, and the sums of all bases come from those
+    counts.  Stations are counted apart, over their ids only.  The join to demand
+    happens once, and only its (small) rows are expanded per base.
     """
     rows = regional.regional_rows(silver, boxes, since)
-    tmax = to_tenths(F.col("temp_max_c"))
-    tmin = to_tenths(F.col("temp_min_c"))
-    mid2 = tmax + tmin
-    per_station = rows.groupBy("date", "energy_region", "station").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.sum(F.greatest(F.lit(20 * b) - mid2, F.lit(0))).alias(f"h{b}") for b in bases],
-        *[F.sum(F.greatest(mid2 - F.lit(20 * b), F.lit(0))).alias(f"c{b}") for b in bases],
-    )
-    per_day = per_station.groupBy("date", "energy_region").agg(
-        F.count(F.lit(1)).alias("station_count"),
+    day = ["date", "energy_region"]
+    mid2 = F.col("mid2")
+    midpoints = rows.groupBy(
+        *day, (to_tenths(F.col("temp_max_c")) + to_tenths(F.col("temp_min_c"))).alias("mid2")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    covered = rows.select(*day, "station").distinct().groupBy(*day).agg(
+        F.count(F.lit(1)).alias("station_count")
+    ).filter(F.col("station_count") >= F.lit(min_stations)).select(*day)
+    per_day = midpoints.groupBy(*day).agg(
         F.sum("n").alias("n"),
-        *[F.sum(f"h{b}").alias(f"h{b}") for b in bases],
-        *[F.sum(f"c{b}").alias(f"c{b}") for b in bases],
-    ).filter(F.col("station_count") >= F.lit(min_stations))
+        *[F.sum(F.col("n") * F.greatest(F.lit(20 * b) - mid2, F.lit(0))).alias(f"h{b}") for b in bases],
+        *[F.sum(F.col("n") * F.greatest(mid2 - F.lit(20 * b), F.lit(0))).alias(f"c{b}") for b in bases],
+    ).join(covered, day, "left_semi")
     d = demand.select(F.col("date").alias("_d_date"), F.col("region_code").alias("_d_region"),
                       "demand_mwh")
     joined = per_day.join(

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridweather import config
 from gridweather.functions.measures import as_fine, half_up, scaled_ratio, to_tenths
-from gridweather.functions.regions import OTHER, RegionBoxes
+from gridweather.functions.regions import OTHER, DatedRegionBoxes, RegionBoxes
 
 REGIONAL_COLUMNS = [
     "date", "energy_region", "station_count", "avg_temp_c", "min_temp_c", "max_temp_c",
@@ -208,3 +208,39 @@ def temperature_quantiles(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
         "energy_region", "month", "n",
         F.col("_q")[0].alias("p10"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p90"),
     )
+
+
+def station_region_changes(raw: DataFrame, boxes: DatedRegionBoxes) -> DataFrame:
+    """Stations seen in two or more regions, with their first and last day in each.
+
+    A station changes region by a move or by new bounds.  Regions outside all boxes count
+    as ``OTHER``; rows without a position do not count.
+    """
+    lat, lon = F.col("latitude"), F.col("longitude")
+    days = raw.filter(lat.isNotNull() & lon.isNotNull()).select(
+        "station", boxes.region(lat, lon).alias("energy_region"), "date").distinct()
+    stays = days.groupBy("station", "energy_region").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("days"))
+    # at most one row per station and region is left here
+    regions = F.count(F.lit(1)).over(Window.partitionBy("station"))
+    return stays.withColumn("_regions", regions).filter(F.col("_regions") > 1).drop("_regions")
+
+
+def region_bounds_replay(silver: DataFrame, current: RegionBoxes, dated: DatedRegionBoxes,
+                         run_ts: dt.datetime) -> DataFrame:
+    """Regional days under today's bounds beside those under the bounds of the time.
+
+    A side that lacks a region-day has nulls.
+    """
+    def side(boxes: RegionBoxes, name: str) -> DataFrame:
+        return regional_daily_weather(silver, boxes, run_ts).select(
+            "date", "energy_region", F.col("station_count").alias(f"{name}_station_count"),
+            F.col("avg_temp_c").alias(f"{name}_avg_temp_c"),
+            F.col("heating_degree_days").alias(f"{name}_hdd"),
+            F.col("cooling_degree_days").alias(f"{name}_cdd"))
+
+    both = side(current, "current").join(side(dated, "dated"), ["date", "energy_region"], "full")
+    return both.select("date", "energy_region", *[
+        f"{name}_{value}" for value in ("station_count", "avg_temp_c", "hdd", "cdd")
+        for name in ("current", "dated")])

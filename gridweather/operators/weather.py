@@ -314,22 +314,14 @@ def station_catalog(silver: DataFrame, boxes: RegionBoxes) -> DataFrame:
 def duplicate_station_days(raw: DataFrame) -> DataFrame:
     """Station-days reported more than once, exact repeats told from conflicts.
 
-    A first pass over just ``(station, date)`` finds the repeated
-    station-days (a narrow aggregation that combines map-side).  Only the
-    raw rows of those station-days are then grouped by all source columns,
-    so the wide rows of the vast majority of singly reported days are never
-    shuffled.  The repeated keys are semi-joined back; the adaptive planner
-    broadcasts them when they are small and shuffles otherwise.
+    One scan, grouped by all source columns first: exact repeats collapse before
+    the shuffle, and the conflicting reports of a busy station-day spread over all
+    tasks.  Only counts are then grouped by station and day.
     """
-    repeated = (
-        raw.groupBy("station", "date").agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1).select("station", "date")
-    )
-    rows = raw.join(repeated, ["station", "date"], "left_semi")
-    distinct_rows = rows.groupBy(*SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
+    distinct_rows = raw.groupBy(*SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
     g = distinct_rows.groupBy("station", "date").agg(
         F.sum("_c").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
-    )
+    ).filter(F.col("rows") > 1)
     return g.select(
         "station", "date", "rows", "distinct_rows",
         (F.col("distinct_rows") > 1).alias("conflicting"),

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from gridweather import config
-from gridweather.functions.regions import RegionBoxes
+from gridweather.functions.regions import DatedRegionBoxes, RegionBoxes
 from gridweather.operators import demand, regional, weather
 from gridweather.sources import inputs
 
@@ -51,6 +51,10 @@ class Flow:
                 inputs.read_input(self.spark, self.base_dir, "region_boxes"))
         return self._boxes
 
+    def dated_boxes(self) -> DatedRegionBoxes:
+        return DatedRegionBoxes.from_df(
+            inputs.read_input(self.spark, self.base_dir, "region_box_history"))
+
     # weather --------------------------------------------------------------
     def bronze_weather(self) -> DataFrame:
         return weather.bronze_observations(self.observations(), self.run_ts)

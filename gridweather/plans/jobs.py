@@ -260,6 +260,18 @@ def regional_coverage_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     return regional.coverage_gaps(_flow(spark, base_dir).regional_daily())
 
 
+def station_region_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stations whose region changed, by a move or by new bounds."""
+    f = _flow(spark, base_dir)
+    return regional.station_region_changes(f.observations(), f.dated_boxes())
+
+
+def region_bounds_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regional daily weather under today's region bounds and under those of the time."""
+    f = _flow(spark, base_dir)
+    return regional.region_bounds_replay(f.silver_weather(), f.boxes(), f.dated_boxes(), f.run_ts)
+
+
 def station_multi_region(spark: SparkSession, base_dir: str) -> DataFrame:
     f = _flow(spark, base_dir)
     return regional.station_multi_region(f.silver_weather(), f.boxes())

@@ -65,11 +65,18 @@ REGION_BOXES_SCHEMA = T.StructType([
     T.StructField("lon_max", T.DoubleType()),
 ])
 
+REGION_BOX_HISTORY_SCHEMA = T.StructType([
+    T.StructField("box_id", T.LongType()),
+    *REGION_BOXES_SCHEMA.fields,
+    T.StructField("valid_from", T.DateType()),
+])
+
 SCHEMAS = {
     "observations": OBSERVATIONS_SCHEMA,
     "demand_records": DEMAND_RECORDS_SCHEMA,
     "api_pages": API_PAGES_SCHEMA,
     "region_boxes": REGION_BOXES_SCHEMA,
+    "region_box_history": REGION_BOX_HISTORY_SCHEMA,
 }
 
 

@@ -120,8 +120,8 @@ def regions(sets: DataFrame) -> DataFrame:
     # linked sets differ by at most (1 - s) / (1 + s) of their sizes, s being the least overlap,
     # and what each has to itself is part of that: the room of both together cannot be negative
     room = F.col("n") * (100 - SIMILAR_PERCENT) - F.col("own") * (100 + SIMILAR_PERCENT)
-    return _with_room(held.withColumn("own", own).where("sets > 1").select(
-        "shingle", "tag", "own", room.alias("room"), F.lit(None).cast("long").alias("missing")))
+    return _with_room(stored(held.withColumn("own", own).where("sets > 1").select(
+        "shingle", "tag", "own", room.alias("room"), F.lit(None).cast("long").alias("missing")), "rare-shingles"))
 
 
 def _with_room(region: DataFrame) -> DataFrame:
@@ -141,6 +141,10 @@ def _with_room(region: DataFrame) -> DataFrame:
 def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Exact overlap of pairs (``tag``, ``pivot``): adds ``distance``, ``linked`` and ``lacks``, the
     number of the pivot's shingles that the set does not have."""
+    pairs = stored(pairs, "pairs")
+    # a short list of pairs goes to all tasks, so that only the sets it names are shuffled
+    short = pairs.count() <= BROADCAST_ROWS
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             distance, linked = np.ones(len(batch)), np.zeros(len(batch), bool)
@@ -158,6 +162,9 @@ def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     mine = sets.select("tag", F.col("shingles").alias("mine"))
     theirs = sets.select(F.col("tag").alias("pivot"), F.col("shingles").alias("theirs"))
+    if short:
+        mine = mine.join(F.broadcast(pairs.select("tag")), "tag", "left_semi")
+        theirs = theirs.join(F.broadcast(pairs.select("pivot")), "pivot", "left_semi")
     return pairs.join(mine, "tag").join(theirs, "pivot").select("tag", "pivot", "mine", "theirs").mapInArrow(
         measure, "tag long, pivot long, distance double, linked boolean, lacks long")
 
@@ -205,7 +212,7 @@ def link_sets(sets: DataFrame) -> DataFrame:
         (F.col("party") != F.col("other_party")) & (F.col("room") + F.col("other_room") >= (
             100 + SIMILAR_PERCENT) * F.abs(F.col("missing") - F.col("other_missing")))).select(
         F.least("tag", "pivot").alias("tag"), F.greatest("tag", "pivot").alias("pivot")).distinct()
-    return _join_roots(roots, distances(stored(pairs, "pairs"), sets))
+    return _join_roots(roots, distances(pairs, sets))
 
 
 def _join_roots(roots: DataFrame, measured: DataFrame) -> DataFrame:

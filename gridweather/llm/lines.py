@@ -1,11 +1,10 @@
 """Line deduplication with a tree of line templates.
 
 Menus, notices and licence lines come back in many documents, often with a field
-that varies: a date, a name, a number.  Every line is parsed by a tree of fixed
-depth: its number of words, then its leading words.  Below that, its template is
-the line with words that hold digits, and at most one run of words, left open.
-A template that occurs in several documents stays in the first and goes from
-the others.
+that varies: a date, a name, a number.  Every line is parsed by a tree: its number
+of words leads to a branch, its leading words to a node.  Lines of one node that agree in
+most places share a template, which leaves the other places open.
+What an earlier document has too goes from the later ones.
 """
 
 from __future__ import annotations
@@ -13,97 +12,184 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridweather.llm.storage import read_table, stored
-from gridweather.llm.words import hash_words, mix, runs
+from gridweather.llm.words import Words, hash_words, mix, runs
 
 LEADING_WORDS = 3
-# The words after the leading ones are cut into this many runs; one may vary.
-RUNS = 4
-# Shorter lines (headings, dates, single words) are left alone.
-MIN_WORDS = 4
-# Lines with fewer words than this vary in fields with digits only.
-MIN_OPEN_WORDS = 12
+# Lines of a node share a template if so many of 100 words are equal, place by place.
+LEAST_EQUAL = 70
+# Different lines of a large node are compared in parts of about this many.
+PART_LINES = 256
 
-KEYED = "doc_id long, place int, keys array<long>"
+KEYED = "doc_id long, start int, end int, node long, key long"
+SIMILAR = "node long, key long"
 
 
-def templates(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Template hashes of lines, given as ranges of word hashes.
+def open_words(words: Words, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words, zero for those with digits; exact in lines of leading words only.
 
-    Returns the hashes of all lines in a row and how many each line has: none below
-    ``MIN_WORDS``, one below ``MIN_OPEN_WORDS``, else one with each run open and one with none.
+    Lines are the ranges ``starts`` to ``ends`` of words and follow each other without gaps.
     """
+    digits = np.concatenate([[0], np.cumsum((data >= ord("0")) & (data <= ord("9")))])
+    is_open = (digits[words.ends] > digits[words.starts]) & np.repeat(ends - starts > LEADING_WORDS, ends - starts)
+    return np.where(is_open, np.uint64(0), words.hashes)
+
+
+def _keys(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Node and key (hash of all words) of lines, given as ranges of word hashes."""
     n = ends - starts
-    place = np.arange(len(hashes)) - np.repeat(starts, n) if len(hashes) else hashes.astype(np.int64)
+    place = np.arange(len(hashes)) - np.repeat(starts, n)
     # sums of hashes that depend on the place, so any stretch of a line is one subtraction
     total = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(mix(hashes + mix(place.astype(np.uint64))), out=total[1:])
-    whole = total[ends] - total[starts] + mix(n.astype(np.uint64))
-    keys = np.empty((len(n), RUNS + 1), np.uint64)
-    keys[:, 0] = mix(whole)
-    length = -(-(n - LEADING_WORDS) // RUNS)
-    for i in range(RUNS):
-        first = np.clip(starts + LEADING_WORDS + length * i, starts, ends)
-        last = np.clip(first + length, starts, ends)
-        keys[:, i + 1] = mix(whole - (total[last] - total[first]) + np.uint64(i + 1))
-    count = np.where(n >= MIN_OPEN_WORDS, RUNS + 1, np.where(n >= MIN_WORDS, 1, 0))
-    return keys[np.arange(RUNS + 1) < count[:, None]], count
+    count = mix(n.astype(np.uint64))
+    leading = total[np.minimum(starts + LEADING_WORDS, ends)] - total[starts]
+    return mix(leading + count), mix(total[ends] - total[starts] + count)
 
 
 def parse_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (doc_id, text) to the lines that have templates: doc_id, place and keys."""
+    """Rows (doc_id, text) to lines with more than the leading words.
+
+    ``start`` and ``end`` are places in the bytes of the text.
+    """
     for batch in batches:
         ids = batch["doc_id"].to_numpy(zero_copy_only=False)
         for first, offsets, data in runs(batch["text"]):
             breaks = np.flatnonzero(data == ord("\n"))
-            n_lines = np.diff(np.searchsorted(breaks, offsets)) + 1
-            lines = np.sort(np.concatenate([offsets[:-1], breaks + 1, offsets[-1:]]))
-            words = hash_words(lines, data)
-            digits = np.concatenate([[0], np.cumsum((data >= ord("0")) & (data <= ord("9")))])
-            hashes = np.where(digits[words.ends] > digits[words.starts], np.uint64(0), words.hashes)
-            keys, count = templates(hashes, words.offsets[:-1], words.offsets[1:])
-            has = np.flatnonzero(count)
-            doc = np.repeat(np.arange(len(n_lines)), n_lines)
-            place = np.arange(len(doc)) - np.repeat(np.cumsum(n_lines) - n_lines, n_lines)
-            bounds = np.concatenate([[0], np.cumsum(count[has])]).astype(np.int32)
+            begin = np.sort(np.concatenate([offsets[:-1], breaks + 1]))
+            doc = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(breaks, offsets)) + 1)
+            # a line ends before its line break, the last one of a text with the text
+            end = np.append(begin[1:] - 1, offsets[-1])
+            is_last = np.append(doc[1:] != doc[:-1], True)
+            end[is_last] = offsets[1:]
+            words = hash_words(np.append(begin, offsets[-1]), data)
+            if not len(words.hashes):
+                continue
+            starts, ends = words.offsets[:-1], words.offsets[1:]
+            has = np.flatnonzero(ends - starts > LEADING_WORDS)
+            nodes, keys = _keys(open_words(words, data, starts, ends), starts, ends)
+            of = doc[has]
+            columns = [begin[has] - offsets[of], end[has] - offsets[of]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[first + doc[has]]), pa.array(place[has].astype(np.int32)),
-                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys.view(np.int64)))],
-                ["doc_id", "place", "keys"])
+                [pa.array(ids[first + of]), *(pa.array(c.astype(np.int32)) for c in columns),
+                 pa.array(nodes[has].view(np.int64)), pa.array(keys[has].view(np.int64))],
+                ["doc_id", "start", "end", "node", "key"])
+
+
+def _similar_to_earlier(lines: np.ndarray, docs: np.ndarray, asks: np.ndarray) -> np.ndarray:
+    """Places of the asking lines (rows of word hashes) that are similar to one of an earlier document."""
+    found, left = [], np.flatnonzero(asks & (docs > docs.min()))
+    for i in np.argsort(docs, kind="stable"):
+        if not len(left):
+            break
+        equal = np.count_nonzero(lines[left] == lines[i], axis=1)
+        hit = (100 * equal >= LEAST_EQUAL * lines.shape[1]) & (docs[left] > docs[i])
+        found.append(left[hit])
+        left = left[~hit]
+    return np.concatenate(found) if found else left[:0]
+
+
+def similar_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (node, lines) to the keys of asking lines that are similar to one of an earlier document."""
+    for batch in batches:
+        lines = batch["lines"].flatten()
+        docs, keys, asks = (lines.field(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "key", "asks"))
+        hashes, counts = [], []
+        for _, offsets, data in runs(lines.field("line")):
+            words = hash_words(offsets, data)
+            hashes.append(open_words(words, data, words.offsets[:-1], words.offsets[1:]))
+            counts.append(np.diff(words.offsets))
+        if not hashes:
+            continue
+        hashes, at = np.concatenate(hashes), np.concatenate([[0], np.cumsum(np.concatenate(counts))])
+        bounds = np.concatenate([[0], np.cumsum(batch["lines"].value_lengths().to_numpy())])
+        found = [a + _similar_to_earlier(hashes[at[a]:at[b]].reshape(b - a, -1), docs[a:b], asks[a:b])
+                 for a, b in zip(bounds[:-1], bounds[1:])]
+        nodes = np.repeat(batch["node"].to_numpy(), [len(f) for f in found])
+        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(keys[np.concatenate(found)])], ["node", "key"])
+
+
+def _similar(kinds: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node`` and ``key`` of the kinds of lines that are similar to one of an earlier document.
+
+    Large nodes are dealt out in parts.  Lines that have no match in their own part are
+    compared with all other parts of the node.
+    """
+    sizes = kinds.groupBy("node").agg(F.count("*").alias("n"), F.min("first.doc_id").alias("a"),
+                                      F.max("first.doc_id").alias("b")).where("n > 1 and a < b").select("node", "n")
+    line = F.substring(F.col("text").cast("binary"), F.col("first.start") + 1,
+                       F.col("first.end") - F.col("first.start")).cast("string")
+    several = kinds.join(sizes, "node").withColumn("doc_id", F.col("first.doc_id")).join(texts, "doc_id").select(
+        "node", F.ceil(F.col("n") / PART_LINES).alias("parts"), "doc_id", "key", line.alias("line"))
+    entry = F.struct("doc_id", "key", "line", F.lit(True).alias("asks"))
+    parts = stored(several.withColumn("part", F.expr("pmod(key, parts)")).groupBy("node", "parts", "part")
+                   .agg(F.collect_list(entry).alias("lines")), "line-nodes")
+    inside = stored(parts.select("node", "lines").mapInArrow(similar_lines, SIMILAR), "similar-lines")
+    large = parts.where("parts > 1")
+    left = (large.select("node", "part", F.explode("lines").alias("line")).withColumn("key", F.col("line.key"))
+            .join(inside, ["node", "key"], "left_anti")
+            .groupBy("node", F.col("part").alias("from")).agg(F.collect_list("line").alias("asking")))
+    others = F.transform("lines", lambda x: x.withField("asks", F.lit(False)))
+    across = large.join(left, "node").where(F.col("part") != F.col("from")).select(
+        "node", F.concat(others, "asking").alias("lines"))
+    return inside.union(across.mapInArrow(similar_lines, SIMILAR)).distinct()
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``dropped``: places (from 0) of lines said first by another document.
+    """``doc_id`` and ``dropped``: start and end of lines that an earlier document has.
 
-    The first document is the one with the smallest ``doc_id``.  Repeats within one
-    document do not count.
+    Documents are ordered by ``doc_id``.  Repeats within one document do not count.
     """
     texts = documents.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
         F.col("doc_id").cast("long"), "text")
-    keyed = stored(texts.mapInArrow(parse_lines, KEYED), "line-templates")
-    each = keyed.select("doc_id", "place", F.explode("keys").alias("key"))
-    first = each.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    first = first.where(F.col("first") < F.col("last")).select("key", "first")
-    later = each.join(first, "key").where(F.col("doc_id") > F.col("first"))
-    return later.groupBy("doc_id").agg(F.collect_set("place").alias("dropped"))
+    keyed = stored(texts.mapInArrow(parse_lines, KEYED), "lines")
+    # stored before the joins: Spark splits a hot key only if both sides come straight from a shuffle
+    shared = stored(keyed.groupBy("node").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+                    .where("a < b").select("node"), "shared-nodes")
+    found = stored(keyed.join(shared, "node"), "shared-lines")
+    kinds = stored(found.groupBy("node", "key").agg(F.min(F.struct("doc_id", "start", "end")).alias("first")),
+                   "line-kinds")
+    similar = _similar(kinds, texts).withColumn("similar", F.lit(True))
+    first = stored(kinds.join(similar, ["node", "key"], "left").select(
+        "node", "key", F.col("first.doc_id").alias("from"), "similar"), "first-lines")
+    later = found.join(first, ["node", "key"]).where(F.col("similar") | (F.col("doc_id") > F.col("from")))
+    return later.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("dropped"))
+
+
+def cut(text: str, dropped: set[tuple[int, int]]) -> tuple[str, int]:
+    """The text without these lines, and how many went."""
+    kept, at, lines = [], 0, text.encode().split(b"\n")
+    for line in lines:
+        if (at, at + len(line)) not in dropped:
+            kept.append(line)
+        at += len(line) + 1
+    return b"\n".join(kept).decode(), len(lines) - len(kept)
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """All documents and columns, with repeated lines gone from ``text``.
 
-    Adds ``n_dropped``, the number of lines gone, replacing a column of that name.
-    Null and empty texts stay as they are, also those of rows without ``doc_id``.
+    Adds ``n_dropped``, the number of lines gone, replacing a column
+    of that name.  Null and empty texts stay as they are, also those of rows without ``doc_id``.
     """
+    @F.pandas_udf("text string, n int")
+    def without(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
+        rows = [(None, 0) if spans is None else cut(text, {(s["start"], s["end"]) for s in spans})
+                for text, spans in zip(texts, dropped)]
+        return pd.DataFrame(rows, columns=["text", "n"])
+
     gone = repeated_lines(documents).select(F.col("doc_id").alias("_id"), F.col("dropped").alias("_dropped"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_dropped", i)), "\n")
+    changed = F.when(F.col("_dropped").isNotNull(), F.col("text"))
     return (documents.drop("n_dropped").join(gone, F.col("doc_id") == F.col("_id"), "left")
-            .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(kept))
-            .withColumn("n_dropped", F.coalesce(F.size("_dropped"), F.lit(0)))
-            .drop("_id", "_dropped"))
+            .withColumn("_left", without(changed, "_dropped"))
+            .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.col("_left.text")))
+            .withColumn("n_dropped", F.col("_left.n"))
+            .drop("_id", "_dropped", "_left"))
 
 
 def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:

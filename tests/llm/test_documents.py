@@ -96,6 +96,23 @@ def test_repeated_lines_stay_in_the_first_document_only(documents, texts, nothin
     assert lines.drop_repeated_lines(nothing).count() == 0
 
 
+def _left_of(spark, *texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in lines.drop_repeated_lines(rows).orderBy("doc_id").collect()]
+
+
+def test_lines_that_agree_in_most_places_share_a_template(spark, monkeypatch):
+    # made-up notices
+    notice = "this site is run by {} and all of its pages were last changed in {} by our staff"
+    texts = [notice.format("Ann", "May"), notice.format("Bob", "June"), "posted by user Ann today",
+             "posted by user Bob today", "posted by user Bob yesterday", "posted by nobody at all"]
+    want = [texts[0], "", texts[2], "", "", texts[5]]
+    assert _left_of(spark, *texts) == want
+    # the same with a large node, whose lines are compared in parts
+    monkeypatch.setattr(lines, "PART_LINES", 1)
+    assert _left_of(spark, *texts) == want
+
+
 def test_packing_keeps_every_word_and_all_conflicts(documents, texts, nothing):
     rows = packing.pack_documents(documents).collect()
     size = {i: len(_words(t)) + 1 for i, t in texts.items()}

@@ -53,7 +53,7 @@ def _keys(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
 
 
 def parse_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (doc_id, text) to lines with more than the leading words.
+    """Rows (doc_id, text) to lines with words.
 
     ``start`` and ``end`` are places in the bytes of the text.
     """
@@ -71,7 +71,7 @@ def parse_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not len(words.hashes):
                 continue
             starts, ends = words.offsets[:-1], words.offsets[1:]
-            has = np.flatnonzero(ends - starts > LEADING_WORDS)
+            has = np.flatnonzero(ends > starts)
             nodes, keys = _keys(open_words(words, data, starts, ends), starts, ends)
             of = doc[has]
             columns = [begin[has] - offsets[of], end[has] - offsets[of]]

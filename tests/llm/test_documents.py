@@ -113,6 +113,11 @@ def test_lines_that_agree_in_most_places_share_a_template(spark, monkeypatch):
     assert _left_of(spark, *texts) == want
 
 
+def test_short_lines_repeat_by_their_exact_words(spark):
+    assert _left_of(spark, "One.\nAll rights reserved.", "Two.\n\nall rights reserved.", "Page 1", "Page 2",
+                    "Page 1") == ["One.\nAll rights reserved.", "Two.\n", "Page 1", "Page 2", ""]
+
+
 def test_packing_keeps_every_word_and_all_conflicts(documents, texts, nothing):
     rows = packing.pack_documents(documents).collect()
     size = {i: len(_words(t)) + 1 for i, t in texts.items()}

@@ -3,7 +3,8 @@
 Menus, notices and licence lines come back in many documents, often with a field
 that varies: a date, a name, a number.  Every line is parsed by a tree: its number
 of words leads to a branch, its leading words to a node.  Lines of one node that agree in
-most places share a template, which leaves the other places open.
+most places share a template, which leaves the other places open.  Sentences
+inside a line are parsed like lines, so a passage is found wherever it stands.
 What an earlier document has too goes from the later ones.
 """
 
@@ -28,6 +29,7 @@ PART_LINES = 256
 
 KEYED = "doc_id long, start int, end int, node long, key long"
 SIMILAR = "node long, key long"
+_STOPS, _CLOSING = np.frombuffer(b".!?", np.uint8), np.frombuffer(b"\"')]", np.uint8)
 
 
 def open_words(words: Words, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -40,6 +42,21 @@ def open_words(words: Words, data: np.ndarray, starts: np.ndarray, ends: np.ndar
     return np.where(is_open, np.uint64(0), words.hashes)
 
 
+def sentence_starts(words: Words, data: np.ndarray) -> np.ndarray:
+    """Whether each word begins a line or a sentence.
+
+    A single word with a full stop may be an initial or an abbreviation: it belongs to what follows.
+    """
+    last, before = data[words.ends - 1], data[np.maximum(words.ends - 2, 0)]
+    stop = np.isin(last, _STOPS) | (np.isin(last, _CLOSING) & np.isin(before, _STOPS) & (words.ends - words.starts > 1))
+    begins = np.zeros(len(stop) + 1, bool)
+    begins[words.offsets] = True
+    alone = begins[:-1].copy()
+    alone[1:] |= stop[:-1]
+    begins[1:] |= stop & ~alone
+    return begins[:-1]
+
+
 def _keys(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Node and key (hash of all words) of lines, given as ranges of word hashes."""
     n = ends - starts
@@ -53,9 +70,9 @@ def _keys(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
 
 
 def parse_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (doc_id, text) to lines with words.
+    """Rows (doc_id, text) to lines with words and their sentences, if there are several.
 
-    ``start`` and ``end`` are places in the bytes of the text.
+    ``start`` and ``end`` are places in the bytes of the text; a sentence ends where the next begins.
     """
     for batch in batches:
         ids = batch["doc_id"].to_numpy(zero_copy_only=False)
@@ -72,12 +89,22 @@ def parse_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             starts, ends = words.offsets[:-1], words.offsets[1:]
             has = np.flatnonzero(ends > starts)
+            parts = np.flatnonzero(sentence_starts(words, data))
+            part_ends = np.append(parts[1:], len(words.hashes))
+            line = np.searchsorted(starts[has], parts, "right") - 1
+            inner = np.bincount(line, minlength=len(has))[line] > 1
+            line = has[line]
+            part_stop = np.where(part_ends == ends[line], end[line],
+                                 words.starts[np.minimum(part_ends, len(words.hashes) - 1)])
             nodes, keys = _keys(open_words(words, data, starts, ends), starts, ends)
-            of = doc[has]
-            columns = [begin[has] - offsets[of], end[has] - offsets[of]]
+            part_nodes, part_keys = _keys(open_words(words, data, parts, part_ends), parts, part_ends)
+            of = np.concatenate([doc[has], doc[line[inner]]])
+            columns = [np.concatenate([begin[has], words.starts[parts[inner]]]) - offsets[of],
+                       np.concatenate([end[has], part_stop[inner]]) - offsets[of]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[first + of]), *(pa.array(c.astype(np.int32)) for c in columns),
-                 pa.array(nodes[has].view(np.int64)), pa.array(keys[has].view(np.int64))],
+                 pa.array(np.concatenate([nodes[has], part_nodes[inner]]).view(np.int64)),
+                 pa.array(np.concatenate([keys[has], part_keys[inner]]).view(np.int64))],
                 ["doc_id", "start", "end", "node", "key"])
 
 
@@ -141,7 +168,7 @@ def _similar(kinds: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``dropped``: start and end of lines that an earlier document has.
+    """``doc_id`` and ``dropped``: start and end of lines and sentences that an earlier document has.
 
     Documents are ordered by ``doc_id``.  Repeats within one document do not count.
     """
@@ -162,19 +189,31 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
 
 def cut(text: str, dropped: set[tuple[int, int]]) -> tuple[str, int]:
-    """The text without these lines, and how many went."""
-    kept, at, lines = [], 0, text.encode().split(b"\n")
-    for line in lines:
-        if (at, at + len(line)) not in dropped:
+    """The text without these lines and sentences, and how many went; a line left empty goes too."""
+    kept, at, n, spans = [], 0, 0, sorted(dropped)
+    i = 0
+    for line in text.encode().split(b"\n"):
+        first, end = i, at + len(line)
+        while i < len(spans) and spans[i][0] < end:
+            i += 1
+        if (at, end) in dropped:
+            n += 1
+        elif i == first:
             kept.append(line)
-        at += len(line) + 1
-    return b"\n".join(kept).decode(), len(lines) - len(kept)
+        else:
+            n += i - first
+            starts, ends = zip(*spans[first:i])
+            rest = b"".join(line[a - at:b - at] for a, b in zip((at, *ends), (*starts, end)))
+            if rest.strip():
+                kept.append(rest.rstrip() if ends[-1] == end else rest)
+        at = end + 1
+    return b"\n".join(kept).decode(), n
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
-    """All documents and columns, with repeated lines gone from ``text``.
+    """All documents and columns, with repeated lines and sentences gone from ``text``.
 
-    Adds ``n_dropped``, the number of lines gone, replacing a column
+    Adds ``n_dropped``, the number of lines and of single sentences gone, replacing a column
     of that name.  Null and empty texts stay as they are, also those of rows without ``doc_id``.
     """
     @F.pandas_udf("text string, n int")
@@ -193,5 +232,5 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents without the lines that an earlier document has."""
+    """All documents without the lines and sentences that an earlier document has."""
     return drop_repeated_lines(read_table(spark, base_dir, "documents"))

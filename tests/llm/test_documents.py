@@ -118,6 +118,14 @@ def test_short_lines_repeat_by_their_exact_words(spark):
                     "Page 1") == ["One.\nAll rights reserved.", "Two.\n", "Page 1", "Page 2", ""]
 
 
+def test_repeated_passages_go_from_inside_longer_lines(spark):
+    # made-up sentences
+    passage = "The mill was built beside the river. It ground corn for forty years! Dr. Lee bought it at last."
+    assert _left_of(spark, passage, f"We walked there at noon. {passage} Then we all went home.",
+                    f"{passage} Nobody lives there now.", f"A sign says so. {passage}") == [
+        passage, "We walked there at noon. Then we all went home.", "Nobody lives there now.", "A sign says so."]
+
+
 def test_packing_keeps_every_word_and_all_conflicts(documents, texts, nothing):
     rows = packing.pack_documents(documents).collect()
     size = {i: len(_words(t)) + 1 for i, t in texts.items()}

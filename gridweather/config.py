@@ -27,6 +27,9 @@ def snapshot_run_ts(as_of: dt.date = SNAPSHOT_AS_OF) -> dt.datetime:
 WEATHER_SOURCE_LABEL = "station_observations"
 DEMAND_SOURCE_LABEL = "eia_api"
 
+# Respondent codes of the grid regions whose demand is fetched.
+GRID_REGIONS = ("PJM", "CISO", "MISO", "ERCO", "SWPP", "NYIS", "ISNE", "BPAT", "FPL", "TVA")
+
 # Weather rules, in tenths of a degree Celsius; bounds are inclusive.
 TEMP_MAX_RANGE_TENTHS = (-800, 600)
 TEMP_MIN_RANGE_TENTHS = (-900, 500)

@@ -328,6 +328,11 @@ def demand_pages_unpack(spark: SparkSession, base_dir: str) -> DataFrame:
     return pages.unpack_pages(_flow(spark, base_dir).api_pages())
 
 
+def demand_raw_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every field of every record in the stored API pages, of all types."""
+    return pages.record_fields(_flow(spark, base_dir).api_pages())
+
+
 def demand_page_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     return pages.page_completeness(_flow(spark, base_dir).api_pages())
 

@@ -198,3 +198,65 @@ def demand_pages_refresh(spark: SparkSession, base_dir: str,
     pub.publish(BRONZE_DEMAND_FROM_PAGES,
                 demand.bronze_demand(pages.unpack_pages(stored), flow.run_ts))
     return pub.result()
+
+
+API_PAGES = TableSpec("demand_api_landing", "bronze", "demand_api_pages",
+                      "Every answer of the demand API to the last load, failed ones included")
+
+
+class IncompleteLoadError(RuntimeError):
+    """The demand API gave fewer records than it announced, or none at all."""
+
+
+def demand_api_refresh(spark: SparkSession, as_of: dt.date, run_ts: dt.datetime | None = None,
+                       prefix: str = "gridweather", regions: tuple[str, ...] = config.GRID_REGIONS,
+                       start: dt.date = config.REGIONAL_SINCE, **api_options: str) -> DataFrame:
+    """Fetch daily demand from the live API and load bronze demand from the answers.
+
+    Executors fetch the regions in parallel.  Every answer is stored once, failed ones included,
+    and all later steps read the stored pages.  Requests that stay short of the announced total are
+    published in the completeness table; then the load ends with :class:`IncompleteLoadError` and
+    bronze demand stays as it was.  ``api_options`` go to the reader, see
+    :class:`gridweather.sources.demand_api.DemandApiDataSource`.  Returns one row per built table.
+    """
+    from gridweather.sources import demand_api, pages
+
+    wh = Warehouse(spark, root=spark.conf.get("spark.sql.warehouse.dir"), prefix=prefix)
+    wh.ensure_layers()
+    pub = _Publisher(wh)
+    demand_api.register(spark)
+    answers = spark.read.format(demand_api.DemandApiDataSource.name()).options(
+        regions=",".join(regions), start=start.isoformat(), end=as_of.isoformat(), on_shortfall="keep",
+        **api_options).load()
+    stored = pub.publish(API_PAGES, answers)
+    completeness = pub.publish(PAGE_COMPLETENESS, pages.page_completeness(stored))
+    pub.publish(PAGE_SKIPS, pages.skipped_page_counts(stored))
+    short = completeness.where("not complete").select(
+        "request_region", "request_start", "request_end", "received", "expected_total").limit(20).collect()
+    if short:
+        raise IncompleteLoadError("requests short of the announced total: " + "; ".join(
+            f"{r.request_region} {r.request_start}..{r.request_end}: {r.received} of {r.expected_total}"
+            for r in short))
+    pub.publish(BRONZE_DEMAND_FROM_PAGES, demand.bronze_demand(
+        pages.unpack_pages(stored), run_ts or config.snapshot_run_ts(as_of)))
+    log.info("bronze demand rows loaded from the API: %d", pub.built[-1][2])
+    return pub.result()
+
+
+RAW_RECORDS = TableSpec("demand_raw_records", "bronze", "demand_raw_records",
+                        "Every record in the stored API pages, with one column per field found")
+
+
+def create_raw_records(spark: SparkSession, base_dir: str, prefix: str = "gridweather") -> DataFrame:
+    """Create the table of raw API records, for a first look at what the API sends.
+
+    An existing table stays as it is, and the call fails.
+    """
+    from gridweather.sources import pages
+
+    wh = Warehouse(spark, root=spark.conf.get("spark.sql.warehouse.dir"), prefix=prefix)
+    wh.ensure_layers()
+    wh.write(pages.read_raw_records(Flow(spark, base_dir).api_pages()), RAW_RECORDS.layer, RAW_RECORDS.table,
+             mode="error")
+    wh.describe(RAW_RECORDS.layer, RAW_RECORDS.table, RAW_RECORDS.comment)
+    return wh.read(RAW_RECORDS.layer, RAW_RECORDS.table)

@@ -11,7 +11,9 @@ Rows have the stored-pages layout (one row per HTTP answer, errors
 included), so :func:`gridweather.sources.pages.unpack_pages` and
 :func:`gridweather.sources.pages.page_completeness` apply unchanged.  A
 request that still fails after its retries, or whose pages stop before
-``total``, fails the task, so a partial load never replaces bronze.
+``total``, fails the task, so a partial load never replaces bronze.  With the
+option ``on_shortfall`` set to ``keep``, such a request ends with the answers it
+got instead; ``page_completeness`` then shows that it is incomplete.
 
 The API key is read on the executor from the environment variable named by
 the ``api_key_env`` option; it is never part of the options, the plan or an
@@ -110,6 +112,7 @@ class DemandApiReader(DataSourceReader):
         self.url = options.get("url", DEFAULT_URL)
         self.key_env = options.get("api_key_env", "EIA_API_KEY")
         self.transport_path = options.get("transport")
+        self.keeps_shortfall = options.get("on_shortfall", "fail") == "keep"
 
     def partitions(self):
         return [
@@ -150,16 +153,22 @@ class DemandApiReader(DataSourceReader):
                 if status == 200:
                     break
                 if status not in RETRY_STATUSES or attempt == self.max_retries:
+                    if self.keeps_shortfall:
+                        return
                     raise RuntimeError(
                         f"demand API answered {status} for {partition.region} "
                         f"{partition.start}..{partition.end} at offset {offset}")
                 time.sleep(self.backoff * (2 ** attempt))
             page_total, n = _total_of(body)
             if page_total is None:
+                if self.keeps_shortfall:
+                    return
                 raise RuntimeError(f"unreadable demand API page for {partition.region} "
                                    f"at offset {offset}")
             total = page_total if total is None else max(total, page_total)
             if n == 0 and received < total:
+                if self.keeps_shortfall:
+                    return
                 raise ShortReadError(
                     f"{partition.region} {partition.start}..{partition.end}: "
                     f"{received} of {total} records")
@@ -173,7 +182,7 @@ class DemandApiDataSource(DataSource):
     Options: ``regions`` (comma list), ``start``, ``end`` (ISO days, end
     defaults to today), ``types`` (default ``D``), ``page_size`` (5000),
     ``slice_days`` (days per partition), ``max_retries``, ``timeout``,
-    ``backoff_seconds``, ``url``, ``api_key_env`` (name of the variable
+    ``backoff_seconds``, ``on_shortfall`` (``fail`` or ``keep``), ``url``, ``api_key_env`` (name of the variable
     holding the key) and ``transport`` (dotted path of an alternative GET
     function, for replaying stored answers).
     """

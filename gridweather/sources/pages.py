@@ -148,6 +148,22 @@ def page_completeness(pages: DataFrame) -> DataFrame:
     )
 
 
+def record_fields(pages: DataFrame) -> DataFrame:
+    """One row per field of every record of the used pages: page, position, ``field``, ``value``.
+
+    Nothing is filtered and no schema is needed, so fields that the API adds later show up
+    by themselves.  Values are strings; lists and objects stay JSON text.
+    """
+    used_ids = page_status(pages).filter(F.col("used")).select("page_id")
+    used = parse_pages(pages.join(used_ids, "page_id", "left_semi"))
+    records = used.select("page_id", F.posexplode("_env.response.data").alias("record_index", "_text"))
+    # a key can be repeated within a record, so distinct keys are looked up one by one
+    fields = records.withColumn("_fields", F.from_json("_text", "map<string,string>")).select(
+        "page_id", F.col("record_index").cast("int").alias("record_index"), "_fields",
+        F.explode(F.array_distinct(F.map_keys("_fields"))).alias("field"))
+    return fields.select("page_id", "record_index", "field", F.col("_fields")[F.col("field")].alias("value"))
+
+
 def read_raw_records(pages: DataFrame) -> DataFrame:
     """Every record of the used pages with every field kept, schema inferred.
 

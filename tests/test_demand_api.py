@@ -1,9 +1,12 @@
+import datetime as dt
 import os
 import tempfile
 
 import pytest
 
+from gridweather.plans import refresh
 from gridweather.sources import demand_api, pages
+from gridweather.sources.tables import Warehouse
 
 
 def options(regions):
@@ -49,3 +52,23 @@ def test_short_reads_and_persistent_errors_fail_the_load(spark, region):
         demand_api.land_pages(spark, path, **options(region))
     assert not os.path.exists(os.path.join(path, "_SUCCESS"))
     assert "api_key" not in str(err.value)
+
+
+def load(spark, *regions):
+    given = {k: v for k, v in options("").items() if k not in ("regions", "start", "end")}
+    return refresh.demand_api_refresh(spark, dt.date(2024, 1, 31), prefix="api_test", regions=regions, **given)
+
+
+def test_a_load_goes_from_the_api_to_bronze_and_a_short_one_changes_nothing(spark):
+    wh = Warehouse(spark, spark.conf.get("spark.sql.warehouse.dir"), "api_test")
+    built = {r.table_name: r.row_count for r in load(spark, "TOTAL5", "FLAKY").collect()}
+    assert built["demand_pages_bronze_load"] == wh.read("bronze", "demand").count() == 10
+    before = sorted(wh.read("bronze", "demand").collect())
+    for region in ("SHORT", "DOWN"):
+        with pytest.raises(refresh.IncompleteLoadError, match=region):
+            load(spark, "TOTAL5", region)
+        assert sorted(wh.read("bronze", "demand").collect()) == before
+        # what the API did answer stays for whoever looks into it
+        report = {r.request_region: r.complete for r in wh.read("bronze", "demand_page_completeness").collect()}
+        assert report == {"TOTAL5": True, region: False}
+    assert wh.read("bronze", "demand_api_pages").where("http_status = 500").count() == 3

@@ -1,6 +1,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 from gridweather.sources import pages
 from tests.builders import page, pages_df
 
@@ -77,3 +79,17 @@ def test_odd_elements_cost_only_themselves(spark):
         page(1, odd.replace("1.5", "1.50")), page(2, odd.replace("1.5", "01"), region="ERCO")]))
     got = {r["record_index"]: (r["period"], r["value"]) for r in out.collect()}
     assert got == {0: ("2023-01-02", "480000"), 1: (None, None), 2: ("2023-01-02", "1.50")}
+
+
+def test_raw_records_keep_every_field_and_are_created_once(spark, sf_small):
+    from gridweather.plans import jobs, refresh
+
+    fields = jobs.demand_raw_records(spark, sf_small)
+    unpacked = jobs.demand_pages_unpack(spark, sf_small)
+    periods = fields.where("field = 'period'").select("page_id", "record_index", "value")
+    assert not periods.exceptAll(unpacked.select("page_id", "record_index", "period")).count()
+    names = {row.field for row in fields.select("field").distinct().collect()}
+    table = refresh.create_raw_records(spark, sf_small, "raw_test")
+    assert names <= set(table.columns) and table.count() >= unpacked.count() > 0
+    with pytest.raises(ValueError, match="exists"):
+        refresh.create_raw_records(spark, sf_small, "raw_test")

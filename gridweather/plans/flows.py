@@ -39,6 +39,9 @@ class Flow:
         return inputs.read_observations(
             self.spark, inputs.input_path(self.base_dir, "observations"))
 
+    def observation_deliveries(self) -> DataFrame:
+        return inputs.read_input(self.spark, self.base_dir, "observation_deliveries")
+
     def demand_records(self) -> DataFrame:
         return inputs.read_input(self.spark, self.base_dir, "demand_records")
 

@@ -1,4 +1,4 @@
-"""Readers for the four raw inputs.
+"""Readers for the raw inputs.
 
 Inputs are read with explicit schemas so a missing or retyped column fails
 at planning time, and the scans stay eligible for column pruning and
@@ -32,6 +32,12 @@ OBSERVATIONS_SCHEMA = T.StructType([
     T.StructField("group_", T.StringType()),
 ])
 
+OBSERVATION_DELIVERIES_SCHEMA = T.StructType([
+    T.StructField("delivery_id", T.LongType()),
+    T.StructField("arrived_at", T.TimestampType()),
+    *OBSERVATIONS_SCHEMA.fields,
+])
+
 DEMAND_RECORDS_SCHEMA = T.StructType([
     T.StructField("period", T.StringType()),
     T.StructField("respondent", T.StringType()),
@@ -73,6 +79,7 @@ REGION_BOX_HISTORY_SCHEMA = T.StructType([
 
 SCHEMAS = {
     "observations": OBSERVATIONS_SCHEMA,
+    "observation_deliveries": OBSERVATION_DELIVERIES_SCHEMA,
     "demand_records": DEMAND_RECORDS_SCHEMA,
     "api_pages": API_PAGES_SCHEMA,
     "region_boxes": REGION_BOXES_SCHEMA,

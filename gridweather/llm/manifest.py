@@ -10,6 +10,8 @@ their computed places, and the first node of each run emits the parent.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from gridweather.llm.order import running_total
 from gridweather.llm.storage import stored
 
 FAN_OUT = 2
-PATH_TYPE = "array<struct<before:string,after:string>>"
+# Tables of at most this many nodes are sent to all tasks; larger ones are shuffled.
+SMALL_ROWS = 16_384
 
 
 def leaf_digest(*values: Column) -> Column:
@@ -31,8 +34,12 @@ def leaf_digest(*values: Column) -> Column:
         F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts)), 256)
 
 
+def _no_steps() -> Column:
+    return F.array().cast("array<struct<before:string,after:string>>")
+
+
 def _with_siblings(nodes: DataFrame, fan_out: int) -> DataFrame:
-    """Add ``before`` and ``after``: the digests of the node's run to its left and right."""
+    """Add ``path``: one step with the digests of the node's run to its left and right, none for a root."""
     slot = F.col("place") % fan_out
     if fan_out == 2:
         places = [F.col("place").bitwiseXOR(F.lit(1))]
@@ -49,51 +56,60 @@ def _with_siblings(nodes: DataFrame, fan_out: int) -> DataFrame:
     def side(keep) -> Column:
         return F.array_join(F.transform(F.filter(run, keep), lambda node: node["digest"]), "")
 
-    return found.select("tree", "place", "count", "digest",
-                        side(lambda node: node["place"] < F.col("place")).alias("before"),
-                        side(lambda node: node["place"] > F.col("place")).alias("after"))
+    step = F.struct(side(lambda node: node["place"] < F.col("place")).alias("before"),
+                    side(lambda node: node["place"] > F.col("place")).alias("after"))
+    return found.select(*nodes.columns, F.when(F.col("count") > 1, F.array(step)).otherwise(_no_steps()).alias("path"))
 
 
-def _grow(leaves: DataFrame, fan_out: int) -> tuple[DataFrame, DataFrame]:
-    """Build all trees of ``leaves`` (tree, place, count, digest) at once.
+def _with_upper_paths(nodes: DataFrame, upper: DataFrame, run: int, small: bool = False) -> DataFrame:
+    """Continue each path with that of the ``upper`` node which ``run`` consecutive nodes lead to."""
+    above = upper.select(F.col("tree").alias("up_tree"), F.col("place").alias("up_place"),
+                         F.col("path").alias("up_path"))
+    met = (F.col("tree") == F.col("up_tree")) & (F.expr(f"place div {run}") == F.col("up_place"))
+    return nodes.join(F.broadcast(above) if small else above, met, "left").select(
+        *(name for name in nodes.columns if name != "path"),
+        F.concat("path", F.coalesce("up_path", _no_steps())).alias("path"))
 
-    Returns the roots (tree, digest) and each leaf's path (tree, place, path) to its root.
+
+def _grow(leaves: DataFrame, fan_out: int) -> tuple[DataFrame, DataFrame, int]:
+    """Build the trees of all ``leaves`` (tree, key, digest and others) at once.
+
+    Returns the leaves with their ``path`` to the root, the roots (tree, digest), and how many
+    trees there are.
     """
-    most = leaves.agg(F.max("count")).first()[0] or 0
-    levels, nodes = [], leaves
-    roots = leaves.where("count = 1").select("tree", "digest")
+    leaves = stored(running_total(leaves, ["tree"], ["key", "digest"], F.lit(1), "place").withColumn(
+        "place", F.col("place") - 1), "manifest-places")
+    sizes = stored(leaves.groupBy("tree").agg(F.count("*").alias("count")), "manifest-sizes")
+    trees, total, most = sizes.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0)),
+                                   F.coalesce(F.max("count"), F.lit(0))).first()
+    levels = [stored(_with_siblings(leaves.join(_sent(sizes, trees), "tree"), fan_out), "manifest-level")]
+    totals = [total]
     while most > 1:
-        level = stored(_with_siblings(nodes.where("count > 1"), fan_out), "manifest-level")
-        levels.append(level)
-        nodes = level.where(F.col("place") % fan_out == 0).select(
+        nodes = levels[-1].where((F.col("count") > 1) & (F.col("place") % fan_out == 0)).select(
             "tree", F.expr(f"place div {fan_out}").alias("place"),
             F.expr(f"(count + {fan_out - 1}) div {fan_out}").alias("count"),
-            F.sha2(F.concat("digest", "after"), 256).alias("digest"))
-        roots = roots.unionByName(nodes.where("count = 1").select("tree", "digest"))
+            F.sha2(F.concat("digest", F.col("path")[0]["after"]), 256).alias("digest"))
+        levels.append(stored(_with_siblings(nodes, fan_out), "manifest-level"))
+        totals.append(totals[-1] // fan_out + trees)
         most = -(-most // fan_out)
-    none = F.array().cast(PATH_TYPE)
-    paths = None
-    for level in reversed(levels):
-        step = F.array(F.struct("before", "after"))
-        if paths is None:
-            paths = level.select("tree", "place", step.alias("path"))
-            continue
-        upper = paths.select(F.col("tree").alias("up_tree"), F.col("place").alias("up_place"),
-                             F.col("path").alias("up_path"))
-        paths = level.join(upper, (F.col("tree") == F.col("up_tree"))
-                           & (F.expr(f"place div {fan_out}") == F.col("up_place")), "left").select(
-            "tree", "place", F.concat(step, F.coalesce("up_path", none)).alias("path"))
-    if paths is None:
-        paths = leaves.select("tree", "place", none.alias("path")).limit(0)
-    return roots, paths
-
-
-def _placed(rows: DataFrame, order: list[str]) -> DataFrame:
-    """Number the rows of each tree from 0 in ``order``, and count them."""
-    rows = stored(running_total(rows, ["tree"], order, F.lit(1), "place").withColumn(
-        "place", F.col("place") - 1), "manifest-places")
-    sizes = rows.groupBy("tree").agg(F.count("*").alias("count"))
-    return rows.join(sizes, "tree")
+    roots = reduce(DataFrame.unionByName, (level.where("count = 1").select("tree", "digest") for level in levels))
+
+    # Paths grow on the way down.  Above the first level that is small enough to be sent to all
+    # tasks they are joined to the leaves last, so that no shuffle carries whole paths.
+    small = next((i for i, n in enumerate(totals) if i and n <= SMALL_ROWS), len(levels))
+
+    def paths(level_range: list[DataFrame]) -> DataFrame:
+        return reduce(lambda upper, level: _with_upper_paths(level, upper, fan_out), reversed(level_range))
+
+    placed = paths(levels[:small])
+    if small < len(levels):
+        placed = _with_upper_paths(placed, paths(levels[small:]), fan_out ** small, small=True)
+    return placed, roots, trees
+
+
+def _sent(table: DataFrame, rows: int) -> DataFrame:
+    """Send a table of ``rows`` rows to all tasks if it is small."""
+    return F.broadcast(table) if rows <= SMALL_ROWS else table
 
 
 def manifest(leaves: DataFrame, group: str, order: str, leaf: str, fan_out: int = FAN_OUT) -> DataFrame:
@@ -112,17 +128,12 @@ def manifest(leaves: DataFrame, group: str, order: str, leaf: str, fan_out: int
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     rows = stored(leaves.select(F.struct(*kept).alias("row"), tree.alias("tree"), F.col(order).alias("key"),
                                 F.col(leaf).alias("digest")), "manifest-leaves")
-    rows = _placed(rows, ["key", "digest"])
-    subroots, paths = _grow(rows.select("tree", "place", "count", "digest"), fan_out)
-    groups = _placed(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("group"), "digest"), ["group"])
-    roots, upper = _grow(groups.select("tree", "place", "count", "digest"), fan_out)
-    tops = groups.join(upper, ["tree", "place"], "left").join(
-        roots.withColumnRenamed("digest", "root"), "tree").select(
-        F.col("group").alias("tree"), F.col("digest").alias("subroot"), "root", F.col("path").alias("upper"))
-    none = F.array().cast(PATH_TYPE)
-    return rows.join(paths, ["tree", "place"], "left").join(tops, "tree").select(
-        "row.*", "subroot", "root",
-        F.concat(F.coalesce("path", none), F.coalesce("upper", none)).alias("proof"))
+    placed, subroots, groups = _grow(rows, fan_out)
+    tops, roots, _ = _grow(subroots.select(F.lit("").alias("tree"), F.col("tree").alias("key"), "digest"), fan_out)
+    tops = tops.join(roots.select("tree", F.col("digest").alias("root")), "tree").select(
+        F.col("key").alias("tree"), F.col("digest").alias("subroot"), "root", F.col("path").alias("up_path"))
+    return placed.join(_sent(tops, groups), "tree").select(
+        "row.*", "subroot", "root", F.concat("path", "up_path").alias("proof"))
 
 
 def fold(leaf: Column, proof: Column) -> Column:

@@ -46,7 +46,7 @@ PIECE_WORDS = 512
 # Stands for the end of a text; no word has it.
 END_HASH = 0
 
-BLOCKS = ("block string, doc_ids array<long>, held_out array<boolean>, lengths array<int>, codes binary, "
+BLOCKS = ("block long, doc_ids array<long>, held_out array<boolean>, lengths array<int>, codes binary, "
           "words array<struct<hash:long,n:int,ending:short>>")
 CODED = ("doc_ids array<long>, held_out array<boolean>, lengths array<int>, n_known array<int>, "
          "base array<double>, correction array<double>, classes binary")
@@ -64,7 +64,7 @@ def _join_bytes(data: bytes) -> np.ndarray:
 def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (doc_id, held_out, text) to blocks with texts as numbers into the block's word list."""
     schema = pa.schema([
-        ("block", pa.string()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
+        ("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_())),
         ("lengths", pa.list_(pa.int32())), ("codes", pa.binary()),
         ("words", pa.list_(pa.struct([("hash", pa.int64()), ("n", pa.int32()), ("ending", pa.int16())])))])
     ids, held, lengths, hashes, endings, size = [], [], [], [], [], 0
@@ -83,7 +83,7 @@ def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             [pa.array(distinct.view(np.int64)),
              pa.array(np.bincount(codes[trained], minlength=len(distinct)).astype(np.int32)),
              pa.array(ending)], ["hash", "n", "ending"])
-        row = [pa.array([uuid.uuid4().hex])]
+        row = [pa.array([uuid.uuid4().int >> 65])]
         for values in (np.concatenate(ids), np.concatenate(held), n):
             row.append(pa.ListArray.from_arrays(pa.array([0, len(n)], pa.int32()), pa.array(values)))
         row += [pa.array([_split_bytes(codes)], pa.binary()),
@@ -112,23 +112,20 @@ def code_classes(tokens: int, types: int, shares: np.ndarray):
     total = tokens + SMOOTHING * (types + 1)
     log_shares = np.log10(np.maximum(shares, 1e-300))
 
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                known = batch["known"][i].values
-                counts, classes = np.zeros(len(known)), np.zeros(len(known), np.uint16)
-                place = known.field("code").to_numpy()
-                counts[place] = known.field("n").to_numpy()
-                classes[place] = known.field("class").to_numpy()
-                codes = _join_bytes(batch["codes"][i].as_py())
-                base = np.log10((counts + SMOOTHING) / total)
-                starts = np.concatenate([[0], np.cumsum(batch["lengths"][i].values.to_numpy())[:-1]])
-                sums = [np.add.reduceat(x[codes], starts) for x in
-                        ((counts > 0).astype(np.int32), base, base - log_shares[classes])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_ids"].slice(i, 1), batch["held_out"].slice(i, 1), batch["lengths"].slice(i, 1),
-                     pa.array([sums[0].astype(np.int32)]), *(pa.array([x]) for x in sums[1:]), pa.array([classes[codes].astype("<u2").tobytes()])],
-                    ["doc_ids", "held_out", "lengths", "n_known", "base", "correction", "classes"])
+    def code(block: pa.Table, known: pa.Table) -> pa.Table:
+        counts, classes = np.zeros(len(known)), np.zeros(len(known), np.uint16)
+        place = known["code"].to_numpy()
+        counts[place] = known["n"].to_numpy()
+        classes[place] = known["class"].to_numpy()
+        codes = _join_bytes(block["codes"][0].as_py())
+        base = np.log10((counts + SMOOTHING) / total)
+        starts = np.concatenate([[0], np.cumsum(block["lengths"][0].values.to_numpy())[:-1]])
+        sums = [np.add.reduceat(x[codes], starts) for x in
+                ((counts > 0).astype(np.int32), base, base - log_shares[classes])]
+        return pa.table({
+            "doc_ids": block["doc_ids"], "held_out": block["held_out"], "lengths": block["lengths"],
+            "n_known": pa.array([sums[0].astype(np.int32)]), "base": pa.array([sums[1]]),
+            "correction": pa.array([sums[2]]), "classes": pa.array([classes[codes].astype("<u2").tobytes()])})
     return code
 
 
@@ -313,9 +310,10 @@ def score_texts(documents: DataFrame) -> DataFrame:
     shares[UNKNOWN_CLASS] = SMOOTHING
     shares /= tokens + SMOOTHING * (seen + 1)
 
-    known = entries.select("block", "code", "hash").join(classed, "hash").groupBy("block").agg(
-        F.collect_list(F.struct("code", F.col("n").cast("long").alias("n"), "class")).alias("known"))
-    coded = stored(blocks.drop("words").join(known, "block").mapInArrow(
+    # one block at a time goes to Python, with the classes of its words as plain columns
+    known = entries.select("block", "code", "hash").join(classed, "hash").select(
+        F.col("block").alias("of_block"), "code", F.col("n").cast("long").alias("n"), "class")
+    coded = stored(blocks.drop("words").groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(
         code_classes(tokens, seen, shares), CODED), "word-classes")
 
     if coded.isEmpty():

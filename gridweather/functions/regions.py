@@ -32,8 +32,6 @@ class RegionBoxes:
     """
 
     def __init__(self, boxes: list[Box]):
-        if not boxes:
-            raise ValueError("at least one region box is required")
         self.boxes = sorted(boxes, key=lambda b: b.priority)
 
     @classmethod
@@ -51,8 +49,10 @@ class RegionBoxes:
         """Region of the first box (lowest priority) holding the point.
 
         Bounds are closed; a point outside every box, or with a null
-        coordinate, gets ``OTHER``.
+        coordinate, gets ``OTHER``.  Without boxes, so does every point.
         """
+        if not self.boxes:
+            return F.lit(OTHER)
         expr = None
         for b in self.boxes:
             inside = self._holds(b, lat, lon)
@@ -67,6 +67,8 @@ class RegionBoxes:
         Used as a pre-filter before ``region`` so that Parquet row groups
         outside every region are skipped at the scan.
         """
+        if not self.boxes:
+            return F.lit(False)
         return lat.between(
             F.lit(min(b.lat_min for b in self.boxes)), F.lit(max(b.lat_max for b in self.boxes))
         ) & lon.between(

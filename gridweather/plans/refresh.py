@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from gridweather import config
-from gridweather.operators import demand, quality, regional, weather
+from gridweather.operators import climate, demand, quality, regional, weather
 from gridweather.plans.flows import Flow
 from gridweather.sources.tables import Warehouse
 
@@ -62,6 +62,8 @@ REGIONAL_DAILY = TableSpec("regional_daily_weather", "gold", "regional_daily_wea
                            "Weather per grid region and day with degree days")
 WEATHER_ENERGY = TableSpec("weather_energy_daily", "gold", "weather_energy_daily",
                            "Well-covered regional weather joined with daily demand")
+WEATHER_ENERGY_MONTHLY = TableSpec("weather_energy_monthly", "gold", "weather_energy_monthly",
+                                   "Monthly weather and demand per grid region")
 
 log = logging.getLogger(__name__)
 
@@ -111,7 +113,8 @@ def combined_refresh(spark: SparkSession, base_dir: str,
     """Refresh every table of the weather-and-demand flow.
 
     Returns one row per built table: ``table_name, layer, row_count``.  The
-    rule reports and quarantine tables are published beside silver.
+    rule reports and quarantine tables are published beside silver, and the
+    monthly table of weather and demand beside gold.
     """
     flow = Flow(spark, base_dir, as_of=as_of, run_ts=run_ts, profile=config.COMBINED)
     wh = Warehouse(spark, root=spark.conf.get("spark.sql.warehouse.dir"), prefix=prefix)
@@ -132,6 +135,8 @@ def combined_refresh(spark: SparkSession, base_dir: str,
     regional_daily = pub.publish(
         REGIONAL_DAILY, regional.regional_daily_weather(silver_w, flow.boxes(), flow.run_ts))
     pub.publish(WEATHER_ENERGY, regional.weather_demand(regional_daily, silver_d, flow.run_ts))
+    pub.publish(WEATHER_ENERGY_MONTHLY, climate.weather_energy_monthly(
+        regional_daily, demand.latest_clean_demand(flow.demand_records(), flow.as_of), flow.run_ts), report=False)
     return pub.result()
 
 

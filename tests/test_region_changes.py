@@ -43,3 +43,14 @@ def test_replay_differs_only_where_bounds_did(spark):
     assert [(r["date"], r["current_station_count"], r["dated_station_count"]) for r in got] == [
         (OLD, 1, None), (NEW, 1, 1)]
     assert got[1]["current_hdd"] == got[1]["dated_hdd"] and got[0]["dated_hdd"] is None
+
+
+def test_without_any_box_every_station_is_elsewhere(spark):
+    none = DatedRegionBoxes.from_df(spark.createDataFrame([], REGION_BOX_HISTORY_SCHEMA))
+    raw = obs_df(spark, [obs("S1", OLD), obs("S1", NEW, lat=34.0, lon=-85.0)])
+    assert regional.station_region_changes(raw, none).count() == 0
+    run_ts = config.snapshot_run_ts()
+    silver = weather.silver_observations(
+        weather.bronze_observations(raw, run_ts), run_ts, config.COMBINED, config.SNAPSHOT_AS_OF)
+    got = regional.region_bounds_replay(silver, RegionBoxes.from_df(boxes_df(spark)), none, run_ts).collect()
+    assert len(got) == 2 and all(row.dated_station_count is None for row in got)

@@ -88,6 +88,9 @@ def test_feature_table_is_published_from_the_stored_join(spark, sf_small):
     from gridweather.plans import jobs
     from tests.compare import diff_rows
     refresh.combined_refresh(spark, sf_small, prefix="t_features")
+    monthly = spark.table("t_features_gold.weather_energy_monthly")
+    assert not diff_rows(monthly.collect(), jobs.weather_energy_monthly(spark, sf_small).collect())
+    assert Warehouse(spark, "", "t_features").properties("gold", "weather_energy_monthly")["quality"] == "gold"
     stored = refresh.publish_forecast_features(spark, prefix="t_features")
     assert not diff_rows(stored.collect(), jobs.forecast_features(spark, sf_small).collect())
     assert Warehouse(spark, "", "t_features").properties("gold", "forecast_features")["quality"] == "gold"

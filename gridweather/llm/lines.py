@@ -1,11 +1,14 @@
 """Line deduplication with a tree of line templates.
 
 Menus, notices and licence lines come back in many documents, often with a field
-that varies: a date, a name, a number.  Every line is parsed by a tree: its number
-of words leads to a branch, its leading words to a node.  Lines of one node that agree in
-most places share a template, which leaves the other places open.  Sentences
-inside a line are parsed like lines, so a passage is found wherever it stands.
-What an earlier document has too goes from the later ones.
+that varies: a date, a name, a number.  Lines are taken sentence by sentence, so a passage
+is found wherever it stands.  A sentence that an earlier document has word for word goes.
+
+Others are parsed by a tree of fixed depth: the number of words leads to a branch, the
+leading words to a node, and one more word that several sentences of the node have in the
+same place to a leaf.  The first sentence of a leaf is its template.  Those that agree with it in
+most places fill its fields with other words.  Once they come from several documents, the
+template recurs, and only its first document keeps it.
 """
 
 from __future__ import annotations
@@ -22,26 +25,15 @@ from gridweather.llm.storage import read_table, stored
 from gridweather.llm.words import Words, hash_words, mix, runs
 
 LEADING_WORDS = 3
-# Lines of a node share a template if so many of 100 words are equal, place by place.
+# Sentences share a template if so many of 100 words are equal to its own, place by place.
 LEAST_EQUAL = 70
-# Different lines of a large node are compared in parts of about this many.
-PART_LINES = 256
+# A template recurs if its different sentences come from at least so many documents.
+LEAST_DOCUMENTS = 3
 
 KEYED = "doc_id long, start int, end int, node long, key long"
-SIMILAR = "node long, key long"
 _STOPS, _CLOSING = np.frombuffer(b".!?", np.uint8), np.frombuffer(b"\"')]", np.uint8)
 
 
-def open_words(words: Words, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of the words, zero for those with digits; exact in lines of leading words only.
-
-    Lines are the ranges ``starts`` to ``ends`` of words and follow each other without gaps.
-    """
-    digits = np.concatenate([[0], np.cumsum((data >= ord("0")) & (data <= ord("9")))])
-    is_open = (digits[words.ends] > digits[words.starts]) & np.repeat(ends - starts > LEADING_WORDS, ends - starts)
-    return np.where(is_open, np.uint64(0), words.hashes)
-
-
 def sentence_starts(words: Words, data: np.ndarray) -> np.ndarray:
     """Whether each word begins a line or a sentence.
 
@@ -57,20 +49,28 @@ def sentence_starts(words: Words, data: np.ndarray) -> np.ndarray:
     return begins[:-1]
 
 
-def _keys(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Node and key (hash of all words) of lines, given as ranges of word hashes."""
+def _keys(words: Words, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Node and key (hash of all words) of sentences, given as ranges of words without gaps.
+
+    Leading words with digits do not count for the node.
+    """
     n = ends - starts
-    place = np.arange(len(hashes)) - np.repeat(starts, n)
-    # sums of hashes that depend on the place, so any stretch of a line is one subtraction
-    total = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(mix(hashes + mix(place.astype(np.uint64))), out=total[1:])
+    place = mix((np.arange(len(words.hashes)) - np.repeat(starts, n)).astype(np.uint64))
+    digits = np.concatenate([[0], np.cumsum((data >= ord("0")) & (data <= ord("9")))])
+    varies = digits[words.ends] > digits[words.starts]
+
+    # sums of hashes that depend on the place, so any stretch of a sentence is one subtraction
+    def total(hashes: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + place), dtype=np.uint64)])
+
+    every, leading = total(words.hashes), total(np.where(varies, np.uint64(0), words.hashes))
     count = mix(n.astype(np.uint64))
-    leading = total[np.minimum(starts + LEADING_WORDS, ends)] - total[starts]
-    return mix(leading + count), mix(total[ends] - total[starts] + count)
+    return (mix(leading[np.minimum(starts + LEADING_WORDS, ends)] - leading[starts] + count),
+            mix(every[ends] - every[starts] + count))
 
 
 def parse_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (doc_id, text) to lines with words and their sentences, if there are several.
+    """Rows (doc_id, text) to the sentences of all lines; a line with one sentence counts as a whole.
 
     ``start`` and ``end`` are places in the bytes of the text; a sentence ends where the next begins.
     """
@@ -87,88 +87,65 @@ def parse_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = hash_words(np.append(begin, offsets[-1]), data)
             if not len(words.hashes):
                 continue
-            starts, ends = words.offsets[:-1], words.offsets[1:]
-            has = np.flatnonzero(ends > starts)
-            parts = np.flatnonzero(sentence_starts(words, data))
-            part_ends = np.append(parts[1:], len(words.hashes))
-            line = np.searchsorted(starts[has], parts, "right") - 1
-            inner = np.bincount(line, minlength=len(has))[line] > 1
-            line = has[line]
-            part_stop = np.where(part_ends == ends[line], end[line],
-                                 words.starts[np.minimum(part_ends, len(words.hashes) - 1)])
-            nodes, keys = _keys(open_words(words, data, starts, ends), starts, ends)
-            part_nodes, part_keys = _keys(open_words(words, data, parts, part_ends), parts, part_ends)
-            of = np.concatenate([doc[has], doc[line[inner]]])
-            columns = [np.concatenate([begin[has], words.starts[parts[inner]]]) - offsets[of],
-                       np.concatenate([end[has], part_stop[inner]]) - offsets[of]]
+            starts = np.flatnonzero(sentence_starts(words, data))
+            ends = np.append(starts[1:], len(words.hashes))
+            line = np.searchsorted(words.offsets, starts, "right") - 1
+            alone = np.bincount(line)[line] == 1
+            stop = np.where(ends == words.offsets[line + 1], end[line],
+                            words.starts[np.minimum(ends, len(words.hashes) - 1)])
+            places = (np.where(alone, begin[line], words.starts[starts]), stop)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[first + of]), *(pa.array(c.astype(np.int32)) for c in columns),
-                 pa.array(np.concatenate([nodes[has], part_nodes[inner]]).view(np.int64)),
-                 pa.array(np.concatenate([keys[has], part_keys[inner]]).view(np.int64))],
+                [pa.array(ids[first + doc[line]]),
+                 *(pa.array((at - offsets[doc[line]]).astype(np.int32)) for at in places),
+                 *(pa.array(h.view(np.int64)) for h in _keys(words, data, starts, ends))],
                 ["doc_id", "start", "end", "node", "key"])
 
 
-def _similar_to_earlier(lines: np.ndarray, docs: np.ndarray, asks: np.ndarray) -> np.ndarray:
-    """Places of the asking lines (rows of word hashes) that are similar to one of an earlier document."""
-    found, left = [], np.flatnonzero(asks & (docs > docs.min()))
-    for i in np.argsort(docs, kind="stable"):
-        if not len(left):
-            break
-        equal = np.count_nonzero(lines[left] == lines[i], axis=1)
-        hit = (100 * equal >= LEAST_EQUAL * lines.shape[1]) & (docs[left] > docs[i])
-        found.append(left[hit])
-        left = left[~hit]
-    return np.concatenate(found) if found else left[:0]
-
-
-def similar_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (node, lines) to the keys of asking lines that are similar to one of an earlier document."""
+def word_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (node, key, from, line) with a hash of each word instead of the line."""
     for batch in batches:
-        lines = batch["lines"].flatten()
-        docs, keys, asks = (lines.field(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "key", "asks"))
-        hashes, counts = [], []
-        for _, offsets, data in runs(lines.field("line")):
+        for first, offsets, data in runs(batch["line"]):
             words = hash_words(offsets, data)
-            hashes.append(open_words(words, data, words.offsets[:-1], words.offsets[1:]))
-            counts.append(np.diff(words.offsets))
-        if not hashes:
-            continue
-        hashes, at = np.concatenate(hashes), np.concatenate([[0], np.cumsum(np.concatenate(counts))])
-        bounds = np.concatenate([[0], np.cumsum(batch["lines"].value_lengths().to_numpy())])
-        found = [a + _similar_to_earlier(hashes[at[a]:at[b]].reshape(b - a, -1), docs[a:b], asks[a:b])
-                 for a, b in zip(bounds[:-1], bounds[1:])]
-        nodes = np.repeat(batch["node"].to_numpy(), [len(f) for f in found])
-        yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(keys[np.concatenate(found)])], ["node", "key"])
-
-
-def _similar(kinds: DataFrame, texts: DataFrame) -> DataFrame:
-    """``node`` and ``key`` of the kinds of lines that are similar to one of an earlier document.
-
-    Large nodes are dealt out in parts.  Lines that have no match in their own part are
-    compared with all other parts of the node.
+            yield pa.RecordBatch.from_arrays(
+                [*(batch[c].slice(first, len(offsets) - 1) for c in ("node", "key", "from")),
+                 pa.ListArray.from_arrays(pa.array(words.offsets.astype(np.int32)),
+                                          pa.array((words.hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)))],
+                ["node", "key", "from", "words"])
+
+
+def recurring_templates(kinds: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node`` and ``key`` of sentences with a recurring template, and its first document, ``template_from``.
+
+    ``kinds`` are the different sentences (``node``, ``key``) with the place of the ``first`` of each.
+    A sentence is compared with one template only, so a node of any size takes one pass, and
+    all sentences of a template are like the one that stays.
     """
-    sizes = kinds.groupBy("node").agg(F.count("*").alias("n"), F.min("first.doc_id").alias("a"),
-                                      F.max("first.doc_id").alias("b")).where("n > 1 and a < b").select("node", "n")
+    large = kinds.groupBy("node").agg(
+        F.count("*").alias("n"), F.min("first.doc_id").alias("a"), F.max("first.doc_id").alias("b")).where(
+        (F.col("n") >= LEAST_DOCUMENTS) & (F.col("a") < F.col("b"))).select("node")
     line = F.substring(F.col("text").cast("binary"), F.col("first.start") + 1,
                        F.col("first.end") - F.col("first.start")).cast("string")
-    several = kinds.join(sizes, "node").withColumn("doc_id", F.col("first.doc_id")).join(texts, "doc_id").select(
-        "node", F.ceil(F.col("n") / PART_LINES).alias("parts"), "doc_id", "key", line.alias("line"))
-    entry = F.struct("doc_id", "key", "line", F.lit(True).alias("asks"))
-    parts = stored(several.withColumn("part", F.expr("pmod(key, parts)")).groupBy("node", "parts", "part")
-                   .agg(F.collect_list(entry).alias("lines")), "line-nodes")
-    inside = stored(parts.select("node", "lines").mapInArrow(similar_lines, SIMILAR), "similar-lines")
-    large = parts.where("parts > 1")
-    left = (large.select("node", "part", F.explode("lines").alias("line")).withColumn("key", F.col("line.key"))
-            .join(inside, ["node", "key"], "left_anti")
-            .groupBy("node", F.col("part").alias("from")).agg(F.collect_list("line").alias("asking")))
-    others = F.transform("lines", lambda x: x.withField("asks", F.lit(False)))
-    across = large.join(left, "node").where(F.col("part") != F.col("from")).select(
-        "node", F.concat(others, "asking").alias("lines"))
-    return inside.union(across.mapInArrow(similar_lines, SIMILAR)).distinct()
+    said = stored(kinds.join(large, "node").withColumn("doc_id", F.col("first.doc_id")).join(texts, "doc_id").select(
+        "node", "key", F.col("doc_id").alias("from"), line.alias("line")).mapInArrow(
+        word_lists, "node long, key long, from long, words array<int>"), "line-words")
+
+    placed = said.select("node", "key", F.explode(F.transform(
+        "words", lambda word, place: F.xxhash64("node", place, word))).alias("placed"))
+    common = placed.groupBy("placed").count().where(F.col("count") >= LEAST_DOCUMENTS).select("placed")
+    leaves = placed.join(common, "placed").groupBy("node", "key").agg(F.min("placed").alias("leaf"))
+    parsed = stored(said.join(leaves, ["node", "key"]), "line-leaves")
+    templates = stored(parsed.groupBy("leaf").agg(F.min(F.struct("from", "key", "words")).alias("template")),
+                       "line-templates")
+    equal = F.size(F.filter(F.zip_with("words", "template.words", lambda a, b: a == b), lambda same: same))
+    alike = stored(parsed.join(templates, "leaf").where(equal * 100 >= F.size("words") * LEAST_EQUAL).select(
+        "node", "key", "leaf", "from", F.col("template.from").alias("template_from")), "like-templates")
+    recurring = alike.select("leaf", "from").distinct().groupBy("leaf").count().where(
+        F.col("count") >= LEAST_DOCUMENTS).select("leaf")
+    return alike.join(recurring, "leaf").select("node", "key", "template_from")
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``dropped``: start and end of lines and sentences that an earlier document has.
+    """``doc_id`` and ``dropped``: start and end of the sentences that an earlier document has.
 
     Documents are ordered by ``doc_id``.  Repeats within one document do not count.
     """
@@ -181,10 +158,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     found = stored(keyed.join(shared, "node"), "shared-lines")
     kinds = stored(found.groupBy("node", "key").agg(F.min(F.struct("doc_id", "start", "end")).alias("first")),
                    "line-kinds")
-    similar = _similar(kinds, texts).withColumn("similar", F.lit(True))
-    first = stored(kinds.join(similar, ["node", "key"], "left").select(
-        "node", "key", F.col("first.doc_id").alias("from"), "similar"), "first-lines")
-    later = found.join(first, ["node", "key"]).where(F.col("similar") | (F.col("doc_id") > F.col("from")))
+    first = stored(kinds.join(recurring_templates(kinds, texts), ["node", "key"], "left").select(
+        "node", "key", F.coalesce("template_from", "first.doc_id").alias("from")), "first-lines")
+    later = found.join(first, ["node", "key"]).where(F.col("doc_id") > F.col("from"))
     return later.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("dropped"))
 
 
@@ -213,8 +189,9 @@ def cut(text: str, dropped: set[tuple[int, int]]) -> tuple[str, int]:
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """All documents and columns, with repeated lines and sentences gone from ``text``.
 
-    Adds ``n_dropped``, the number of lines and of single sentences gone, replacing a column
-    of that name.  Null and empty texts stay as they are, also those of rows without ``doc_id``.
+    Adds ``n_dropped``, the number of sentences gone, replacing a column of that name.  Null and
+    empty texts stay as they are, also those of rows without ``doc_id``.  Ids are whole numbers.
+    Rows that share an id count as one document.
     """
     @F.pandas_udf("text string, n int")
     def without(texts: pd.Series, dropped: pd.Series) -> pd.DataFrame:
@@ -222,13 +199,15 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
                 for text, spans in zip(texts, dropped)]
         return pd.DataFrame(rows, columns=["text", "n"])
 
-    gone = repeated_lines(documents).select(F.col("doc_id").alias("_id"), F.col("dropped").alias("_dropped"))
-    changed = F.when(F.col("_dropped").isNotNull(), F.col("text"))
-    return (documents.drop("n_dropped").join(gone, F.col("doc_id") == F.col("_id"), "left")
-            .withColumn("_left", without(changed, "_dropped"))
-            .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(F.col("_left.text")))
-            .withColumn("n_dropped", F.col("_left.n"))
-            .drop("_id", "_dropped", "_left"))
+    # the columns of the table stay inside a struct, so none can clash with those used here
+    rows = documents.drop("n_dropped")
+    changed = F.when(F.col("dropped").isNotNull(), F.col("row.text"))
+    gone = rows.select(F.struct("*").alias("row")).join(
+        repeated_lines(documents), F.col("row.doc_id") == F.col("doc_id"), "left").select(
+        "row", "dropped", without(changed, "dropped").alias("left"))
+    text = F.when(F.col("dropped").isNull(), F.col("row.text")).otherwise(F.col("left.text"))
+    return gone.select(*(text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in rows.columns),
+                       F.col("left.n").alias("n_dropped"))
 
 
 def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:

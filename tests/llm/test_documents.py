@@ -101,16 +101,47 @@ def _left_of(spark, *texts):
     return [r.text for r in lines.drop_repeated_lines(rows).orderBy("doc_id").collect()]
 
 
-def test_lines_that_agree_in_most_places_share_a_template(spark, monkeypatch):
+def test_sentences_with_a_recurring_template_stay_once(spark):
     # made-up notices
     notice = "this site is run by {} and all of its pages were last changed in {} by our staff"
-    texts = [notice.format("Ann", "May"), notice.format("Bob", "June"), "posted by user Ann today",
-             "posted by user Bob today", "posted by user Bob yesterday", "posted by nobody at all"]
-    want = [texts[0], "", texts[2], "", "", texts[5]]
-    assert _left_of(spark, *texts) == want
-    # the same with a large node, whose lines are compared in parts
-    monkeypatch.setattr(lines, "PART_LINES", 1)
-    assert _left_of(spark, *texts) == want
+    texts = [notice.format("Ann", "May"), notice.format("Bob", "June"), notice.format("Cy", "July"),
+             "posted by user Ann today", "posted by user Bob today", "posted by user Di today",
+             "posted by nobody at all"]
+    assert _left_of(spark, *texts) == [texts[0], "", "", texts[3], "", "", texts[6]]
+
+
+def test_facts_of_few_documents_stay(spark):
+    # made-up facts
+    fact = "The city of {} has {} thousand people living there today"
+    texts = [fact.format("Lyon", 500), fact.format("Kyoto", 1400)]
+    assert _left_of(spark, *texts) == texts
+    rows = [f"{i} {i + 1} {i * 7} {i * 9} {i + 4}" for i in range(5)]  # numbers are no template
+    assert _left_of(spark, *rows) == rows
+
+
+def test_what_goes_is_like_a_sentence_that_stays(spark):
+    rng = random.Random(4)
+    # made-up sentences, each a little unlike the one before and the last ones unlike the first
+    said, texts = [f"w{i}" for i in range(20)], []
+    said[:3] = ["it", "is", "said"]
+    for i in range(40):
+        said[rng.randrange(3, 20)] = f"new{i}"
+        texts.append(" ".join(said))
+    left = _left_of(spark, *texts)
+    kept = [text.split() for text in left if text]
+    assert 1 < len(kept) < len(texts)
+    for text, rest in zip(texts, left):
+        assert rest in ("", text)
+        assert any(sum(a == b for a, b in zip(text.split(), other)) >= 14 for other in kept)
+
+
+def test_columns_of_any_name_stay(spark):
+    rows = spark.createDataFrame([(1, "A line.", 5, "x", 2), (2, "A line.", 6, None, 3), (None, "A line.", 7, "y", 4)],
+                                 "doc_id long, text string, dropped int, _left string, row int")
+    got = lines.drop_repeated_lines(rows)
+    assert got.columns == [*rows.columns, "n_dropped"]
+    assert sorted(map(tuple, got.collect()), key=lambda r: r[2]) == [
+        (1, "A line.", 5, "x", 2, 0), (2, "", 6, None, 3, 1), (None, "A line.", 7, "y", 4, 0)]
 
 
 def test_short_lines_repeat_by_their_exact_words(spark):

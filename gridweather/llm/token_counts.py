@@ -4,7 +4,8 @@ Each text is cut into leaves of about a hundred characters at places where the
 tokenizer never joins what stands on both sides: before a single space between
 visible characters.  A segment tree over the leaves keeps sums of characters and
 tokens.  An edit finds its leaves from the sums, encodes only those, and corrects
-the sums on the way up.
+the sums on the way up.  Leaves that edits made long are cut again, so later edits stay
+cheap, and the tree goes on to the next edits.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEAF_CHARS = 128
+# An edited leaf longer than this is cut again.
+LONGEST_LEAF = 4 * LEAF_CHARS
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary's tokenizer splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -28,7 +31,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
 COUNTED = "n_tokens long, leaf_chars array<int>, leaf_tokens array<int>"
-EDITED = "text string, n_tokens_before long, n_tokens long, n_encoded_chars long"
+EDITED = f"text string, n_tokens_before long, n_tokens long, n_encoded_chars long, tree struct<{COUNTED}>"
 
 
 @lru_cache(maxsize=2)
@@ -51,7 +54,11 @@ class TokenTree:
     """A text in leaves, with sums of characters and tokens over them."""
 
     def __init__(self, parts: list[str], tokens: list[int], count: Callable[[str], int]):
-        self.parts, self.count, self.encoded = parts, count, 0
+        self.count, self.encoded = count, 0
+        self._build(parts, tokens)
+
+    def _build(self, parts: list[str], tokens: list[int]) -> None:
+        self.parts = parts
         self.width = 1 << max(0, len(parts) - 1).bit_length()
         self.sums = [(0, 0)] * (2 * self.width)
         for i, (part, n) in enumerate(zip(parts, tokens, strict=True)):
@@ -106,9 +113,22 @@ class TokenTree:
         while (i := self._filled(last, 1)) is not None and not self._safe(merged, self.parts[i]):
             merged, last = merged + self.parts[i], i
         self.encoded += len(merged)
-        for leaf in range(first + 1, last + 1):
-            self._set(leaf, "", 0)
-        self._set(first, merged, self.count(merged))
+        pieces = leaves(merged) if len(merged) > LONGEST_LEAF else [merged]
+        tokens = [self.count(piece) for piece in pieces]
+        spare = last + 1 - first - len(pieces)
+        if spare < 0:
+            # more leaves than before: the tree is built anew from the known counts
+            known = self.leaf_tokens
+            self._build([*self.parts[:first], *pieces, *self.parts[last + 1:]],
+                        [*known[:first], *tokens, *known[last + 1:]])
+        else:
+            for leaf, piece, n in zip(range(first, last + 1), [*pieces, *[""] * spare], [*tokens, *[0] * spare],
+                                      strict=True):
+                self._set(leaf, piece, n)
+
+    @property
+    def leaf_tokens(self) -> list[int]:
+        return [n for _, n in self.sums[self.width:self.width + len(self.parts)]]
 
     def _filled(self, leaf: int, step: int) -> int | None:
         leaf += step
@@ -152,8 +172,9 @@ def apply_edits(counted: DataFrame, ranks: bytes) -> DataFrame:
 
     ``edits`` is an array of (start, stop, text) in characters, applied in order, each
     to the text as the ones before leave it.  Null edits and null fields change nothing.
-    Returns ``doc_id``, the new ``text``, ``n_tokens_before``, ``n_tokens`` and
-    ``n_encoded_chars``, the characters that had to be encoded for it.
+    Returns ``doc_id``, the new ``text``, ``n_tokens_before``, ``n_tokens``,
+    ``n_encoded_chars``, the characters that had to be encoded for it, and the new ``tree``.
+    With further ``edits``, the result can be passed in again.
     """
     @F.pandas_udf(EDITED)
     def edited(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
@@ -170,8 +191,11 @@ def apply_edits(counted: DataFrame, ranks: bytes) -> DataFrame:
                 for change in changes if changes is not None else ():
                     if change and None not in (change["start"], change["stop"], change["text"]):
                         tree.edit(change["start"], change["stop"], change["text"])
-                rows.append(("".join(tree.parts), before, tree.tokens, tree.encoded))
-            yield pd.DataFrame(rows, columns=["text", "n_tokens_before", "n_tokens", "n_encoded_chars"])
+                filled = [(len(part), n) for part, n in zip(tree.parts, tree.leaf_tokens, strict=True) if part]
+                sums = {"n_tokens": tree.tokens, "leaf_chars": [size for size, _ in filled],
+                        "leaf_tokens": [n for _, n in filled]}
+                rows.append(("".join(tree.parts), before, tree.tokens, tree.encoded, sums))
+            yield pd.DataFrame(rows, columns=["text", "n_tokens_before", "n_tokens", "n_encoded_chars", "tree"])
 
     return counted.select("doc_id", edited("text", "tree.leaf_chars", "tree.leaf_tokens", "edits")
                           .alias("new")).select("doc_id", "new.*")

@@ -79,6 +79,25 @@ def test_edits_of_missing_texts(spark, ranks):
     assert {r.doc_id: (r.text, r.n_tokens) for r in got} == {1: ("new text", 2), 2: ("kept", 1), 3: ("", 0)}
 
 
+def test_edits_go_on_from_the_last_tree(spark, ranks):
+    count = token_counts._counter(ranks)
+    rows = spark.createDataFrame([(1, "some words " * 500), (2, ""), (3, None)], "doc_id long, text string")
+    edits = lambda start, text: F.array(F.struct(F.lit(start).alias("start"), F.lit(start).alias("stop"),
+                                                 F.lit(text).alias("text"))).alias("edits")
+    long = "and a very long addition " * 3000
+    once = token_counts.apply_edits(
+        token_counts.count_tokens(rows, ranks).select("*", edits(700, long)), ranks)
+    twice = token_counts.apply_edits(once.select("doc_id", "text", "tree", edits(40000, "x")), ranks).collect()
+    for r in twice:
+        before = {1: "some words " * 500}.get(r.doc_id, "")
+        text = before[:700] + long + before[700:]
+        assert r.text == text[:40000] + "x" + text[40000:]
+        assert (r.n_tokens_before, r.n_tokens) == (count(text), count(r.text))
+        assert r.n_encoded_chars <= 2 * token_counts.LONGEST_LEAF
+        assert sum(r.tree.leaf_chars) == len(r.text) and sum(r.tree.leaf_tokens) == r.n_tokens
+    assert rows.limit(0).transform(lambda none: token_counts.count_tokens(none, ranks)).count() == 0
+
+
 def test_neighbours_of_few_vectors_are_exact(spark):
     rng = random.Random(2)
     rows = [(i, [float(rng.randrange(-3, 4)) for _ in range(3)]) for i in range(60)]

@@ -3,7 +3,8 @@
 Documents of one source, or copies of one text, teach little when they share a
 sequence.  Each document goes to the fullest sequence that has room and holds
 neither its source nor its duplicate cluster; if there is none, a new one opens.
-A source with more documents than there are sequences counts as several.
+Where one source has more documents than there are full sequences, the caller chooses between
+sequences that stay partly empty and a few documents of that source in each.
 """
 
 from __future__ import annotations
@@ -81,10 +82,12 @@ def _bits(values: pd.Series) -> list[int]:
     return [bit.get(value, 0) for value in values]
 
 
-def pack_block(block: pd.DataFrame, capacity: int) -> pd.DataFrame:
+def pack_block(block: pd.DataFrame, capacity: int, share_large_sources: bool) -> pd.DataFrame:
     """Pack one block, largest documents first; whole sequences of long documents stand alone."""
     block = block.sort_values(["size", "doc_id"], ascending=[False, True], na_position="last")
-    sources = _dealt(block["source"].astype("string"), -(-int(block["size"].sum()) // capacity))
+    sources = block["source"].astype("string")
+    if share_large_sources:
+        sources = _dealt(sources, -(-int(block["size"].sum()) // capacity))
     bins, rows = Bins(capacity), []
     for doc_id, size, source, cluster, base in zip(
             block["doc_id"], block["size"], _bits(sources), _bits(block["cluster"]),
@@ -97,9 +100,12 @@ def pack_block(block: pd.DataFrame, capacity: int) -> pd.DataFrame:
 
 
 def pack(documents: DataFrame, size: Column, source: Column, cluster: Column,
-         capacity: int = CAPACITY) -> DataFrame:
+         capacity: int = CAPACITY, share_large_sources: bool = False) -> DataFrame:
     """Assign every document to sequences of ``capacity``.
 
+    A sequence holds one document of a source.  With ``share_large_sources``, a source with more
+    documents than full sequences are needed may have as many in each as it takes to fill them.
+
     Returns one row per piece: ``sequence_id``, ``offset`` in the sequence, ``doc_id``,
     ``part``, ``start`` in the document and ``length``.  Documents longer than a sequence
     are cut.  Sizes below 1 and null count as 1.  Null sources and clusters conflict with
@@ -119,14 +125,18 @@ def pack(documents: DataFrame, size: Column, source: Column, cluster: Column,
                        F.when(~F.col("no_source"), F.col("source").cast("string")).alias("source"),
                        F.when(~F.col("no_cluster"), F.col("cluster").cast("string")).alias("cluster"))
     return rows.groupBy("block").applyInPandas(
-        lambda block: pack_block(block, capacity),
+        lambda block: pack_block(block, capacity, share_large_sources),
         f"sequence_id long, offset long, doc_id {doc_type}, part long, start long, length long")
 
 
 def pack_documents(documents: DataFrame) -> DataFrame:
-    """Pack by words, one more for the end of each text; equal texts form a cluster."""
+    """Pack by words, one more for the end of each text; equal texts form a cluster.
+
+    Large sources share sequences: most corpora have one that would leave them half empty.
+    """
     words = F.size(F.array_remove(F.split("text", r"\s+"), ""))
-    return pack(documents, words + 1, F.col("source"), F.when(F.col("text") != "", F.md5("text")))
+    return pack(documents, words + 1, F.col("source"), F.when(F.col("text") != "", F.md5("text")),
+                share_large_sources=True)
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:

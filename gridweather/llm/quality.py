@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from gridweather.llm.storage import read_table
 
-# Labelled documents of each kind that training reads, and texts it takes from each.
+# Labelled documents of each kind that training reads, and pieces it takes from each, unless it
+# is told otherwise.  Few pieces keep very long texts from filling the dictionaries.
 SAMPLE_DOCUMENTS = 2000
 SAMPLE_PIECES = 2
 # One sampled document in this many calibrates the score instead of a dictionary.
@@ -71,32 +72,35 @@ class CompressionScorer:
                 break
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame) -> pd.DataFrame:
-    """At most ``SAMPLE_DOCUMENTS`` documents of each kind, cut to pieces of a few KB.
+def labelled_sample(documents: DataFrame, labels: DataFrame, size: int, n_pieces: int) -> pd.DataFrame:
+    """At most ``size`` documents of each kind, cut to pieces of a few KB.
 
     Documents are taken by the hash of their id, so the choice does not depend on order.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select(
         "doc_id", "quality", F.xxhash64(F.lit("sample"), "doc_id").alias("turn"))
-    chosen = [known.where(F.col("quality") == kind).orderBy("turn", "doc_id").limit(SAMPLE_DOCUMENTS)
+    chosen = [known.where(F.col("quality") == kind).orderBy("turn", "doc_id").limit(size)
               for kind in (0, 1)]
     # the sample has a fixed greatest size, so broadcasting it is safe
     chosen = F.broadcast(chosen[0].unionByName(chosen[1]))
     starts = F.sequence(F.lit(1), F.greatest(F.char_length("text"), F.lit(1)), F.lit(PIECE_BYTES // 2))
     pieces = documents.select("doc_id", "text").join(chosen, "doc_id").where(F.char_length("text") > 0)
     # pieces spread over the text, the first included
-    picked = F.filter(starts, lambda _, i: i % F.ceil(F.size(starts) / SAMPLE_PIECES) == 0)
+    picked = F.filter(starts, lambda _, i: i % F.ceil(F.size(starts) / n_pieces) == 0)
     return pieces.select("turn", "quality", F.explode(F.transform(
         picked, lambda s: F.substring("text", s, F.lit(PIECE_BYTES // 2)))).alias("text")).toPandas()
 
 
-def train(documents: DataFrame, labels: DataFrame) -> CompressionScorer:
-    """Train on ``labels`` (``doc_id``, ``quality`` 0 or 1), a bounded sample of them.
+def train(documents: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS,
+          sample_pieces: int = SAMPLE_PIECES) -> CompressionScorer:
+    """Train on ``labels`` (``doc_id``, ``quality`` 0 or 1), ``sample_documents`` of each kind at most.
+
+    Of each document, ``sample_pieces`` pieces spread over its text are read.
 
     With no labelled text of one kind, every document scores the share of good labels,
     or 0.5 if there are none.
     """
-    sample = labelled_sample(documents, labels)
+    sample = labelled_sample(documents, labels, sample_documents, sample_pieces)
     calibrates = sample["turn"] % CALIBRATE_ONE_IN == 0
     both = [sample[(sample["quality"] == kind) & ~calibrates]["text"].str.encode("utf-8").tolist()
             for kind in (1, 0)]

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridweather.llm import decontaminate, jaccard_join, language_model, lines, packing, quality
 
@@ -174,6 +175,14 @@ def test_packing_keeps_every_word_and_all_conflicts(documents, texts, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_a_large_source_shares_sequences_only_if_asked(spark):
+    rows = spark.createDataFrame([(i, "large" if i % 3 else None) for i in range(60)], "doc_id long, source string")
+    for share, most in ((False, 1), (True, 7)):
+        held = Counter(r.sequence_id for r in packing.pack(
+            rows, F.lit(10), F.col("source"), F.lit(None), 100, share_large_sources=share).collect() if r.doc_id % 3)
+        assert sum(held.values()) == 40 and max(held.values()) == most
+
+
 def test_tightest_compatible_sequence_is_found():
     bins = packing.Bins(10)
     assert bins.put(6, 1, 0) == (0, 0) and bins.put(7, 2, 0) == (1, 0)

@@ -63,9 +63,13 @@ def bronze_demand(records: DataFrame, run_ts: dt.datetime,
 
 
 def silver_demand(bronze: DataFrame, run_ts: dt.datetime,
-                  as_of: dt.date = config.SNAPSHOT_AS_OF) -> DataFrame:
-    """Clean demand: drop implausible values; dates only warn."""
-    kept = quality.apply_expectations(bronze, quality.demand_rules(as_of))
+                  as_of: dt.date = config.SNAPSHOT_AS_OF,
+                  cap_mwh: float = config.DEMAND_CAP_MWH) -> DataFrame:
+    """Clean demand: drop implausible values; dates only warn.
+
+    Large regions have real peaks above the usual cap; a higher ``cap_mwh`` keeps them.
+    """
+    kept = quality.apply_expectations(bronze, quality.demand_rules(as_of, cap_mwh))
     return kept.select(
         "date", "region_code", "region_name", "demand_mwh", "units", "_ingested_at",
         _ts(run_ts).alias("_processed_at"),
@@ -77,7 +81,8 @@ def demand_rule_report(bronze: DataFrame, as_of: dt.date = config.SNAPSHOT_AS_OF
     return quality.expectation_report(bronze, quality.demand_rules(as_of))
 
 
-def demand_rejects(bronze: DataFrame, as_of: dt.date = config.SNAPSHOT_AS_OF) -> DataFrame:
+def demand_rejects(bronze: DataFrame, as_of: dt.date = config.SNAPSHOT_AS_OF,
+                   cap_mwh: float = config.DEMAND_CAP_MWH) -> DataFrame:
     """Quarantine: bronze rows the demand rule removes, with the reason."""
     d = F.col("demand_mwh")
     reason = (
@@ -85,7 +90,7 @@ def demand_rejects(bronze: DataFrame, as_of: dt.date = config.SNAPSHOT_AS_OF) ->
         .when(d <= 0, F.lit("not_positive"))
         .otherwise(F.lit("at_or_over_cap"))
     )
-    rejected = quality.rejected_rows(bronze, quality.demand_rules(as_of))
+    rejected = quality.rejected_rows(bronze, quality.demand_rules(as_of, cap_mwh))
     return rejected.select(*RECORD_COLUMNS, reason.alias("reason"))
 
 

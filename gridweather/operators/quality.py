@@ -46,12 +46,12 @@ def weather_rules(profile: config.Profile, as_of: dt.date) -> list[Rule]:
     ]
 
 
-def demand_rules(as_of: dt.date) -> list[Rule]:
-    """Demand rules over bronze demand columns."""
+def demand_rules(as_of: dt.date, cap_mwh: float = config.DEMAND_CAP_MWH) -> list[Rule]:
+    """Demand rules over bronze demand columns; demand of ``cap_mwh`` a day or more is implausible."""
     d = F.col("demand_mwh")
     return [
         Rule("valid_demand", "drop",
-             lambda: (d > F.lit(0.0)) & (d < F.lit(config.DEMAND_CAP_MWH))),
+             lambda: (d > F.lit(0.0)) & (d < F.lit(float(cap_mwh)))),
         Rule("valid_date", "warn",
              lambda: F.col("date").between(F.lit(config.DEMAND_DATE_FLOOR), F.lit(as_of))),
     ]

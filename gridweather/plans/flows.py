@@ -28,6 +28,7 @@ class Flow:
     as_of: dt.date = config.SNAPSHOT_AS_OF
     run_ts: dt.datetime = field(default=None)
     profile: config.Profile = config.COMBINED
+    demand_cap_mwh: float = config.DEMAND_CAP_MWH
     _boxes: RegionBoxes | None = field(default=None, init=False, repr=False)
 
     def __post_init__(self):
@@ -71,7 +72,7 @@ class Flow:
         return demand.bronze_demand(self.demand_records(), self.run_ts)
 
     def silver_demand(self) -> DataFrame:
-        return demand.silver_demand(self.bronze_demand(), self.run_ts, self.as_of)
+        return demand.silver_demand(self.bronze_demand(), self.run_ts, self.as_of, self.demand_cap_mwh)
 
     # gold -----------------------------------------------------------------
     def regional_daily(self) -> DataFrame:

@@ -125,11 +125,12 @@ def combined_refresh(spark: SparkSession, base_dir: str,
     bronze_d = pub.publish(BRONZE_DEMAND, flow.bronze_demand())
     # load check: row count and a 10-row preview of what was landed
     log.info("bronze demand rows: %d; preview: %s", pub.built[-1][2], bronze_d.limit(10).collect())
-    demand_rules = quality.ObservedRules(quality.demand_rules(flow.as_of), f"demand_rules_{prefix}")
+    demand_rules = quality.ObservedRules(
+        quality.demand_rules(flow.as_of, flow.demand_cap_mwh), f"demand_rules_{prefix}")
     silver_d = pub.publish(
-        SILVER_DEMAND, demand.silver_demand(demand_rules.attach(bronze_d), flow.run_ts, flow.as_of))
+        SILVER_DEMAND, demand.silver_demand(demand_rules.attach(bronze_d), flow.run_ts, flow.as_of, flow.demand_cap_mwh))
     pub.publish(DEMAND_RULES, demand_rules.report(spark), report=False)
-    pub.publish(DEMAND_REJECTS, demand.demand_rejects(bronze_d, flow.as_of), report=False)
+    pub.publish(DEMAND_REJECTS, demand.demand_rejects(bronze_d, flow.as_of, flow.demand_cap_mwh), report=False)
     pub.publish(MONTHLY_DEMAND, demand.monthly_demand(silver_d, flow.run_ts))
 
     regional_daily = pub.publish(

@@ -143,3 +143,9 @@ def test_unreadable_period_keeps_the_row(spark):
 def test_only_demand_type_is_loaded(spark):
     rows = [rec(type_="D"), rec(type_="DF"), rec(type_="NG"), rec(type_=None), rec(type_="d")]
     assert demand.bronze_demand(records_df(spark, rows), RUN).count() == 1
+
+
+def test_a_higher_cap_keeps_real_peaks(spark):
+    bronze = demand.bronze_demand(records_df(spark, [rec(value="1200000"), rec(value="3000000")]), RUN)
+    assert demand.silver_demand(bronze, RUN).count() == 0
+    assert [r.demand_mwh for r in demand.silver_demand(bronze, RUN, cap_mwh=2_000_000).collect()] == [1200000.0]

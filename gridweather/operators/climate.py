@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridweather import config
 from gridweather.functions.bands import band
 from gridweather.functions.dates import month_start_ts
-from gridweather.functions.measures import as_fine, half_up, scaled_ratio
+from gridweather.functions.measures import as_fine, half_up, scaled_ratio, to_tenths
 
 # Years that make up a station's climate normal, both included.
 NORMAL_YEARS = (1991, 2020)
@@ -91,6 +91,40 @@ def weather_normalized_demand(daily: DataFrame, regional: DataFrame, fits: DataF
         (100 * (F.try_divide("normalized_demand_mwh", year_ago) - 1)).alias("growth_pct"))
 
 
+def _extreme_runs(days: DataFrame, place: str) -> DataFrame:
+    """The days of extreme ``temp_f``; consecutive ones of a place and category share a ``run``."""
+    category = band(F.col("temp_f"), config.EXTREME_BANDS, config.EXTREME_DEFAULT)
+    days = days.withColumn("weather_category", category).where(
+        F.col("weather_category") != config.EXTREME_DEFAULT)
+    # within a run, the day and its number grow alike
+    number = F.row_number().over(Window.partitionBy(place, "weather_category").orderBy("date"))
+    return days.withColumn("run", F.date_sub("date", number))
+
+
+def _extreme_temp() -> Column:
+    return F.when(F.col("weather_category") == "Extreme Cold", F.min("temp_f")).otherwise(
+        F.max("temp_f")).alias("extreme_temp_f")
+
+
+def station_day_sums(silver: DataFrame) -> DataFrame:
+    """Per station and day: maximum plus minimum in tenths, summed over the ``n`` rows that have both."""
+    mid2 = to_tenths(F.col("temp_max_c")) + to_tenths(F.col("temp_min_c"))
+    return silver.where(mid2.isNotNull()).groupBy("station", "date").agg(
+        F.sum(mid2).alias("mid2"), F.count("*").alias("n"))
+
+
+def station_spells(day_sums: DataFrame) -> DataFrame:
+    """Runs of consecutive days of extreme cold or heat per station.
+
+    Only extreme days are shuffled, and a window holds those of one station.
+    """
+    fahrenheit = scaled_ratio(F.col("mid2") * 9 + F.col("n") * 3200, F.col("n") * 100, 1)
+    days = day_sums.select("station", "date", fahrenheit.alias("temp_f"))
+    return _extreme_runs(days, "station").groupBy("station", "weather_category", "run").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("days"),
+        _extreme_temp()).drop("run")
+
+
 def weather_spells(regional: DataFrame, demand: DataFrame,
                    min_stations: int = config.MIN_STATIONS) -> DataFrame:
     """Runs of consecutive days of extreme cold or heat per region, with their demand.
@@ -100,17 +134,11 @@ def weather_spells(regional: DataFrame, demand: DataFrame,
     fahrenheit = half_up(as_fine(F.col("avg_temp_c")) * F.lit(1.8).cast("decimal(2,1)") + F.lit(32), 1)
     days = regional.where(F.col("station_count") >= min_stations).select(
         F.col("energy_region").alias("region"), "date", fahrenheit.alias("temp_f"))
-    category = band(F.col("temp_f"), config.EXTREME_BANDS, config.EXTREME_DEFAULT)
-    days = days.withColumn("weather_category", category).where(
-        F.col("weather_category") != config.EXTREME_DEFAULT)
-    # within a run, the day and its number grow alike
-    number = F.row_number().over(Window.partitionBy("region", "weather_category").orderBy("date"))
-    days = days.withColumn("run", F.date_sub("date", number))
+    days = _extreme_runs(days, "region")
     used = demand.groupBy(F.col("region_code").alias("region"), "date").agg(
         F.sum("demand_mwh").alias("sum"), F.count("demand_mwh").alias("n"), F.max("demand_mwh").alias("peak"))
     return days.join(used, ["region", "date"], "left").groupBy("region", "weather_category", "run").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("days"),
-        F.when(F.col("weather_category") == "Extreme Cold", F.min("temp_f"))
-        .otherwise(F.max("temp_f")).alias("extreme_temp_f"),
+        _extreme_temp(),
         F.try_divide(F.sum("sum"), F.sum("n")).alias("avg_demand_mwh"),
         F.max("peak").alias("peak_demand_mwh")).drop("run")

@@ -40,17 +40,18 @@ def point_regions(points: DataFrame, boxes: RegionBoxes) -> DataFrame:
 
 
 def regional_rows(silver: DataFrame, boxes: RegionBoxes,
-                  since: dt.date = config.REGIONAL_SINCE) -> DataFrame:
+                  since: dt.date | None = config.REGIONAL_SINCE) -> DataFrame:
     """Silver rows that feed the regional tables, tagged with their region.
 
-    Keeps rows dated ``since`` or later with both temperatures and a region
+    Keeps rows dated ``since`` or later (all days if None) with both temperatures and a region
     other than OTHER.  The date bound and the boxes' envelope are simple
     column predicates, so they are pushed into the Parquet scan.
     """
     lat, lon = F.col("latitude"), F.col("longitude")
+    if since is not None:
+        silver = silver.filter(F.col("date") >= F.lit(since))
     rows = silver.filter(
-        (F.col("date") >= F.lit(since))
-        & F.col("temp_max_c").isNotNull()
+        F.col("temp_max_c").isNotNull()
         & F.col("temp_min_c").isNotNull()
         & boxes.envelope(lat, lon)
     ).withColumn("energy_region", boxes.region(lat, lon))
@@ -105,7 +106,7 @@ def combine_partials(partials: DataFrame, run_ts: dt.datetime) -> DataFrame:
 
 
 def regional_daily_weather(silver: DataFrame, boxes: RegionBoxes, run_ts: dt.datetime,
-                           since: dt.date = config.REGIONAL_SINCE,
+                           since: dt.date | None = config.REGIONAL_SINCE,
                            base: int = config.DEGREE_DAY_BASE_C) -> DataFrame:
     """Per (date, grid region) since ``since``: stations, temperatures, rain, degree days."""
     return combine_partials(station_day_partials(regional_rows(silver, boxes, since), base), run_ts)

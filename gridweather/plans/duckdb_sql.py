@@ -615,11 +615,13 @@ SELECT w.station, w.year, w.month, w.avg_temp_c, {_rq("st", "100 * nt", 1)} AS n
   coalesce(nt, 0) AS normal_years
 FROM whole w LEFT JOIN normals n ON w.station = n.station AND w.month = n.month"""
 
-WEATHER_ENERGY_MONTHLY_SQL = f"""WITH {REGIONAL_CTE}, {BRONZE_DEMAND_CTE},
-latest AS (
+LATEST_DEMAND_CTE = """latest AS (
   SELECT DISTINCT ON (date, region_code) date, region_code, demand_mwh FROM bronze_demand
   WHERE demand_mwh > 0 AND demand_mwh < 1000000 AND date IS NOT NULL
-  ORDER BY date, region_code, fetched_at DESC NULLS LAST, demand_mwh DESC),
+  ORDER BY date, region_code, fetched_at DESC NULLS LAST, demand_mwh DESC)"""
+
+WEATHER_ENERGY_MONTHLY_SQL = f"""WITH {REGIONAL_CTE}, {BRONZE_DEMAND_CTE},
+{LATEST_DEMAND_CTE},
 used AS (
   SELECT region_code, year(date) AS y, month(date) AS m, count(*) AS demand_days,
     sum(demand_mwh) AS total, avg(demand_mwh) AS mean, max(demand_mwh) AS peak
@@ -638,15 +640,19 @@ SELECT energy_region AS region, CAST(felt.y AS INTEGER) AS year, CAST(felt.m AS
 FROM felt JOIN used ON energy_region = region_code AND felt.y = used.y AND felt.m = used.m"""
 
 # Two-variable least squares by Cramer's rule on the moments of each region.
-WEATHER_NORMALIZED_DEMAND_SQL = f"""WITH {WED_CTE},
-moments AS (
-  SELECT region, count(*) AS n, var_pop(heating_degree_days) AS hh, var_pop(cooling_degree_days) AS cc,
+DEGREE_DAY_FITS_CTE = """moments AS (
+  SELECT region, count(*) AS n, avg(heating_degree_days) AS mh, avg(cooling_degree_days) AS mc,
+    avg(demand_mwh) AS md, var_pop(heating_degree_days) AS hh, var_pop(cooling_degree_days) AS cc,
     covar_pop(heating_degree_days, cooling_degree_days) AS hc,
     covar_pop(heating_degree_days, demand_mwh) AS hd, covar_pop(cooling_degree_days, demand_mwh) AS cd
   FROM wed WHERE date >= DATE '2023-01-01' GROUP BY region),
 fits AS (
-  SELECT region, (hd * cc - cd * hc) / (hh * cc - hc * hc) AS h, (cd * hh - hd * hc) / (hh * cc - hc * hc) AS c
-  FROM moments WHERE n >= 3 AND hh > 0 AND cc > 0 AND hh * cc - hc * hc > 1e-9 * hh * cc),
+  SELECT region, (hd * cc - cd * hc) / (hh * cc - hc * hc) AS h, (cd * hh - hd * hc) / (hh * cc - hc * hc) AS c,
+    md - h * mh - c * mc AS intercept
+  FROM moments WHERE n >= 3 AND hh > 0 AND cc > 0 AND hh * cc - hc * hc > 1e-9 * hh * cc)"""
+
+WEATHER_NORMALIZED_DEMAND_SQL = f"""WITH {WED_CTE},
+{DEGREE_DAY_FITS_CTE},
 normals AS (
   SELECT energy_region, month(date) AS m, avg(heating_degree_days) AS normal_hdd,
     avg(cooling_degree_days) AS normal_cdd
@@ -687,6 +693,100 @@ SELECT region, category AS weather_category, first_date, max(s.date) AS last_dat
 FROM spells s LEFT JOIN silver_demand d ON s.region = d.region_code AND s.date = d.date
 GROUP BY region, category, first_date"""
 
+# Pairs of stations at most 100 km apart, from all pairs.
+NEAR_STATIONS_CTE = """places AS (SELECT station, radians(max(latitude)) AS lat, radians(max(longitude)) AS lon FROM silver GROUP BY station),
+near AS (
+  SELECT a.station, b.station AS other FROM places a JOIN places b ON a.station <> b.station
+  WHERE 2 * 6371 * asin(sqrt(sin((a.lat - b.lat) / 2) ** 2
+    + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2)) <= 100)"""
+
+# The mean of the standardised differences before and after every cut, as the test defines it.
+STATION_SERIES_BREAKS_SQL = f"""WITH {SILVER_WEATHER_CTE}, {NEAR_STATIONS_CTE},
+monthly AS (
+  SELECT station, make_date(year(date), month(date), 1) AS month_date,
+    {_rq("sum(t_max + t_min)", "20 * count(t_max + t_min)", 1)} AS temp
+  FROM silver GROUP BY ALL),
+anomalies AS (
+  SELECT station, month_date, temp - avg(temp) OVER (PARTITION BY station, month(month_date)) AS anomaly
+  FROM monthly WHERE temp IS NOT NULL),
+differences AS (
+  SELECT a.station, a.month_date, any_value(a.anomaly) - avg(o.anomaly) AS d
+  FROM anomalies a JOIN near ON near.station = a.station
+  JOIN anomalies o ON o.station = near.other AND o.month_date = a.month_date GROUP BY a.station, a.month_date),
+scaled AS (
+  SELECT *, count(*) OVER s AS n, row_number() OVER (PARTITION BY station ORDER BY month_date) AS k,
+    CASE WHEN max(d) OVER s - min(d) OVER s > 1e-9 THEN (d - avg(d) OVER s) / stddev_samp(d) OVER s END AS z
+  FROM differences WINDOW s AS (PARTITION BY station)),
+cuts AS (
+  SELECT station, n, k, lead(month_date) OVER (PARTITION BY station ORDER BY k) AS break_month,
+    k * (avg(z) OVER before) ** 2 + (n - k) * (avg(z) OVER after) ** 2 AS strength,
+    avg(d) OVER after - avg(d) OVER before AS shift_c
+  FROM scaled WHERE n >= 24
+  WINDOW before AS (PARTITION BY station ORDER BY k ROWS UNBOUNDED PRECEDING),
+    after AS (PARTITION BY station ORDER BY k ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING))
+SELECT station, n AS months, CASE WHEN strength IS NOT NULL THEN break_month END AS break_month, strength,
+  CASE WHEN strength IS NOT NULL THEN shift_c END AS shift_c
+FROM cuts QUALIFY row_number() OVER (PARTITION BY station ORDER BY round(strength, 9) DESC NULLS LAST, k) = 1"""
+
+# The fit of a row is the greatest, over all starts up to it, of the least mean up to any end from it on.
+DEMAND_RESPONSE_CURVE_SQL = f"""WITH {WED_CTE},
+felt AS (
+  SELECT region, avg_temp_c, CASE WHEN avg_temp_c <= 18 THEN 'cold' ELSE 'warm' END AS part, count(*) AS days,
+    avg(demand_mwh) AS mean_demand_mwh
+  FROM wed WHERE date >= DATE '2023-01-01' GROUP BY ALL),
+placed AS (
+  SELECT *, row_number() OVER o AS i, sum(days) OVER o AS w, sum(days * mean_demand_mwh) OVER o AS total FROM felt
+  WINDOW o AS (PARTITION BY region, part ORDER BY CASE WHEN part = 'cold' THEN -avg_temp_c ELSE avg_temp_c END)),
+means AS (
+  SELECT a.region, a.part, a.i AS first, b.i AS i,
+    (b.total - a.total + a.days * a.mean_demand_mwh) / (b.w - a.w + a.days) AS mean
+  FROM placed a JOIN placed b ON a.region = b.region AND a.part = b.part AND a.i <= b.i),
+least AS (
+  SELECT region, part, i, min(mean) OVER (PARTITION BY region, part, first ORDER BY i DESC) AS mean FROM means),
+fit AS (SELECT region, part, i, max(mean) AS fitted_demand_mwh FROM least GROUP BY ALL)
+SELECT region, avg_temp_c, part, days, mean_demand_mwh, fitted_demand_mwh FROM placed JOIN fit USING (region, part, i)"""
+
+# Weather of all years; the fits use recent days only.
+ALL_YEARS_CTE = WED_CTE.replace("s.date >= DATE '2020-01-01' AND ", "")
+
+WEATHER_YEAR_SCENARIOS_SQL = f"""WITH {ALL_YEARS_CTE}, {DEGREE_DAY_FITS_CTE},
+expected AS (
+  SELECT region, date, intercept + h * heating_degree_days + c * cooling_degree_days AS mwh
+  FROM regional JOIN fits ON region = energy_region WHERE station_count >= 5)
+SELECT region, CAST(year(date) AS INTEGER) AS weather_year, count(*) AS days, avg(mwh) AS mean_demand_mwh,
+  max(mwh) AS peak_demand_mwh, first(date ORDER BY mwh DESC, date) AS peak_date
+FROM expected GROUP BY ALL"""
+
+SIMILAR_PAST_DAYS_SQL = f"""WITH {REGIONAL_CTE}, {BRONZE_DEMAND_CTE}, {LATEST_DEMAND_CTE},
+days AS (
+  SELECT energy_region AS region, regional.date, demand_mwh, CAST(round(avg_temp_c * 10) AS BIGINT) AS t,
+    dayofweek(regional.date) IN (0, 6) AS weekend
+  FROM regional JOIN latest ON latest.date = regional.date AND region_code = energy_region WHERE station_count >= 5),
+patterns AS (
+  SELECT *, lag(t, 1) OVER o AS t1, lag(t, 2) OVER o AS t2 FROM days WINDOW o AS (PARTITION BY region ORDER BY date)
+  QUALIFY t2 IS NOT NULL),
+pairs AS (
+  SELECT a.region, a.date, b.date AS similar_date, a.demand_mwh, b.demand_mwh AS similar_demand_mwh,
+    (a.t - b.t) ** 2 + (a.t1 - b.t1) ** 2 + (a.t2 - b.t2) ** 2 AS apart
+  FROM patterns a JOIN patterns b ON a.region = b.region AND a.weekend = b.weekend AND b.date < a.date)
+SELECT region, date, CAST(row_number() OVER o AS INTEGER) AS rank, similar_date, sqrt(apart / 3) / 10 AS distance_c,
+  demand_mwh, similar_demand_mwh
+FROM pairs WINDOW o AS (PARTITION BY region, date ORDER BY apart, similar_date DESC) QUALIFY row_number() OVER o <= 5"""
+
+STATION_SPELL_STREAM_SQL = f"""WITH {SILVER_WEATHER_CTE},
+felt AS (
+  SELECT station, date, {_rq("CAST(sum(t_max + t_min) AS HUGEINT) * 9 + 3200 * count(*)", "100 * count(*)", 1)} AS f
+  FROM silver WHERE t_max + t_min IS NOT NULL GROUP BY ALL),
+extreme AS (
+  SELECT *, CASE WHEN f < 20 THEN 'Extreme Cold' ELSE 'Extreme Heat' END AS category FROM felt WHERE f < 20 OR f > 95),
+starts AS (
+  SELECT *, coalesce(lag(date) OVER (PARTITION BY station, category ORDER BY date) < date - 1, true) AS first FROM extreme),
+spells AS (
+  SELECT *, sum(first::INT) OVER (PARTITION BY station, category ORDER BY date) AS spell FROM starts)
+SELECT station, category AS weather_category, min(date) AS first_date, max(date) AS last_date, count(*) AS days,
+  CASE WHEN category = 'Extreme Cold' THEN min(f) ELSE max(f) END AS extreme_temp_f
+FROM spells GROUP BY station, category, spell"""
+
 # Jobs whose result has an exact SQL statement, by job name.
 EQUIVALENT_SQL = {
     name[: -len("_SQL")].lower(): value

@@ -75,8 +75,8 @@ class Flow:
         return demand.silver_demand(self.bronze_demand(), self.run_ts, self.as_of, self.demand_cap_mwh)
 
     # gold -----------------------------------------------------------------
-    def regional_daily(self) -> DataFrame:
-        return regional.regional_daily_weather(self.silver_weather(), self.boxes(), self.run_ts)
+    def regional_daily(self, since: dt.date | None = config.REGIONAL_SINCE) -> DataFrame:
+        return regional.regional_daily_weather(self.silver_weather(), self.boxes(), self.run_ts, since)
 
     def weather_energy_daily(self) -> DataFrame:
         return regional.weather_demand(self.regional_daily(), self.silver_demand(), self.run_ts)

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from gridweather import config
 from gridweather.functions.dates import parse_period as parse_period_column
-from gridweather.operators import analyses, climate, demand, models, regional, weather
+from gridweather.operators import analyses, capacity, climate, demand, models, regional, stations, weather
 from gridweather.plans.flows import Flow
 from gridweather.sources.versions import read_latest
 from gridweather.sources import pages
-from gridweather.sources.tables import new_run_dir
+from gridweather.sources.tables import Warehouse, new_run_dir
 
 
 def _flow(spark: SparkSession, base_dir: str, profile=config.COMBINED) -> Flow:
@@ -228,6 +228,38 @@ def extreme_weather_spells(spark: SparkSession, base_dir: str) -> DataFrame:
     return climate.weather_spells(f.regional_daily(), f.silver_demand())
 
 
+def station_series_breaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most likely break in each station's temperatures, such as a move or a new instrument."""
+    f = _flow(spark, base_dir)
+    silver = f.silver_weather()
+    return stations.series_breaks(stations.neighbour_differences(
+        weather.monthly_weather(silver, f.run_ts), stations.near_stations(stations.station_places(silver))))
+
+
+# --- capacity planning -----------------------------------------------------------
+
+def extreme_return_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How hot and how cold a region's day gets once in 10, 50 and 100 years."""
+    return capacity.return_levels(_flow(spark, base_dir).regional_daily(since=None))
+
+
+def demand_response_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each region's demand as a curve over temperature."""
+    return capacity.demand_response_curve(_wed(spark, base_dir))
+
+
+def weather_year_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each region would use today under the weather of every past year."""
+    return capacity.weather_year_scenarios(
+        _flow(spark, base_dir).regional_daily(since=None), degree_day_regression(spark, base_dir))
+
+
+def similar_past_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five earlier days most like each region-day in weather and day type."""
+    f = _flow(spark, base_dir)
+    return capacity.similar_past_days(f.regional_daily(), demand.latest_clean_demand(f.demand_records(), f.as_of))
+
+
 # --- station and regional profiles ------------------------------------------------
 
 def station_degree_days(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -424,3 +456,13 @@ def regional_daily_weather_stream(spark: SparkSession, base_dir: str) -> DataFra
         os.path.join(run, "checkpoint")))
     return read_latest(spark, os.path.join(run, "regional_daily"), "_year").select(
         *regional.REGIONAL_COLUMNS)
+
+
+def station_spell_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Maintain the cold spells and heat waves of every station from the observation stream."""
+    from gridweather.streaming import jobs as streams
+    warehouse = Warehouse(spark, spark.conf.get("spark.sql.warehouse.dir"), "gridweather_spells")
+    _run_stream(streams.station_spell_stream(
+        spark, _stream_source(base_dir, "observations"), warehouse,
+        os.path.join(new_run_dir(spark, "station_spell_stream"), "checkpoint")))
+    return warehouse.read("gold", "station_spells")

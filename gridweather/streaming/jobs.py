@@ -12,6 +12,9 @@ the region-days or station-months it touches are recomputed from all
 silver rows and merged into the gold table (see
 :mod:`gridweather.plans.incremental`).  Gold then equals the batch table
 over everything read, whatever the batch sizes or arrival order.
+
+Station spells need only two numbers per station-day, so Spark's own state
+keeps those, and the table of spells is derived from them after every batch.
 """
 
 from __future__ import annotations
@@ -25,9 +28,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridweather import config
 from gridweather.functions.regions import RegionBoxes
-from gridweather.operators import demand, quality, weather
+from gridweather.operators import climate, demand, quality, weather
 from gridweather.plans import incremental
 from gridweather.sources.inputs import DEMAND_RECORDS_SCHEMA, OBSERVATIONS_SCHEMA
+from gridweather.sources.tables import Warehouse
 
 
 def read_stream(spark: SparkSession, source: str, schema, max_files: int | None = None) -> DataFrame:
@@ -141,3 +145,26 @@ def regional_daily_weather_stream(spark: SparkSession, source: str, boxes: Regio
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
     return writer.start()
+
+
+def station_spell_stream(spark: SparkSession, source: str, warehouse: Warehouse, checkpoint: str,
+                         as_of: dt.date = config.SNAPSHOT_AS_OF, available_now: bool = True,
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the gold table ``station_spells`` current: cold spells and heat waves of every station.
+
+    A late row may change any old day, so no watermark ends the state.  It holds one small row per
+    station-day; for long histories set Spark's RocksDB state store, which keeps it on disk.  Every
+    batch derives all spells from the state and switches the table to them once they are written,
+    so a batch that is repeated after a stop gives the same table.
+    """
+    def publish(day_sums: DataFrame, _: int) -> None:
+        warehouse.materialize(climate.station_spells(day_sums), "gold", "station_spells",
+                              "Cold spells and heat waves of every station")
+
+    warehouse.ensure_layers()
+    rows = _clean_stream(read_stream(spark, source, OBSERVATIONS_SCHEMA, max_files_per_trigger), as_of)
+    writer = (climate.station_day_sums(rows).writeStream.outputMode("complete").foreachBatch(publish)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime="1 minute")
+    return writer.start()

@@ -42,6 +42,12 @@ LOOKED_AT = 5 / 16
 PIVOT_ROUNDS = 4
 # Candidates are sent to all tasks up to this number, and joined by a shuffle beyond.
 BROADCAST_ROWS = 1_000_000
+# One set in so many shows which shingles are common; those seen in COMMON of them are dealt to DEALT tasks.
+SEEN_OF = 16
+COMMON = 32
+DEALT = 64
+# A pivot meets at most about so many sets in one task.
+SETS_PER_PIVOT = 256
 
 SETS = "doc_id long, n long, tag long, shingles array<long>"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -109,10 +115,17 @@ def regions(sets: DataFrame) -> DataFrame:
 
     Of two linked sets, each has at most a quarter of its shingles outside the other.  So
     in any common order, one more than that many of the first shingles hold a common one.
-    Rare shingles come first.
+    Rare shingles come first.  What a part of the sets shows to be common gets its place from
+    there instead of a count, so that no task has to hold all sets with a common shingle.
     """
     held = sets.select("tag", "n", F.explode("shingles").alias("shingle"))
-    held = held.withColumn("sets", F.count("*").over(Window.partitionBy("shingle")))
+    common = stored(held.where(F.col("tag") % SEEN_OF == 0).groupBy("shingle").agg(
+        (F.count("*") * SEEN_OF).alias("about")).where(F.col("about") >= COMMON * SEEN_OF), "common-shingles")
+    if common.count() <= BROADCAST_ROWS:
+        common = F.broadcast(common)
+    dealt = F.when(F.col("about").isNotNull(), F.pmod(F.xxhash64("tag"), F.lit(DEALT)))
+    held = held.join(common, "shingle", "left").withColumn("part", dealt).withColumn(
+        "sets", F.coalesce("about", F.count("*").over(Window.partitionBy("shingle", "part")))).drop("about", "part")
     first = Window.partitionBy("tag").orderBy("sets", "shingle")
     held = held.withColumn("place", F.row_number().over(first)).where(
         (F.col("place") - 1) * 100 <= F.col("n") * (100 - SIMILAR_PERCENT))
@@ -160,12 +173,16 @@ def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 [batch["tag"], batch["pivot"], pa.array(distance), pa.array(linked), pa.array(lacks)],
                 ["tag", "pivot", "distance", "linked", "lacks"])
 
+    # thousands of near copies share a pivot, so its set goes to as many tasks as they need
+    copies = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / SETS_PER_PIVOT).alias("copies"))
     mine = sets.select("tag", F.col("shingles").alias("mine"))
-    theirs = sets.select(F.col("tag").alias("pivot"), F.col("shingles").alias("theirs"))
     if short:
         mine = mine.join(F.broadcast(pairs.select("tag")), "tag", "left_semi")
-        theirs = theirs.join(F.broadcast(pairs.select("pivot")), "pivot", "left_semi")
-    return pairs.join(mine, "tag").join(theirs, "pivot").select("tag", "pivot", "mine", "theirs").mapInArrow(
+        copies = F.broadcast(copies)
+    theirs = sets.select(F.col("tag").alias("pivot"), F.col("shingles").alias("theirs")).join(copies, "pivot").select(
+        "pivot", "theirs", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy"))
+    pairs = pairs.join(copies, "pivot").withColumn("copy", F.pmod(F.xxhash64("tag"), "copies"))
+    return pairs.join(mine, "tag").join(theirs, ["pivot", "copy"]).select("tag", "pivot", "mine", "theirs").mapInArrow(
         measure, "tag long, pivot long, distance double, linked boolean, lacks long")
 
 

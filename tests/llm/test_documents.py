@@ -1,5 +1,6 @@
 """Operators on documents against plain Python versions, on small made-up texts."""
 
+import itertools
 import math
 import random
 import re
@@ -50,20 +51,52 @@ def _words(text):
     return (text or "").encode().lower().split()
 
 
-def test_near_duplicates_equal_all_pairs(documents, texts, nothing):
+def _near_groups(texts):
+    """Set size and least linked id of every text, by comparing all pairs."""
     sets = {i: {tuple(w[j:j + 5]) for j in range(max(len(w) - 4, 1))} if (w := _words(t)) else set()
             for i, t in texts.items()}
     root = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and sets[a]:
-                    root[a] = root[b] = min(root[a], root[b])
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_duplicates(documents).collect()}
-    assert got == {i: (len(s), root[i]) for i, s in sets.items()}
+
+    def least(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for a, b in itertools.combinations(sorted(sets), 2):
+        common = len(sets[a] & sets[b])
+        if common and 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common):
+            low, high = sorted((least(a), least(b)))
+            root[high] = low
+    return {i: (len(s), least(i)) for i, s in sets.items()}
+
+
+def _found_groups(documents):
+    return {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.near_duplicates(documents).collect()}
+
+
+def test_near_duplicates_equal_all_pairs(documents, texts, nothing):
+    assert _found_groups(documents) == _near_groups(texts)
     assert jaccard_join.near_duplicates(nothing).count() == 0
 
 
+def test_large_groups_and_common_passages_lose_no_link(spark):
+    # made-up copies, most of them further from each other than from their original
+    rng = random.Random(9)
+    said = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    base, passage, texts = said(60), said(40), []
+    for i in range(800):
+        copy = list(base)
+        for _ in range(rng.choice((1, 1, 2, 3))):
+            copy[rng.randrange(60)] = f"new{i}"
+        texts.append(" ".join(copy))
+    texts += [" ".join(said(15) + passage + said(rng.randrange(9))) for _ in range(400)]
+    texts += [" ".join(base)]
+    rng.shuffle(texts)
+    want = _near_groups(dict(enumerate(texts)))
+    assert Counter(Counter(group for _, group in want.values()).values()).most_common(1)[0][0] == 1
+    assert _found_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")) == want
+
+
 def test_passages_equal_a_plain_search(spark, documents, texts, nothing):
     items = {1: texts[40].split("\n")[1], 2: " ".join(texts[25].split()[5:12]), 3: "one", 4: "", 5: None,
              6: "never said anywhere"}

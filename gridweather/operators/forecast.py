@@ -7,8 +7,11 @@ fitted pipeline, so a saved model needs nothing but the feature table.
 
 from __future__ import annotations
 
+import bisect
+import datetime as dt
 import math
 
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Interaction, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -93,3 +96,46 @@ def forecast_errors(forecasts: DataFrame) -> DataFrame:
     return forecasts.where("demand_lag1 is not null").groupBy("region").agg(
         F.count("*").alias("days"), error("predicted_demand").alias("model_error_mwh"),
         error("demand_lag1").alias("naive_error_mwh"))
+
+
+KNOWN_FEATURES = ("date date, region_code string, target_demand double, last_known_date date, last_known_demand double, "
+                  "known_avg_7 double, known_lag7 double")
+
+
+def _known_by_day(rows: pd.DataFrame) -> pd.DataFrame:
+    """One region's features: walks through its days and takes in values as they become known."""
+    rows = rows.sort_values("known_from")
+    arrivals = list(zip(rows["known_from"], rows["date"], rows["demand_mwh"]))
+    latest, known, dates, features, i = dict(zip(rows["date"], rows["demand_mwh"])), {}, [], [], 0
+    for day in sorted(latest):
+        while i < len(arrivals) and arrivals[i][0] <= day:
+            _, date, value = arrivals[i]
+            if date not in known:
+                bisect.insort(dates, date)
+            known[date] = value
+            i += 1
+        week = [known[date] for date in dates[-7:]]
+        features.append((day, rows["region_code"].iloc[0], latest[day], *(
+            (dates[-1], week[-1], math.fsum(week) / len(week)) if week else (None, None, None)),
+            known.get(day - dt.timedelta(7))))
+    return pd.DataFrame(features, columns=[field.split()[0] for field in KNOWN_FEATURES.split(", ")])
+
+
+def features_as_known(demand: DataFrame) -> DataFrame:
+    """Demand features of every region-day, from values fetched before that day began (UTC).
+
+    ``demand`` has ``date``, ``region_code``, ``demand_mwh`` and ``fetched_at``, repeats and re-fetched values
+    included.  The target is the value fetched last.  Of the values known on a day, the latest fetched counts
+    for each earlier date.  Rows without a date or region are left out; features are null where nothing was known.
+
+    Fetches are first reduced to one per date and day on which they became known, so a region's rows
+    are bounded by its days and re-fetches, not by how often a record repeats.
+    """
+    fetched_day = F.floor(F.unix_seconds("fetched_at") / 86400).cast("int")
+    known_from = F.date_from_unix_date(F.greatest(fetched_day, F.unix_date("date")) + 1)
+    arrivals = demand.dropna(subset=["date", "region_code"]).groupBy(
+        "region_code", "date", known_from.alias("known_from")).agg(
+        F.max_by("demand_mwh", F.struct("fetched_at", "demand_mwh")).alias("demand_mwh"))
+    features = arrivals.groupBy("region_code").applyInPandas(_known_by_day, KNOWN_FEATURES)
+    return features.select("*", F.dayofweek("date").alias("day_of_week"), F.month("date").alias("month"),
+                           F.dayofweek("date").isin(1, 7).cast("int").alias("is_weekend"))

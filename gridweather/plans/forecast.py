@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridweather.operators import analyses, forecast
+from gridweather.operators import analyses, demand, forecast, quality
 from gridweather.plans.flows import Flow
 from gridweather.plans.refresh import FORECAST_FEATURES, TableSpec
 from gridweather.sources.tables import Warehouse
@@ -22,6 +22,9 @@ MODELS = TableSpec("demand_forecast_model", "gold", "demand_forecast_model",
 ERRORS = TableSpec("demand_forecast_model", "gold", "demand_forecast_errors",
                    "Error of the demand forecast per region, next to the previous day's demand")
 
+AS_KNOWN = TableSpec("forecast_features_as_known", "gold", "forecast_features_as_known",
+                     "Demand features of every region-day, from values fetched before that day")
+
 
 def _warehouse(spark: SparkSession, prefix: str) -> Warehouse:
     return Warehouse(spark, spark.conf.get("spark.sql.warehouse.dir"), prefix)
@@ -60,3 +63,17 @@ def train_and_score(spark: SparkSession, features: DataFrame, train_before: dt.d
 def demand_forecast_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forecasts of each region's daily demand since 2025, by a model trained on the years before."""
     return train_and_score(spark, analyses.forecast_features(Flow(spark, base_dir).weather_energy_daily()))
+
+
+def store_features_as_known(flow: Flow, prefix: str = PREFIX) -> DataFrame:
+    """Write the features that a forecaster would really have had on each day, for training."""
+    warehouse = _warehouse(flow.spark, prefix)
+    warehouse.ensure_layers()
+    clean = quality.apply_expectations(demand.upsert_rows(flow.demand_records()),
+                                       quality.demand_rules(flow.as_of, flow.demand_cap_mwh))
+    return warehouse.materialize(forecast.features_as_known(clean), AS_KNOWN.layer, AS_KNOWN.table, AS_KNOWN.comment)
+
+
+def forecast_features_as_known(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Demand features from values already fetched when each day began."""
+    return store_features_as_known(Flow(spark, base_dir))

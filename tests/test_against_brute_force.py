@@ -1,5 +1,6 @@
 """Queries without an exact SQL statement, checked against brute force."""
 
+import datetime as dt
 import json
 import math
 from collections import defaultdict
@@ -9,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridweather.operators import regional
-from gridweather.plans import jobs
+from gridweather.operators import stations as station_series
+from gridweather.plans import jobs, station_counts
 from gridweather.plans.flows import Flow
 
 
@@ -130,3 +132,23 @@ def test_unpack_matches_python_json(spark, sf_mid):
     got = sorted((r["page_id"], r["record_index"], r["value"])
                  for r in jobs.demand_pages_unpack(spark, sf_mid).collect())
     assert got == expected
+
+
+def test_merged_station_counts_stay_within_their_error(spark, sf_mid):
+    flow = Flow(spark, sf_mid)
+    station_counts.store_sketches(flow, "counts_test")
+    rows = regional.regional_rows(flow.silver_weather(), flow.boxes(), since=None)
+    for first, last in ((dt.date(2021, 3, 9), dt.date(2023, 5, 31)), (dt.date(1900, 1, 1), dt.date(2030, 1, 31))):
+        want = {r[0]: r[1] for r in rows.where(F.col("date").between(first.replace(day=1), last)).groupBy(
+            "energy_region").agg(F.count_distinct("station")).collect()}
+        got = {r[0]: r[1] for r in station_counts.stations_between(spark, first, last, "counts_test").collect()}
+        assert want and got == {region: pytest.approx(n, rel=0.05) for region, n in want.items()}
+
+
+def test_sketches_count_a_station_once_over_many_months(spark):
+    rows = spark.range(60_000).select(
+        F.lit("PJM").alias("energy_region"), (F.col("id") % 20_000).cast("string").alias("station"),
+        F.add_months(F.lit(dt.date(2020, 1, 1)), (F.col("id") % 24).cast("int")).alias("date"))
+    got = station_series.station_counts(station_series.station_sketches(rows), "energy_region").collect()
+    assert got[0].approx_stations == pytest.approx(20_000, rel=0.05)
+    assert station_series.station_counts(station_series.station_sketches(rows.limit(0)), "energy_region").count() == 0

@@ -2,11 +2,12 @@
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from gridweather.operators.forecast import predict
+from gridweather.operators.forecast import features_as_known, predict
 from gridweather.plans import forecast
 
 SCHEMA = """date date, region string, avg_temp_c double, heating_degree_days double, cooling_degree_days double,
@@ -61,3 +62,28 @@ def test_the_forecast_beats_yesterdays_demand(spark, sf_mid):
     forecasts = forecast.demand_forecast_model(spark, sf_mid)
     assert forecasts.columns == ["date", "region", "target_demand", "predicted_demand"]
     assert forecasts.where("predicted_demand is null or isnan(predicted_demand)").count() == 0 < forecasts.count()
+
+
+def test_features_use_only_what_was_known(spark):
+    # made-up records with late, repeated and corrected fetches, some right at midnight
+    rng, first, rows = random.Random(11), dt.date(2024, 2, 1), []
+    midnight = lambda day: dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+    for d in range(50):
+        for _ in range(rng.choice((0, 1, 1, 2, 3))):
+            day = first + dt.timedelta(d)
+            fetched = midnight(day) + dt.timedelta(hours=rng.choice((-30, 5, 24, 24, 47, 72, 300)))
+            rows.append((day, "A", float(rng.randint(1, 99)), fetched))
+    rows += rows[:9] + [(first, None, 1.0, midnight(first)), (None, "A", 1.0, midnight(first)), (first, "B", 7.0, midnight(first))]
+    schema = "date date, region_code string, demand_mwh double, fetched_at timestamp"
+    got = {(r.region_code, r.date): r for r in features_as_known(spark.createDataFrame(rows, schema)).collect()}
+    assert set(got) == {(r[1], r[0]) for r in rows if r[0] and r[1]}
+    for (region, day), r in got.items():
+        own = sorted((row for row in rows if row[1] == region and row[0]), key=lambda row: (row[3], row[2]))
+        known = {row[0]: row[2] for row in own if row[0] < day and row[3] < midnight(day)}
+        week = [known[date] for date in sorted(known)[-7:]]
+        assert r.target_demand == {row[0]: row[2] for row in own}[day]
+        assert (r.last_known_date, r.last_known_demand) == (max(known, default=None), week[-1] if week else None)
+        assert r.known_avg_7 == (pytest.approx(sum(week) / len(week)) if week else None)
+        assert r.known_lag7 == known.get(day - dt.timedelta(7))
+        assert (r.day_of_week, r.month, r.is_weekend) == (day.isoweekday() % 7 + 1, day.month, int(day.weekday() > 4))
+    assert features_as_known(spark.createDataFrame([], schema)).count() == 0

@@ -65,3 +65,27 @@ def diff_rows(left, right, rel=1e-9, ordered=False, limit=5):
             if len(problems) >= limit:
                 break
     return problems
+
+
+def shuffled_rows(df) -> int:
+    """How many rows ``df`` writes to its shuffles when it runs."""
+    df.collect()
+    todo, total = [df._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            todo.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            todo.append(node.plan())
+        elif name == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+    return total
+
+
+def groups_before_shuffle(df) -> bool:
+    """Whether rows are grouped before their first shuffle; for plans without joins."""
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    last = {word: max((i for i, line in enumerate(lines) if word in line), default=-1) for word in ("Aggregate", "Exchange")}
+    return last["Aggregate"] > last["Exchange"]

@@ -29,17 +29,15 @@ class TableSpec:
     layer: str
     table: str
     comment: str
-    sort_by: tuple[str, ...] = ()
 
 
 BRONZE_WEATHER = TableSpec("weather_bronze_load", "bronze", "observations",
                            "Raw daily station observations as delivered, with ingest audit columns")
 BRONZE_DEMAND = TableSpec("demand_bronze_load", "bronze", "demand",
                           "Daily demand API records of type D, parsed and typed")
-# silver weather is written sorted by day: every gold table and analysis reads
-# it with a date bound (since 2020, the last 31 days), which then skips row groups
+# silver weather keeps the order of its deliveries: sorting would hold all rows of a task in memory
 SILVER_WEATHER = TableSpec("weather_silver_clean", "silver", "observations",
-                           "Cleaned daily station observations in metric units", ("date",))
+                           "Cleaned daily station observations in metric units")
 SILVER_DEMAND = TableSpec("demand_silver_clean", "silver", "demand",
                           "Daily regional demand with implausible values removed")
 WEATHER_REJECTS = TableSpec("weather_rejects", "silver", "observations_rejects",
@@ -80,8 +78,7 @@ class _Publisher:
         self.built: list[tuple[str, str, int]] = []
 
     def publish(self, spec: TableSpec, df: DataFrame, report: bool = True) -> DataFrame:
-        stored = self.wh.materialize(df, spec.layer, spec.table, spec.comment,
-                                     list(spec.sort_by) or None)
+        stored = self.wh.materialize(df, spec.layer, spec.table, spec.comment)
         if report:
             self.built.append((spec.job, spec.layer, stored.count()))
         return stored

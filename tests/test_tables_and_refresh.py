@@ -1,9 +1,11 @@
+import datetime as dt
 import tempfile
 
 import pytest
 
 from gridweather.plans import refresh
 from gridweather.sources.tables import Warehouse
+from tests.builders import obs, obs_df
 
 
 def test_write_replaces_data_and_schema(spark):
@@ -72,6 +74,19 @@ def test_weather_only_refresh_builds_four_tables(spark, sf_small):
         "recent_weather_dashboard"]
 
 
+@pytest.mark.parametrize("build", [refresh.weather_only_refresh, refresh.combined_refresh])
+def test_silver_keeps_the_order_of_its_deliveries(spark, sf_small, build):
+    # sorting would hold all rows of a write task in memory
+    base = tempfile.mkdtemp(prefix="unsorted-")
+    days = [dt.date(2023, 1, d) for d in (9, 3, 7, 1)]
+    obs_df(spark, [obs(date=d) for d in days]).coalesce(1).write.parquet(f"{base}/observations.parquet")
+    for name in ("demand_records", "region_boxes"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").write.parquet(f"{base}/{name}.parquet")
+    prefix = f"t_order_{build.__name__}"
+    build(spark, base, prefix=prefix)
+    assert [r.date for r in spark.table(f"{prefix}_silver.observations").collect()] == days
+
+
 def test_observed_rule_reports_equal_the_scanned_reports(spark, sf_small):
     from gridweather.plans import jobs
     refresh.combined_refresh(spark, sf_small, prefix="t_observed")

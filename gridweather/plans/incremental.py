@@ -1,19 +1,17 @@
 """Incremental maintenance of the regional and monthly gold tables.
 
 Storage layout: silver observations are kept in a Parquet table partitioned
-by year and batch id; the regional daily and monthly station tables are
-partitioned by year.  Year partitions keep the number of files each batch
-writes proportional to the years it touches (about 125 for a full history),
-not to the number of days, while a late row still reaches only its own year.
+by batch id, each batch in the order in which it came, so appending neither
+shuffles nor sorts.  Reports come mostly by day, so files and row groups cover
+few days, and a merge skips those of other years.  The regional daily and
+monthly station tables are partitioned by year.
 
 A batch of new observations is merged in three steps:
 
-1. the cleaned batch is appended to silver (partitioned by day and batch id,
-   so replaying a stream batch replaces the same files);
+1. the cleaned batch is appended to silver (partitioned by batch id, so
+   replaying a stream batch replaces the same files);
 2. the keys it touches -- region-days or station-months -- are recomputed
-   from *all* silver rows of those keys.  The touched keys are semi-joined
-   to silver on the year partition column, which lets dynamic partition
-   pruning skip every untouched year;
+   from *all* silver rows of those keys, reading only the touched years;
 3. the touched years of the gold table are written as a new version, and count
    once they are complete.  Rows of those years whose keys were not touched are
    carried over unchanged, ``_created_at`` included.  A merge that is stopped
@@ -25,8 +23,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridweather import config
@@ -46,64 +46,43 @@ def new_batch_id() -> int:
 def append_silver(spark: SparkSession, silver_path: str, batch: DataFrame, batch_id: int) -> None:
     """Append cleaned rows to the silver table, idempotently per batch id.
 
-    Silver is partitioned by ``(_year, _batch_id)`` and written with dynamic
+    Silver is partitioned by ``_batch_id`` and written with dynamic
     partition overwrite: writing the same batch id again replaces exactly
     the files of that batch, so a replayed stream batch lands once, while
     a new batch id always adds its rows.
     """
-    rows = batch.withColumns({_YEAR: F.year("date"),
-                              _BATCH: F.lit(batch_id).cast("long")})
-    # files sorted by day keep Parquet row-group statistics on ``date``
-    # tight, so the range filter of a merge skips most of a year
-    rows = rows.hint("rebalance", _YEAR).sortWithinPartitions(_YEAR, _BATCH, "date")
+    rows = batch.withColumn(_BATCH, F.lit(batch_id).cast("long"))
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(_YEAR, _BATCH).parquet(silver_path))
+     .partitionBy(_BATCH).parquet(silver_path))
 
 
-def read_silver(spark: SparkSession, silver_path: str,
-                years: DataFrame | None = None,
-                day_range: tuple[dt.date, dt.date] | None = None) -> DataFrame:
-    """Silver rows, optionally only those of the ``_year`` values in ``years``.
-
-    The year restriction is a semi-join on the partition column, planned
-    with dynamic partition pruning; ``day_range`` adds literal date bounds
-    that reach the Parquet reader as row-group filters.
-    """
-    silver = spark.read.parquet(silver_path)
-    if day_range is not None:
-        silver = silver.filter(F.col("date").between(F.lit(day_range[0]), F.lit(day_range[1])))
-    if years is not None:
-        silver = silver.join(years, _YEAR, "left_semi")
-    return silver.drop(_BATCH, _YEAR)
+def read_silver(spark: SparkSession, silver_path: str, years: list[int]) -> DataFrame:
+    """Silver rows of ``years``, as date bounds that let the Parquet reader skip other row groups."""
+    within = [F.col("date").between(F.lit(dt.date(y, 1, 1)), F.lit(dt.date(y, 12, 31))) for y in years]
+    return spark.read.parquet(silver_path).filter(reduce(or_, within)).drop(_BATCH)
 
 
 def batch_rows(spark: SparkSession, silver_path: str, batch_id: int) -> DataFrame:
     """The silver rows written by one batch (pruned to its batch partitions)."""
     return (spark.read.parquet(silver_path).filter(F.col(_BATCH) == F.lit(batch_id))
-            .drop(_BATCH, _YEAR))
+            .drop(_BATCH))
 
 
-def _day_range(days: DataFrame, first: str, last: str) -> tuple[dt.date, dt.date] | None:
-    """Least and greatest touched day: two scalars, read on the driver."""
-    lo, hi = days.agg(F.min(first), F.max(last)).first()
-    return None if lo is None else (lo, hi)
+def _years(keys: DataFrame, year: Column) -> list[int]:
+    """The years of the touched keys, a few numbers, read on the driver."""
+    return sorted(r[0] for r in keys.select(year.alias(_YEAR)).where(F.col(_YEAR).isNotNull()).distinct().collect())
 
 
-def _merge_partitions(spark: SparkSession, gold_path: str, recomputed: DataFrame,
-                      key: list[str], partition_by: str) -> None:
-    """Replace the touched partitions of ``gold_path`` with ``recomputed`` rows.
+def _merge_partitions(spark: SparkSession, gold_path: str, recomputed: DataFrame, touched: DataFrame,
+                      years: list[int], partition_by: str) -> None:
+    """Replace ``years`` of ``gold_path`` with ``recomputed`` rows, those of the ``touched`` keys.
 
-    Rows already stored in those partitions whose key was not recomputed
-    are kept as they are.
+    Rows already stored in those years with other keys are kept as they are.
     """
     existing = read_latest(spark, gold_path, partition_by)
     merged = recomputed
     if existing is not None:
-        parts = recomputed.select(partition_by).distinct()
-        carried = (
-            existing.join(parts, partition_by, "left_semi")
-            .join(recomputed.select(*key), key, "left_anti")
-        )
+        carried = existing.where(F.col(partition_by).isin(years)).join(touched, touched.columns, "left_anti")
         merged = recomputed.unionByName(carried.select(*recomputed.columns))
     write_version(merged, gold_path, partition_by)
 
@@ -112,34 +91,31 @@ def merge_regional_daily(spark: SparkSession, silver_path: str, gold_path: str,
                          batch_silver: DataFrame, boxes: RegionBoxes, run_ts: dt.datetime) -> None:
     """Recompute the region-days a batch touches and merge them into gold."""
     touched = regional.regional_rows(batch_silver, boxes).select("date", "energy_region").distinct()
-    span = _day_range(touched, "date", "date")
-    if span is None:
+    years = _years(touched, F.year("date"))
+    if not years:
         return
-    years = touched.select(F.year("date").alias(_YEAR)).distinct()
-    silver = read_silver(spark, silver_path, years, span)
-    rows = regional.regional_rows(silver, boxes).join(touched, ["date", "energy_region"], "left_semi")
+    rows = regional.regional_rows(read_silver(spark, silver_path, years), boxes).join(
+        touched, ["date", "energy_region"], "left_semi")
     recomputed = regional.combine_partials(regional.station_day_partials(rows), run_ts)
-    recomputed = recomputed.withColumn(_YEAR, F.year("date"))
-    _merge_partitions(spark, gold_path, recomputed, ["date", "energy_region"], _YEAR)
+    _merge_partitions(spark, gold_path, recomputed.withColumn(_YEAR, F.year("date")), touched, years, _YEAR)
 
 
 def merge_monthly_weather(spark: SparkSession, silver_path: str, gold_path: str,
                           batch_silver: DataFrame, run_ts: dt.datetime) -> None:
-    """Recompute the station-months a batch touches and merge them into gold."""
+    """Recompute the station-months a batch touches and merge them into gold.
+
+    The touched months are picked after summing up: a month is one row then, where its reports
+    would all be shuffled to meet the keys.
+    """
     touched = batch_silver.select(
         "station", F.year("date").alias("year"), F.month("date").alias("month")
     ).distinct()
-    firsts = touched.select(F.make_date("year", "month", F.lit(1)).alias("_first"))
-    span = _day_range(firsts.withColumn("_last", F.last_day("_first")), "_first", "_last")
-    if span is None:
+    years = _years(touched, F.col("year"))
+    if not years:
         return
-    years = touched.select(F.col("year").alias(_YEAR)).distinct()
-    silver = read_silver(spark, silver_path, years, span)
-    silver = silver.withColumns({"_y": F.year("date"), "_m": F.month("date")}).join(
-        touched.withColumnsRenamed({"year": "_y", "month": "_m"}),
-        ["station", "_y", "_m"], "left_semi").drop("_y", "_m")
-    recomputed = weather.monthly_weather(silver, run_ts)
-    _merge_partitions(spark, gold_path, recomputed, ["station", "year", "month"], "year")
+    recomputed = weather.monthly_weather(read_silver(spark, silver_path, years), run_ts).join(
+        touched, touched.columns, "left_semi").select(*weather.MONTHLY_COLUMNS)
+    _merge_partitions(spark, gold_path, recomputed, touched, years, "year")
 
 
 def merge_regional_batch(spark: SparkSession, root: str, observations: DataFrame,

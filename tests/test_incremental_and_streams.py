@@ -164,3 +164,12 @@ def test_retrying_a_batch_with_its_id_counts_it_once(spark):
     got = read_latest(spark, os.path.join(root, "regional_daily"), "_year").select(
         *regional.REGIONAL_COLUMNS).drop("_created_at")
     assert not diff_rows(got.collect(), batch_regional(spark, rows).drop("_created_at").collect())
+
+
+def test_appending_to_silver_neither_shuffles_nor_sorts(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="inc-"), "silver")
+    days = [dt.date(y, 1, 1) for y in (2023, 1999, 2024, 1960)]
+    raw = weather.bronze_observations(obs_df(spark, [obs(date=d) for d in days]).coalesce(1), RUN)
+    incremental.append_silver(spark, path, weather.silver_observations(raw, RUN), 1)
+    assert [r.date for r in incremental.batch_rows(spark, path, 1).collect()] == days
+    assert [r.date for r in incremental.read_silver(spark, path, [1999, 2024]).collect()] == [days[1], days[2]]

@@ -2,10 +2,11 @@
 
 ``regional_daily_weather`` aggregates in two levels.  Level one groups by
 (date, region, station) and keeps integer partial sums; level two groups by
-(date, region) and counts stations exactly.  Both levels are plain hash
-aggregations with map-side combine, so a station that reports the same day
-many times (or holds a large share of all rows) collapses before the
-shuffle, and the distinct count never materialises a set of station ids.
+(date, region) and counts stations exactly, so the distinct count never
+materialises a set of station ids.  Rows are shuffled once, by region-day,
+and both levels follow in the same task.  There are nearly as many
+station-days as rows; grouping them before the shuffle would hold those of a
+whole input split in memory.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gridweather import config
 from gridweather.functions.measures import as_fine, half_up, scaled_ratio, to_tenths
+from gridweather.functions.partitions import spread
 from gridweather.functions.regions import OTHER, DatedRegionBoxes, RegionBoxes
 
 REGIONAL_COLUMNS = [
@@ -69,6 +71,8 @@ def station_day_partials(rows: DataFrame, base: int = config.DEGREE_DAY_BASE_C)
     prcp = to_tenths(F.col("precipitation_mm"))
     mid2 = tmax + tmin
     base20 = F.lit(20 * base)
+    rows = spread(rows.select("date", "energy_region", "station", "temp_max_c", "temp_min_c", "precipitation_mm"),
+                  "date", "energy_region")
     return rows.groupBy("date", "energy_region", "station").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(mid2).alias("s_mid2"),

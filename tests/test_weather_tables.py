@@ -6,6 +6,7 @@ from gridweather import config
 from gridweather.functions.regions import RegionBoxes
 from gridweather.operators import demand, regional, weather
 from tests.builders import boxes_df, obs, obs_df, rec, records_df
+from tests.compare import groups_before_shuffle
 
 RUN = config.snapshot_run_ts()
 AS_OF = config.SNAPSHOT_AS_OF
@@ -149,3 +150,9 @@ def test_a_higher_cap_keeps_real_peaks(spark):
     bronze = demand.bronze_demand(records_df(spark, [rec(value="1200000"), rec(value="3000000")]), RUN)
     assert demand.silver_demand(bronze, RUN).count() == 0
     assert [r.demand_mwh for r in demand.silver_demand(bronze, RUN, cap_mwh=2_000_000).collect()] == [1200000.0]
+
+
+
+def test_regional_days_hold_no_groups_before_the_shuffle(spark):
+    rows = regional.regional_rows(silver_of(spark, [obs()]), RegionBoxes.from_df(boxes_df(spark)))
+    assert not groups_before_shuffle(regional.combine_partials(regional.station_day_partials(rows), RUN))

@@ -22,6 +22,7 @@ from gridweather.functions.measures import (
     tenths_to_unit,
     to_tenths,
 )
+from gridweather.functions.partitions import spread
 from gridweather.functions.regions import RegionBoxes
 from gridweather.operators import quality
 
@@ -314,11 +315,12 @@ def station_catalog(silver: DataFrame, boxes: RegionBoxes) -> DataFrame:
 def duplicate_station_days(raw: DataFrame) -> DataFrame:
     """Station-days reported more than once, exact repeats told from conflicts.
 
-    One scan, grouped by all source columns first: exact repeats collapse before
-    the shuffle, and the conflicting reports of a busy station-day spread over all
-    tasks.  Only counts are then grouped by station and day.
+    One scan, grouped by all source columns first, so the conflicting reports of a
+    busy station-day spread over all tasks.  Nearly all rows differ; grouping them
+    before the shuffle would hold a whole input split in memory and save nothing.
+    Only counts are then grouped by station and day.
     """
-    distinct_rows = raw.groupBy(*SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
+    distinct_rows = spread(raw, *SOURCE_COLUMNS).groupBy(*SOURCE_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
     g = distinct_rows.groupBy("station", "date").agg(
         F.sum("_c").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     ).filter(F.col("rows") > 1)

@@ -152,6 +152,9 @@ def test_a_higher_cap_keeps_real_peaks(spark):
     assert [r.demand_mwh for r in demand.silver_demand(bronze, RUN, cap_mwh=2_000_000).collect()] == [1200000.0]
 
 
+def test_duplicate_check_holds_no_groups_before_the_shuffle(spark):
+    assert not groups_before_shuffle(weather.duplicate_station_days(obs_df(spark, [obs(), obs()])))
+
 
 def test_regional_days_hold_no_groups_before_the_shuffle(spark):
     rows = regional.regional_rows(silver_of(spark, [obs()]), RegionBoxes.from_df(boxes_df(spark)))

@@ -173,3 +173,18 @@ def test_appending_to_silver_neither_shuffles_nor_sorts(spark):
     incremental.append_silver(spark, path, weather.silver_observations(raw, RUN), 1)
     assert [r.date for r in incremental.batch_rows(spark, path, 1).collect()] == days
     assert [r.date for r in incremental.read_silver(spark, path, [1999, 2024]).collect()] == [days[1], days[2]]
+
+
+def test_monthly_stream_equals_batch_after_restart_and_keeps_silver_in_order(spark):
+    rows = sample_rows()[::-1]  # newest rows first, oldest arrive late
+    run = tempfile.mkdtemp(prefix="stream-")
+    src, root, cp = (os.path.join(run, x) for x in ("in", "state", "cp"))
+    for part, chunk in (("a", rows[:25]), ("b", rows[25:])):
+        _land(spark, chunk, os.path.join(src, part), 1)
+        streams.monthly_weather_stream(spark, os.path.join(src, "*", "*"), root, cp).awaitTermination()
+    silver = weather.silver_observations(weather.bronze_observations(obs_df(spark, rows), RUN), RUN)
+    got = read_latest(spark, os.path.join(root, "monthly_weather"), "year").select(*weather.MONTHLY_COLUMNS)
+    assert not diff_rows(got.drop("_created_at").collect(),
+                         weather.monthly_weather(silver, RUN).drop("_created_at").collect())
+    first = incremental.batch_rows(spark, os.path.join(root, "silver"), 0).collect()
+    assert [r.date for r in first] == [r[1] for r in rows[:25] if r[6] != 700]

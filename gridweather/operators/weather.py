@@ -262,19 +262,30 @@ def station_quality_profile(bronze: DataFrame, profile: config.Profile = config.
     """Per station: raw rows, rows kept and dropped, repeats and completeness.
 
     One pass over bronze: the keep flag is the conjunction of the drop
-    rules, so silver never has to be re-joined to the raw rows.
+    rules, so silver never has to be re-joined to the raw rows.  Level one
+    groups by station and month and marks each reported day with a bit, so
+    distinct days are counted without a row for each of them.
     """
     keep = quality.keep_condition(quality.weather_rules(profile, as_of))
     score = completeness_score(F.col("temp_max"), F.col("temp_min"), F.col("precipitation"))
-    g = bronze.groupBy("station").agg(
+    months = bronze.groupBy("station", F.year("date").alias("_year"), F.month("date").alias("_month")).agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(keep).alias("kept_rows"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-        F.count_distinct("date").alias("_dates"),
-        F.avg(F.when(keep, score)).alias("avg_quality_score"),
+        F.bit_or(F.expr("shiftleft(1L, day(date))")).alias("_days"),
+        F.sum(F.when(keep, score)).alias("_score"),
         F.count_if(keep & (score == 3)).alias("full_score_rows"),
     )
+    g = months.groupBy("station").agg(
+        F.sum("raw_rows").alias("raw_rows"),
+        F.sum("kept_rows").alias("kept_rows"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.coalesce(F.sum(F.bit_count("_days")), F.lit(0)).alias("_dates"),
+        F.try_divide(F.sum("_score"), F.sum("kept_rows")).alias("avg_quality_score"),
+        F.sum("full_score_rows").alias("full_score_rows"),
+    )
     return g.select(
         "station", "raw_rows", "kept_rows",
         (F.col("raw_rows") - F.col("kept_rows")).alias("dropped_rows"),

@@ -6,7 +6,7 @@ from gridweather import config
 from gridweather.functions.regions import RegionBoxes
 from gridweather.operators import demand, regional, weather
 from tests.builders import boxes_df, obs, obs_df, rec, records_df
-from tests.compare import groups_before_shuffle
+from tests.compare import groups_before_shuffle, shuffled_rows
 
 RUN = config.snapshot_run_ts()
 AS_OF = config.SNAPSHOT_AS_OF
@@ -159,3 +159,12 @@ def test_duplicate_check_holds_no_groups_before_the_shuffle(spark):
 def test_regional_days_hold_no_groups_before_the_shuffle(spark):
     rows = regional.regional_rows(silver_of(spark, [obs()]), RegionBoxes.from_df(boxes_df(spark)))
     assert not groups_before_shuffle(regional.combine_partials(regional.station_day_partials(rows), RUN))
+
+
+def test_station_profile_shuffles_months_not_days(spark):
+    days = [dt.date(2023, 1, 1) + dt.timedelta(days=i) for i in range(300)]
+    raw = obs_df(spark, [obs(date=d) for d in days + days[:3]]).coalesce(1)
+    profile = weather.station_quality_profile(weather.bronze_observations(raw, RUN))
+    row = profile.first()
+    assert (row.raw_rows, row.repeated_rows, row.avg_quality_score) == (303, 3, 3.0)
+    assert shuffled_rows(profile) <= 12

@@ -10,9 +10,10 @@ the join rests on it:
    set.  Sets further apart than the threshold may share none and never meet.
 3. In each region one set is the pivot and all others are measured against it.  Those
    near it are one group from then on, and need no comparison with each other.
-   Others go on, together with the sets of groups that are near enough to the border:
-   sets whose distances to the pivot differ by more than the threshold cannot link.
-   They form the next, smaller region, with a new pivot, until one group is left.
+4. Sets of different groups are compared only if they may still be near.  What each has
+   that few others have, and what each lacks of the pivot, tells how far apart they are
+   at least.  So sets that lie around one pivot at some distance are told apart without
+   looking at them in pairs.
 
 So a group of thousands of near copies takes about one comparison for each, not one for
 each pair, and no link between groups is lost.
@@ -35,11 +36,13 @@ from gridweather.llm.words import hash_words, mix, runs
 SHINGLE_WORDS = 5
 # Least overlap of linked sets, in percent of their union.
 SIMILAR_PERCENT = 75
-REACH = 1 - SIMILAR_PERCENT / 100
-# Share of all shingles, by hash, that the first filter looks at.  It must exceed REACH.
+# Share of all shingles, by hash, that the first filter looks at.  It must exceed the share of its
+# shingles that a linked set may have to itself.
 LOOKED_AT = 5 / 16
-# Rounds of pivots; pairs still open after them are compared one by one.
-PIVOT_ROUNDS = 4
+# Shingles of up to so many sets are rare: each makes a region of its own.
+RARE = 64
+# What a set lacks of its pivot is counted in so many parts, by hash.
+PARTS = 16
 # Candidates are sent to all tasks up to this number, and joined by a shuffle beyond.
 BROADCAST_ROWS = 1_000_000
 # One set in so many shows which shingles are common; those seen in COMMON of them are dealt to DEALT tasks.
@@ -111,12 +114,16 @@ def candidate_sets(texts: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def regions(sets: DataFrame) -> DataFrame:
-    """Rows (``shingle``, ``tag``, ``own``, ``room``): the rare shingles under which near sets meet.
+    """Rows (``shingle``, ``tag``, ``common``, ``n``, ``apart``, ``room``): the shingles under which near sets meet.
 
     Of two linked sets, each has at most a quarter of its shingles outside the other.  So
-    in any common order, one more than that many of the first shingles hold a common one.
-    Rare shingles come first.  What a part of the sets shows to be common gets its place from
+    in any order that all sets follow, one more than that many of the first shingles hold one
+    of both.  Rare shingles come first.  What a part of the sets shows to be common gets its place from
     there instead of a count, so that no task has to hold all sets with a common shingle.
+
+    Sets that have a rare shingle in common meet under the rarest one.  Those that meet under a common
+    shingle for the first time share no rare one, so all rare shingles of both set them ``apart``.
+    Under a rare shingle only those that no other set has do so.
     """
     held = sets.select("tag", "n", F.explode("shingles").alias("shingle"))
     common = stored(held.where(F.col("tag") % SEEN_OF == 0).groupBy("shingle").agg(
@@ -126,52 +133,43 @@ def regions(sets: DataFrame) -> DataFrame:
     dealt = F.when(F.col("about").isNotNull(), F.pmod(F.xxhash64("tag"), F.lit(DEALT)))
     held = held.join(common, "shingle", "left").withColumn("part", dealt).withColumn(
         "sets", F.coalesce("about", F.count("*").over(Window.partitionBy("shingle", "part")))).drop("about", "part")
-    first = Window.partitionBy("tag").orderBy("sets", "shingle")
-    held = held.withColumn("place", F.row_number().over(first)).where(
+    of_set = Window.partitionBy("tag")
+    first = held.withColumn("place", F.row_number().over(of_set.orderBy("sets", "shingle"))).where(
         (F.col("place") - 1) * 100 <= F.col("n") * (100 - SIMILAR_PERCENT))
-    own = F.count(F.when(F.col("sets") == 1, 1)).over(Window.partitionBy("tag"))
+    # a set with more rare shingles than places has no common one here, so these counts are whole where they matter
+    counted = first.withColumns({"own": F.count(F.when(F.col("sets") == 1, 1)).over(of_set),
+                                 "rare": F.count(F.when(F.col("sets") <= RARE, 1)).over(of_set)})
+    is_common = F.col("sets") > RARE
     # linked sets differ by at most (1 - s) / (1 + s) of their sizes, s being the least overlap,
-    # and what each has to itself is part of that: the room of both together cannot be negative
-    room = F.col("n") * (100 - SIMILAR_PERCENT) - F.col("own") * (100 + SIMILAR_PERCENT)
-    return _with_room(stored(held.withColumn("own", own).where("sets > 1").select(
-        "shingle", "tag", "own", room.alias("room"), F.lit(None).cast("long").alias("missing")), "rare-shingles"))
-
-
-def _with_room(region: DataFrame) -> DataFrame:
-    """Leave out sets that differ too much from any other of their region, and sets left alone.
-
-    Two sets also differ where one lacks more of the first pivot's shingles (``missing``).
-    """
-    gap = F.coalesce("missing", F.lit(0)) * (100 + SIMILAR_PERCENT)
-    most = region.groupBy("shingle").agg(F.max(F.col("room") + gap).alias("lacking"),
-                                         F.max(F.col("room") - gap).alias("having"))
-    region = region.join(most, "shingle").where(
-        (F.col("room") - gap + F.col("lacking") >= 0) & (F.col("room") + gap + F.col("having") >= 0))
-    met = region.groupBy("shingle").agg(F.count("*").alias("met")).where("met > 1").select("shingle")
-    return region.drop("lacking", "having").join(met, "shingle")
+    # and what sets them apart is part of that: the room of both together cannot be negative
+    return stored(counted.where("sets > 1").select(
+        "shingle", "tag", is_common.alias("common"), "n",
+        F.when(is_common, F.col("rare")).otherwise(F.col("own")).alias("apart")).withColumn(
+        "room", F.col("n") * (100 - SIMILAR_PERCENT) - F.col("apart") * (100 + SIMILAR_PERCENT)), "regions")
 
 
 def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Exact overlap of pairs (``tag``, ``pivot``): adds ``distance``, ``linked`` and ``lacks``, the
-    number of the pivot's shingles that the set does not have."""
+    """Exact overlap of pairs (``tag``, ``pivot``): adds ``linked`` and ``lacks``, the numbers of the
+    pivot's shingles that the set does not have, in ``PARTS`` parts."""
     pairs = stored(pairs, "pairs")
     # a short list of pairs goes to all tasks, so that only the sets it names are shuffled
     short = pairs.count() <= BROADCAST_ROWS
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distance, linked = np.ones(len(batch)), np.zeros(len(batch), bool)
-            lacks = np.zeros(len(batch), np.int64)
+            linked, lacks = np.zeros(len(batch), bool), np.zeros((len(batch), PARTS), np.int32)
             mine, theirs = batch["mine"], batch["theirs"]
             for i in range(len(batch)):
-                a, b = mine[i].values.to_numpy(), theirs[i].values.to_numpy()
-                both = np.sort(np.concatenate([a, b]))
-                common = int((both[1:] == both[:-1]).sum())
-                union, lacks[i] = len(both) - common, len(b) - common
-                distance[i], linked[i] = 1 - common / union, 100 * common >= SIMILAR_PERCENT * union
+                a, b = (side[i].values.to_numpy().view(np.uint64) for side in (mine, theirs))
+                held = a.take(np.searchsorted(a, b), mode="clip") == b
+                common = int(held.sum())
+                linked[i] = 100 * common >= SIMILAR_PERCENT * (len(a) + len(b) - common)
+                lacks[i] = np.bincount((b[~held] % np.uint64(PARTS)).astype(np.int64), minlength=PARTS)
+            bounds = np.arange(0, lacks.size + 1, PARTS, dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch["tag"], batch["pivot"], pa.array(distance), pa.array(linked), pa.array(lacks)],
-                ["tag", "pivot", "distance", "linked", "lacks"])
+                [batch["tag"], batch["pivot"], pa.array(linked),
+                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(lacks.ravel()))],
+                ["tag", "pivot", "linked", "lacks"])
 
     # thousands of near copies share a pivot, so its set goes to as many tasks as they need
     copies = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / SETS_PER_PIVOT).alias("copies"))
@@ -183,59 +181,67 @@ def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         "pivot", "theirs", F.explode(F.sequence(F.lit(0).cast("long"), F.col("copies") - 1)).alias("copy"))
     pairs = pairs.join(copies, "pivot").withColumn("copy", F.pmod(F.xxhash64("tag"), "copies"))
     return pairs.join(mine, "tag").join(theirs, ["pivot", "copy"]).select("tag", "pivot", "mine", "theirs").mapInArrow(
-        measure, "tag long, pivot long, distance double, linked boolean, lacks long")
+        measure, "tag long, pivot long, linked boolean, lacks array<int>")
 
 
-def _next_regions(region: DataFrame, measured: DataFrame, roots: DataFrame) -> DataFrame:
-    """What is left of regions after all sets were measured against the pivot.
+def open_pairs(region: DataFrame, measured: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs (``tag``, ``pivot``) of a region that may link, though no links so far connect them.
 
-    ``party`` is the component that links found so far, in any region, put a set in.  A region
-    with one party is done.  In others, a set of the pivot's party stays only if a set of
-    another party may be in its reach by the triangle inequality.
+    ``party`` is the component that links found so far, in any region, put a set in.  Of two
+    parties in a region, one at least is not the pivot's: its sets seek, and meet all others.
+    Common shingles with the same pivot make one region, in which each set stands once.
     """
-    rows = region.drop("party").join(measured, ["tag", "pivot"]).join(
+    rows = region.select(F.when(F.col("common"), F.col("pivot")).otherwise(F.col("shingle")).alias("region"),
+                         "common", "tag", "pivot", "n", "room", "spare").distinct()
+    rows = rows.join(measured.drop("linked"), ["tag", "pivot"]).join(
         roots.select(F.col("node").alias("tag"), F.col("root").alias("party")), "tag", "left").join(
         roots.select(F.col("node").alias("pivot"), F.col("root").alias("home")), "pivot", "left")
-    rows = rows.withColumn("missing", F.coalesce("missing", "lacks")).withColumn("party", F.coalesce("party", "tag")).withColumn(
+    rows = rows.withColumn("party", F.coalesce("party", "tag")).withColumn(
         "seeks", F.col("party") != F.coalesce("home", "pivot"))
-    other = F.when(F.col("seeks"), F.col("distance"))
-    spread = rows.groupBy("shingle").agg(
-        F.min(other).alias("from"), F.max(other).alias("to"),
-        F.min("party").alias("least"), F.max("party").alias("most")).where("least != most")
-    slack = REACH + 1e-9
-    return _with_room(rows.join(spread, "shingle").where(F.col("seeks") | F.col("distance").between(
-        F.col("from") - slack, F.col("to") + slack)).select("shingle", "tag", "own", "room", "missing", "party", "seeks"))
+    spread = rows.groupBy("region", "common").agg(
+        F.max("room").alias("most"), F.max(F.when(F.col("seeks"), F.col("room"))).alias("most_seeking"),
+        F.ceil(F.count("*") / SETS_PER_PIVOT).alias("tasks"),
+        F.min("party").alias("least"), F.max("party").alias("greatest")).where("least != greatest")
+    spare = F.col("spare") * (100 + SIMILAR_PERCENT)
+    rows = stored(rows.join(spread, ["region", "common"]).where(
+        F.col("room") + spare + F.when(F.col("seeks"), F.col("most")).otherwise(F.col("most_seeking")) >= 0).select(
+        "region", "common", "tag", "party", "seeks", "n", (F.col("room") + spare / 2).alias("room"), "lacks", "tasks"),
+        "open-regions")
+    seeking = rows.where("seeks").select(
+        "region", "common", "tag", "party", "n", "room", "lacks",
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("tasks") - 1)).alias("task"))
+    others = rows.select("region", "common", F.pmod(F.xxhash64("tag"), "tasks").alias("task"), *(
+        F.col(name).alias(f"other_{name}") for name in ("tag", "party", "n", "room", "lacks")))
+    differ = sum(F.abs(F.col("lacks")[i] - F.col("other_lacks")[i]) for i in range(PARTS))
+    return seeking.join(others, ["region", "common", "task"]).where(
+        (F.col("party") != F.col("other_party"))
+        & (F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * SIMILAR_PERCENT)
+        & (F.col("room") + F.col("other_room") >= differ * (100 + SIMILAR_PERCENT))).select(
+        F.least("tag", "other_tag").alias("tag"), F.greatest("tag", "other_tag").alias("pivot")).distinct()
 
 
 def link_sets(sets: DataFrame) -> DataFrame:
     """Components (``node``, ``root``) of the tags that have links."""
-    region = regions(sets).withColumns({"party": F.col("tag"), "seeks": F.lit(True)})
-    roots = sets.select(F.col("tag").alias("node"), F.col("tag").alias("root")).limit(0)
-    for _ in range(PIVOT_ROUNDS):
-        region = stored(region, "regions")
-        if region.isEmpty():
-            return roots
-        # the set with the fewest shingles of its own is most likely the common original
-        pivots = region.where("seeks").groupBy("shingle").agg(
-            F.min_by("tag", F.struct("own", "tag")).alias("pivot"))
-        region = region.join(pivots, "shingle").where("tag != pivot")
-        measured = stored(distances(region.select("tag", "pivot").distinct(), sets), "distances")
-        roots = _join_roots(roots, measured)
-        region = _next_regions(region, measured, roots)
-    region = stored(region, "regions")
-    other = region.select("shingle", F.col("tag").alias("pivot"), F.col("party").alias("other_party"),
-                          F.col("room").alias("other_room"), F.col("missing").alias("other_missing"))
-    pairs = region.where("seeks").join(other, "shingle").where(
-        (F.col("party") != F.col("other_party")) & (F.col("room") + F.col("other_room") >= (
-            100 + SIMILAR_PERCENT) * F.abs(F.col("missing") - F.col("other_missing")))).select(
-        F.least("tag", "pivot").alias("tag"), F.greatest("tag", "pivot").alias("pivot")).distinct()
-    return _join_roots(roots, distances(pairs, sets))
-
-
-def _join_roots(roots: DataFrame, measured: DataFrame) -> DataFrame:
+    region = regions(sets)
+    # the set with the fewest shingles of its own is most likely the common original
+    pivots = region.groupBy("shingle").agg(
+        F.min(F.struct("apart", "tag")).alias("first"), F.max("room").alias("most")).select(
+        "shingle", "most", F.col("first.tag").alias("pivot"),
+        # rare shingles of the pivot may count twice: as what one set has, and as what the other lacks
+        F.col("first.apart").alias("spare"))
+    region = stored(region.join(pivots, "shingle").where("tag != pivot AND room + most >= 0").withColumn(
+        "spare", F.when(F.col("common"), F.col("spare")).otherwise(0)).drop("most", "apart"), "pivots")
+    measured = stored(distances(region.select("tag", "pivot").distinct(), sets), "distances")
+    roots = _join_roots(measured)
+    return _join_roots(distances(open_pairs(region, measured, roots), sets), roots)
+
+
+def _join_roots(measured: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     """Components after new links; those so far take part as links to their roots."""
-    found = measured.where("linked").select(F.col("tag").alias("a"), F.col("pivot").alias("b"))
-    return stored(components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(found)), "roots")
+    links = measured.where("linked").select(F.col("tag").alias("a"), F.col("pivot").alias("b"))
+    if roots is not None:
+        links = links.union(roots.select("node", "root"))
+    return stored(components(links), "roots")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:

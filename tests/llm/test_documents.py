@@ -97,6 +97,28 @@ def test_large_groups_and_common_passages_lose_no_link(spark):
     assert _found_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")) == want
 
 
+def test_copies_around_one_original_are_not_compared_in_pairs(spark, monkeypatch):
+    # made-up copies, each with two or three changed words; few link to the original or each other
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(60)]
+    texts = [" ".join(base)]
+    for _ in range(900):
+        copy = list(base)
+        for place in rng.sample(range(5, 55), rng.choice((2, 2, 2, 3))):
+            copy[place] = f"new{rng.randrange(8)}"
+        texts.append(" ".join(copy))
+    measured, distances = [], jaccard_join.distances
+
+    def counted(pairs, sets):
+        measured.append(pairs.count())
+        return distances(pairs, sets)
+
+    monkeypatch.setattr(jaccard_join, "distances", counted)
+    found = _found_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert found == _near_groups(dict(enumerate(texts)))
+    assert sum(measured) < 20 * len(texts)
+
+
 def test_passages_equal_a_plain_search(spark, documents, texts, nothing):
     items = {1: texts[40].split("\n")[1], 2: " ".join(texts[25].split()[5:12]), 3: "one", 4: "", 5: None,
              6: "never said anywhere"}

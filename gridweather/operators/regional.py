@@ -1,12 +1,11 @@
 """Regional weather: box assignment, regional daily aggregation, the join.
 
-``regional_daily_weather`` aggregates in two levels.  Level one groups by
-(date, region, station) and keeps integer partial sums; level two groups by
-(date, region) and counts stations exactly, so the distinct count never
-materialises a set of station ids.  Rows are shuffled once, by region-day,
-and both levels follow in the same task.  There are nearly as many
-station-days as rows; grouping them before the shuffle would hold those of a
-whole input split in memory.
+``regional_daily_weather`` aggregates in two levels.  Level one keeps integer
+partial sums of every region-day and, for every station and month, the reported
+days as bits; level two turns the bits back into days and so counts the stations
+of a region-day exactly.  There are nearly as many station-days as rows, so no
+step holds a group or a set of ids for them.  Rows are shuffled once, by region
+and month, and both levels follow in the same task.
 """
 
 from __future__ import annotations
@@ -61,34 +60,46 @@ def regional_rows(silver: DataFrame, boxes: RegionBoxes,
 
 
 def station_day_partials(rows: DataFrame, base: int = config.DEGREE_DAY_BASE_C) -> DataFrame:
-    """Level one: per (date, region, station) integer partial sums.
+    """Level one: integer partial sums per region-day, reported days per station and month.
 
+    Every row counts in two groups: that of its day (``_sums``), which has the sums, and that of
+    its station and month, which has the days as bits, bit 0 for rows without a date.
     Temperatures are in tenths; ``mid2`` is tmax + tmin, twice the midpoint,
     so degree days per row are ``max(20*base - mid2, 0) / 20`` exactly.
     """
+    sums = F.col("_sums")
     tmax = to_tenths(F.col("temp_max_c"))
     tmin = to_tenths(F.col("temp_min_c"))
     prcp = to_tenths(F.col("precipitation_mm"))
     mid2 = tmax + tmin
     base20 = F.lit(20 * base)
-    rows = spread(rows.select("date", "energy_region", "station", "temp_max_c", "temp_min_c", "precipitation_mm"),
-                  "date", "energy_region")
-    return rows.groupBy("date", "energy_region", "station").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(mid2).alias("s_mid2"),
-        F.min("temp_min_c").alias("lo"),
-        F.max("temp_max_c").alias("hi"),
-        F.sum(F.greatest(base20 - mid2, F.lit(0))).alias("s_hdd20"),
-        F.sum(F.greatest(mid2 - base20, F.lit(0))).alias("s_cdd20"),
-        F.sum(prcp).alias("s_prcp"),
-        F.count(prcp).alias("n_prcp"),
+    rows = spread(rows.select(F.trunc("date", "month").alias("_month"), "date", "energy_region", "station",
+                              "temp_max_c", "temp_min_c", "precipitation_mm"), "_month", "energy_region")
+    rows = rows.withColumn("_sums", F.explode(F.array(F.lit(True), F.lit(False))))
+    return rows.groupBy(
+        "_month", "energy_region", "_sums",
+        F.when(sums, F.col("date")).alias("date"), F.when(~sums, F.col("station")).alias("station"),
+    ).agg(
+        F.bit_or(F.when(~sums, F.expr("shiftleft(1L, coalesce(day(date), 0))"))).alias("_days"),
+        F.count_if(sums).alias("n"),
+        F.sum(F.when(sums, mid2)).alias("s_mid2"),
+        F.min(F.when(sums, F.col("temp_min_c"))).alias("lo"),
+        F.max(F.when(sums, F.col("temp_max_c"))).alias("hi"),
+        F.sum(F.when(sums, F.greatest(base20 - mid2, F.lit(0)))).alias("s_hdd20"),
+        F.sum(F.when(sums, F.greatest(mid2 - base20, F.lit(0)))).alias("s_cdd20"),
+        F.sum(F.when(sums, prcp)).alias("s_prcp"),
+        F.count(F.when(sums, prcp)).alias("n_prcp"),
     )
 
 
 def combine_partials(partials: DataFrame, run_ts: dt.datetime) -> DataFrame:
     """Level two: per (date, region) exact station count, means, degree days."""
-    g = partials.groupBy("date", "energy_region").agg(
-        F.count(F.lit(1)).alias("station_count"),
+    sums, day = F.col("_sums"), F.col("_day")
+    days = partials.withColumn("_day", F.explode(F.array(*[F.lit(d) for d in range(32)]))).where(
+        F.when(sums, day == 0).otherwise(F.expr("shiftright(_days, _day) & 1") == 1))
+    date = F.when(sums, F.col("date")).otherwise(F.date_add("_month", day - 1))
+    g = days.withColumn("date", date).groupBy("_month", "energy_region", "date").agg(
+        F.count_if(~sums).alias("station_count"),
         F.sum("n").alias("n"),
         F.sum("s_mid2").alias("s_mid2"),
         F.min("lo").alias("min_temp_c"),

@@ -89,13 +89,17 @@ def _merge_partitions(spark: SparkSession, gold_path: str, recomputed: DataFrame
 
 def merge_regional_daily(spark: SparkSession, silver_path: str, gold_path: str,
                          batch_silver: DataFrame, boxes: RegionBoxes, run_ts: dt.datetime) -> None:
-    """Recompute the region-days a batch touches and merge them into gold."""
+    """Recompute the region-days a batch touches and merge them into gold.
+
+    The touched keys, at most one for each region and day, are broadcast, so reports are not shuffled
+    to meet them.
+    """
     touched = regional.regional_rows(batch_silver, boxes).select("date", "energy_region").distinct()
     years = _years(touched, F.year("date"))
     if not years:
         return
     rows = regional.regional_rows(read_silver(spark, silver_path, years), boxes).join(
-        touched, ["date", "energy_region"], "left_semi")
+        F.broadcast(touched), ["date", "energy_region"], "left_semi")
     recomputed = regional.combine_partials(regional.station_day_partials(rows), run_ts)
     _merge_partitions(spark, gold_path, recomputed.withColumn(_YEAR, F.year("date")), touched, years, _YEAR)
 

@@ -161,6 +161,17 @@ def test_regional_days_hold_no_groups_before_the_shuffle(spark):
     assert not groups_before_shuffle(regional.combine_partials(regional.station_day_partials(rows), RUN))
 
 
+def test_regional_days_group_station_months_not_station_days(spark):
+    boxes = RegionBoxes.from_df(boxes_df(spark))
+    days = [dt.date(2023, 1, 1) + dt.timedelta(days=i) for i in range(59)]
+    reports = [obs(station=f"S{s}", date=d) for s in range(20) for d in days if (d.day + s) % 10]
+    reports += reports[:7] + [obs(station=f"S{s}", date=None) for s in (1, 1, 2)]
+    partials = regional.station_day_partials(regional.regional_rows(silver_of(spark, reports), boxes, since=None))
+    assert partials.count() == 59 + 1 + 20 * 2 + 2  # days, no date; stations of two months and of no date
+    counts = {r["date"]: r["station_count"] for r in regional.combine_partials(partials, RUN).collect()}
+    assert counts == {None: 2} | {d: 18 for d in days}
+
+
 def test_station_profile_shuffles_months_not_days(spark):
     days = [dt.date(2023, 1, 1) + dt.timedelta(days=i) for i in range(300)]
     raw = obs_df(spark, [obs(date=d) for d in days + days[:3]]).coalesce(1)

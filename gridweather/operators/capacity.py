@@ -11,9 +11,8 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 from gridweather import config
 from gridweather.functions.measures import as_fine, to_tenths
@@ -24,32 +23,70 @@ EULER_GAMMA = 0.5772156649015329
 GUMBEL_SHAPE = 1e-8
 
 
-def _l_skewness(shape: float) -> float:
+# Lanczos' series for the gamma function, with g = 7
+LANCZOS = (0.99999999999980993, 676.5203681218851, -1259.1392167224028, 771.32342877765313, -176.61502916214059,
+           12.507343278686905, -0.13857109526572012, 9.9843695780195716e-6, 1.5056327351493116e-7)
+
+
+# The formulas take numbers with ``math`` or columns with Spark's functions.
+
+def _l_skewness(shape, of=math):
     """Third over second L-moment of an extreme value distribution; falls as ``shape`` grows."""
-    if abs(shape) < GUMBEL_SHAPE:
-        return 2 * math.log(3) / math.log(2) - 3
-    return 2 * math.expm1(-shape * math.log(3)) / math.expm1(-shape * math.log(2)) - 3
+    return 2 * of.expm1(-shape * math.log(3)) / of.expm1(-shape * math.log(2)) - 3
+
+
+GUMBEL_SKEWNESS = 2 * math.log(3) / math.log(2) - 3
+
+
+def _chances(years: tuple[int, ...]) -> list[float]:
+    """log(-log(1 - p)) of the yearly chance p of exceeding each level."""
+    return [math.log(-math.log1p(-1 / y)) for y in years]
+
+
+def _gumbel_levels(l1, l2, years: tuple[int, ...]) -> list:
+    return [l1 - l2 / math.log(2) * (EULER_GAMMA + chance) for chance in _chances(years)]
+
+
+def _shaped_levels(l1, l2, shape, gamma, years: tuple[int, ...], of=math) -> list:
+    scale = -l2 * shape / (gamma * of.expm1(-shape * math.log(2)))
+    return [l1 + scale * (gamma - of.exp(shape * chance)) / shape for chance in _chances(years)]
 
 
 def extreme_value_levels(l1: float, l2: float, l3: float, years: tuple[int, ...] = RETURN_YEARS) -> list[float]:
     """Values exceeded once in ``years``, by the extreme value distribution with these L-moments."""
     low, high = -1.0, 64.0
     while low < (shape := (low + high) / 2) < high:
-        low, high = (shape, high) if _l_skewness(shape) > l3 / l2 else (low, shape)
-    # log(-log(1 - p)) of the yearly chance p of exceeding the level
-    chances = [math.log(-math.log1p(-1 / y)) for y in years]
+        skewness = GUMBEL_SKEWNESS if abs(shape) < GUMBEL_SHAPE else _l_skewness(shape)
+        low, high = (shape, high) if skewness > l3 / l2 else (low, shape)
     if abs(shape) < GUMBEL_SHAPE:
-        scale = l2 / math.log(2)
-        return [l1 - scale * (EULER_GAMMA + chance) for chance in chances]
-    gamma = math.gamma(1 + shape)
-    scale = -l2 * shape / (gamma * math.expm1(-shape * math.log(2)))
-    return [l1 + scale * (gamma - math.exp(shape * chance)) / shape for chance in chances]
+        return _gumbel_levels(l1, l2, years)
+    return _shaped_levels(l1, l2, shape, math.gamma(1 + shape), years)
+
+
+def _gamma(x: Column) -> Column:
+    """The gamma function of a positive ``x``."""
+    series = sum((F.lit(c) / (x + i) for i, c in enumerate(LANCZOS[1:], 1)), F.lit(LANCZOS[0]))
+    return math.sqrt(2 * math.pi) * F.pow(x + 7.5, x + 0.5) * F.exp(-x - 7.5) * series / x
+
+
+def _with_levels(moments: DataFrame, years: tuple[int, ...] = RETURN_YEARS) -> DataFrame:
+    """:func:`extreme_value_levels` of the columns ``l1``, ``l2`` and ``l3``, as the array ``levels``."""
+    def is_gumbel(shape: Column) -> Column:
+        return F.abs(shape) < GUMBEL_SHAPE
 
+    def halve(bounds: Column, _: Column) -> Column:
+        shape = (bounds["low"] + bounds["high"]) / 2
+        above = F.when(is_gumbel(shape), GUMBEL_SKEWNESS).otherwise(_l_skewness(shape, F)) > F.col("l3") / F.col("l2")
+        return F.struct(F.when(above, shape).otherwise(bounds["low"]).alias("low"),
+                        F.when(above, bounds["high"]).otherwise(shape).alias("high"))
 
-@F.pandas_udf(ArrayType(DoubleType()))
-def _levels(l1: pd.Series, l2: pd.Series, l3: pd.Series) -> pd.Series:
-    return pd.Series([None if pd.isna(b) else extreme_value_levels(a, b, c) for a, b, c in zip(l1, l2, l3)],
-                     dtype=object)
+    # a hundred halvings leave no double between the bounds
+    bounds = F.aggregate(F.sequence(F.lit(1), F.lit(100)),
+                         F.struct(F.lit(-1.0).alias("low"), F.lit(64.0).alias("high")), halve)
+    l1, l2, shape = F.col("l1"), F.col("l2"), F.col("shape")
+    shaped = moments.withColumn("shape", F.when(F.col("l3").isNotNull(), bounds["high"]))
+    return shaped.withColumn("levels", F.when(is_gumbel(shape), F.array(*_gumbel_levels(l1, l2, years))).when(
+        shape.isNotNull(), F.array(*_shaped_levels(l1, l2, shape, _gamma(1 + shape), years, F))))
 
 
 def return_levels(regional: DataFrame, min_stations: int = config.MIN_STATIONS) -> DataFrame:
@@ -75,8 +112,8 @@ def return_levels(regional: DataFrame, min_stations: int = config.MIN_STATIONS)
         F.count("*").alias("years"), F.count_distinct("value").alias("different"),
         F.avg("value").alias("b0"), F.avg("one").alias("b1"), F.avg("two").alias("b2"))
     enough = F.col("different") >= 3
-    fitted = moments.withColumn("levels", _levels(*(F.when(enough, F.expr(moment)) for moment in (
-        "b0", "2 * b1 - b0", "6 * b2 - 6 * b1 + b0"))))
+    fitted = _with_levels(moments.withColumns({name: F.when(enough, F.expr(moment)) for name, moment in (
+        ("l1", "b0"), ("l2", "2 * b1 - b0"), ("l3", "6 * b2 - 6 * b1 + b0"))}))
     return fitted.select("region", "measure", "years", *(
         (F.col("sign") * F.col("levels")[i]).alias(f"level_{y}y") for i, y in enumerate(RETURN_YEARS)))
 

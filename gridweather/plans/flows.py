@@ -78,5 +78,5 @@ class Flow:
     def regional_daily(self, since: dt.date | None = config.REGIONAL_SINCE) -> DataFrame:
         return regional.regional_daily_weather(self.silver_weather(), self.boxes(), self.run_ts, since)
 
-    def weather_energy_daily(self) -> DataFrame:
-        return regional.weather_demand(self.regional_daily(), self.silver_demand(), self.run_ts)
+    def weather_energy_daily(self, since: dt.date | None = config.REGIONAL_SINCE) -> DataFrame:
+        return regional.weather_demand(self.regional_daily(since), self.silver_demand(), self.run_ts)

@@ -123,36 +123,37 @@ def station_region_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- analyses of the joined table ------------------------------------------------
 
-def _wed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _flow(spark, base_dir).weather_energy_daily()
+def _wed(spark: SparkSession, base_dir: str, since: dt.date = config.REGIONAL_SINCE) -> DataFrame:
+    """The joined table; ``since`` spares reading days that an analysis leaves out."""
+    return _flow(spark, base_dir).weather_energy_daily(since)
 
 
 def demand_temperature_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.demand_correlation(_wed(spark, base_dir))
+    return analyses.demand_correlation(_wed(spark, base_dir, config.ANALYSIS_SINCE))
 
 
 def peak_demand_days(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.peak_demand_days(_wed(spark, base_dir))
+    return analyses.peak_demand_days(_wed(spark, base_dir, config.ANALYSIS_SINCE))
 
 
 def seasonal_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.seasonal_patterns(_wed(spark, base_dir))
+    return analyses.seasonal_patterns(_wed(spark, base_dir, dt.date(2022, 1, 1)))
 
 
 def heating_cooling_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.heating_cooling_split(_wed(spark, base_dir))
+    return analyses.heating_cooling_split(_wed(spark, base_dir, dt.date(2023, 1, 1)))
 
 
 def weather_sensitivity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.weather_sensitivity(_wed(spark, base_dir))
+    return analyses.weather_sensitivity(_wed(spark, base_dir, config.ANALYSIS_SINCE))
 
 
 def extreme_weather_impact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.extreme_weather_impact(_wed(spark, base_dir))
+    return analyses.extreme_weather_impact(_wed(spark, base_dir, config.ANALYSIS_SINCE))
 
 
 def precipitation_impact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.precipitation_impact(_wed(spark, base_dir))
+    return analyses.precipitation_impact(_wed(spark, base_dir, config.ANALYSIS_SINCE))
 
 
 def year_over_year(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,19 +161,19 @@ def year_over_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forecast_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.forecast_features(_wed(spark, base_dir))
+    return analyses.forecast_features(_wed(spark, base_dir, config.ANALYSIS_SINCE))
 
 
 def forecast_features_basic(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.forecast_features_basic(_wed(spark, base_dir))
+    return analyses.forecast_features_basic(_wed(spark, base_dir, config.ANALYSIS_SINCE))
 
 
 def regional_efficiency(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.regional_efficiency(_wed(spark, base_dir))
+    return analyses.regional_efficiency(_wed(spark, base_dir, config.ANALYSIS_SINCE))
 
 
 def correlation_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.correlation_ranking(_wed(spark, base_dir))
+    return analyses.correlation_ranking(_wed(spark, base_dir, config.ANALYSIS_SINCE))
 
 
 def peak_demand_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -180,11 +181,11 @@ def peak_demand_conditions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def heating_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.heating_share(_wed(spark, base_dir))
+    return analyses.heating_share(_wed(spark, base_dir, dt.date(2023, 1, 1)))
 
 
 def peak_days_per_region(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analyses.peak_days_per_region(_wed(spark, base_dir))
+    return analyses.peak_days_per_region(_wed(spark, base_dir, config.ANALYSIS_SINCE))
 
 
 def monthly_demand_vs_degree_days(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -192,7 +193,7 @@ def monthly_demand_vs_degree_days(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def degree_day_regression(spark: SparkSession, base_dir: str) -> DataFrame:
-    return models.degree_day_regression(_wed(spark, base_dir))
+    return models.degree_day_regression(_wed(spark, base_dir, config.ANALYSIS_SINCE))
 
 
 def degree_day_base_search(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -245,7 +246,7 @@ def extreme_return_levels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def demand_response_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each region's demand as a curve over temperature."""
-    return capacity.demand_response_curve(_wed(spark, base_dir))
+    return capacity.demand_response_curve(_wed(spark, base_dir, config.ANALYSIS_SINCE))
 
 
 def weather_year_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridweather import config
 from gridweather.operators import analyses, demand, forecast, quality
 from gridweather.plans.flows import Flow
 from gridweather.plans.refresh import FORECAST_FEATURES, TableSpec
@@ -62,7 +63,8 @@ def train_and_score(spark: SparkSession, features: DataFrame, train_before: dt.d
 
 def demand_forecast_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Forecasts of each region's daily demand since 2025, by a model trained on the years before."""
-    return train_and_score(spark, analyses.forecast_features(Flow(spark, base_dir).weather_energy_daily()))
+    daily = Flow(spark, base_dir).weather_energy_daily(config.ANALYSIS_SINCE)
+    return train_and_score(spark, analyses.forecast_features(daily))
 
 
 def store_features_as_known(flow: Flow, prefix: str = PREFIX) -> DataFrame:
